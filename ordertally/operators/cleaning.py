@@ -53,8 +53,10 @@ def classify_records(records: DataFrame) -> DataFrame:
     text = fx.decoded_body("value")
     body = F.when(fx.is_json_object(text), fx.parsed_body(text))
     fields = [body.getField(n).alias(n) for n in ORDER_FIELDS]
-    parsed = records.select(*[F.col(c) for c in records.columns if c not in ("value", "key")],
-                            fx.is_json_object(text).alias("_object"), *fields)
+    meta = [F.col(c) for c in RECORD_KEY if c in records.columns]
+    if "timestamp" in records.columns:
+        meta.append(F.col("timestamp").alias("bus_time"))
+    parsed = records.select(*meta, fx.is_json_object(text).alias("_object"), *fields)
     return parsed.select(
         *[F.col(c) for c in parsed.columns if c not in ("_object", "timestamp")],
         F.col("timestamp").alias("timestamp_text"),

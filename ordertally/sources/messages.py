@@ -75,17 +75,18 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_KEY)
 
 
-def distinct_record_stream(messages: DataFrame, horizon: str = "1 hour") -> DataFrame:
+def distinct_record_stream(messages: DataFrame, horizon: str = "6 hours") -> DataFrame:
     """One row per record of a message stream, with bounded de-duplication state.
 
-    Copies of a record are identical rows and so carry the same bus timestamp;
-    keying the state on it as well lets the watermark evict keys after
-    ``horizon``. A record whose bus time is older than the watermark when it
-    first arrives would be dropped, so ``horizon`` must exceed the spread of bus
-    times between partitions of one trigger; a live topic delivers in bus-time
-    order per partition, and within one trigger nothing is ever late.
+    The state remembers each record key for ``horizon`` of *arrival* time (the
+    micro-batch clock), not bus time: arrival time never runs backwards, so no
+    record is ever too late to be kept -- a partition that lags behind the
+    others loses nothing. A copy that arrives more than ``horizon`` after the
+    first would pass as a new record, so ``horizon`` should cover the gap
+    between overlapping exports. Within one micro-batch all copies meet.
     """
-    return messages.withWatermark("timestamp", horizon).dropDuplicates(RECORD_KEY + ["timestamp"])
+    arrived = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return arrived.dropDuplicatesWithinWatermark(RECORD_KEY).drop("_arrived")
 
 
 def orders_as_messages(orders: DataFrame) -> DataFrame:
