@@ -57,8 +57,8 @@ FROM selection
 
 BEST_AND_LOWEST_SQL = reports.CLEAN_ORDERS_CTE + _REQUESTS_CTE + """
 SELECT request_id,
-       arg_min(product, rank) AS best_product, arg_min(total_sales, rank) AS best_sales,
-       arg_max(product, rank) AS lowest_product, arg_max(total_sales, rank) AS lowest_sales
+       arg_min_null(product, rank) AS best_product, arg_min_null(total_sales, rank) AS best_sales,
+       arg_max_null(product, rank) AS lowest_product, arg_max_null(total_sales, rank) AS lowest_sales
 FROM selection GROUP BY request_id
 """
 
