@@ -130,6 +130,19 @@ def _nelder_mead(f, x0: np.ndarray, step: float = 0.3, iters: int = 300, tol: fl
     return simplex[int(np.argmin(values))]
 
 
+def fit(z: list[float], p: int = 2, q: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """ARMA(p, q) coefficients of a (differenced, scaled) series by conditional sum of squares."""
+    zs = np.asarray(z, dtype=float)
+    ar0, ma0 = _hannan_rissanen(zs, p, q)
+    u0 = np.concatenate([np.arctanh(_to_pacf(ar0)) if p else np.zeros(0),
+                         np.arctanh(_to_pacf(-np.asarray(ma0))) if q else np.zeros(0)])
+    if p + q == 0:
+        return np.zeros(0), np.zeros(0)
+    zl = [float(v) for v in zs]
+    u = _nelder_mead(lambda x: _css(x, zl, p, q), u0)
+    return _unpack(u, p, q)
+
+
 def forecast(y: np.ndarray, steps: int, p: int = 2, q: int = 2) -> tuple[np.ndarray, str]:
     """Point forecasts of the next ``steps`` values of ``y`` and the method used.
 
@@ -145,14 +158,9 @@ def forecast(y: np.ndarray, steps: int, p: int = 2, q: int = 2) -> tuple[np.ndar
     if len(y) < MIN_POINTS or not np.isfinite(z).all() or np.std(z) == 0:
         return flat, LAST_VALUE
     scale = float(np.std(z))
-    zs = z / scale
+    zl = [float(v) for v in z / scale]
     try:
-        ar0, ma0 = _hannan_rissanen(zs, p, q)
-        u0 = np.concatenate([np.arctanh(_to_pacf(ar0)) if p else np.zeros(0),
-                             np.arctanh(_to_pacf(-np.asarray(ma0))) if q else np.zeros(0)])
-        zl = [float(v) for v in zs]
-        u = _nelder_mead(lambda x: _css(x, zl, p, q), u0)
-        ar, ma = _unpack(u, p, q)
+        ar, ma = fit(zl, p, q)
         e = residuals(zl, ar, ma)
     except (np.linalg.LinAlgError, ValueError, FloatingPointError, OverflowError):
         return flat, LAST_VALUE

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # CSV dialect of every extract: RFC 4180 quoting, UTF-8, microsecond UTC timestamps.
 CSV_OPTIONS = {
@@ -20,6 +21,9 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+# The reader would turn a quoted empty field ("") into null, like an unquoted empty one; reading it as
+# this marker first keeps empty strings and nulls apart.
+_EMPTY_MARK = "\u0000"
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
@@ -70,11 +74,12 @@ def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFram
     not exist, or holds no CSV file, gives an empty DataFrame of the same schema.
     """
     try:
-        return (
+        raw = (
             spark.read.schema(schema)
             .options(**CSV_OPTIONS)
             .option("multiLine", "true")
             .option("mode", "FAILFAST")
+            .option("emptyValue", _EMPTY_MARK)
             .option("pathGlobFilter", "*.csv")
             .csv(path)
         )
@@ -82,6 +87,11 @@ def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFram
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
+    return raw.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def preview(df: DataFrame, rows: int = 20) -> DataFrame:
