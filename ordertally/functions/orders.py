@@ -47,13 +47,6 @@ def parsed_body(text: str | Column) -> Column:
     return F.from_json(_col(text), ORDER_BODY)
 
 
-def order_fields(value: str | Column = "value") -> list[Column]:
-    """The five order columns parsed from message bytes; a body that is not a JSON object gives nulls."""
-    text = decoded_body(value)
-    body = F.when(is_json_object(text), parsed_body(text))
-    return [body.getField(name).alias(name) for name in ORDER_BODY.fieldNames()]
-
-
 def order_time(text: str | Column = "timestamp") -> Column:
     """Order time text read as a UTC instant, or null.
 
@@ -81,11 +74,6 @@ def time_outcome(text: str | Column = "timestamp") -> Column:
     )
 
 
-def record_outcome(value: str | Column = "value", time_text: str | Column = "timestamp") -> Column:
-    """Parse outcome of a message record: bad body first, then the order time's outcome."""
-    return F.when(~is_json_object(decoded_body(value)), F.lit(BAD_BODY)).otherwise(time_outcome(time_text))
-
-
 def encoded_body(
     order_id: str | Column = "order_id",
     product: str | Column = "product",

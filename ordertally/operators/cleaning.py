@@ -7,21 +7,37 @@ repeated rows stay, and no text is trimmed, re-cased or normalized.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.functions import orders as fx
 from ordertally.schemas import ORDER_FIELDS, RECORD_KEY
 
 
+def _parsed(records: DataFrame, keep: list[str], with_text: bool = False) -> DataFrame:
+    """Parse each body exactly once.
+
+    The parsed struct is produced by a one-element ``inline`` (a Generate
+    node): the optimizer cannot split it into one ``from_json`` per field or
+    copy it into pushed-down filters, so every body is decoded and parsed a
+    single time whatever the plan above needs.
+    """
+    text = fx.decoded_body("value")
+    parts = [fx.parsed_body(text).alias("_body")]
+    if with_text:
+        parts.append(text.alias("_text"))
+    generated = records.select(*keep, F.inline(F.array(F.struct(*parts))))
+    extra = [F.col("_text")] if with_text else []
+    return generated.select(*keep, *[F.col(f"_body.{n}").alias(n) for n in ORDER_FIELDS], *extra)
+
+
 def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Message records to the five order fields, keeping the ``keep`` columns in front.
 
     Works on batch and streaming DataFrames alike. A null, empty, invalid or
     non-object body gives one row with all five fields null.
     """
-    keep = list(keep or [])
-    return records.select(*[F.col(c) for c in keep], *fx.order_fields("value"))
+    return _parsed(records, list(keep or []))
 
 
 def parse_messages(records: DataFrame) -> DataFrame:
@@ -44,23 +60,35 @@ def rejected_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def _outcome(time_text: str, text: str) -> Column:
+    """Parse outcome; the body is checked for being a JSON object only when it has no order time.
+
+    A body with an order time field is necessarily a JSON object, so the
+    object check -- a second scan of the text -- runs only for the few records
+    without one.
+    """
+    t = F.col(time_text)
+    return (F.when(t.isNotNull(), fx.time_outcome(t))
+            .when(fx.is_json_object(F.col(text)), F.lit(fx.MISSING_TIMESTAMP))
+            .otherwise(F.lit(fx.BAD_BODY)))
+
+
 def classify_records(records: DataFrame) -> DataFrame:
     """Parsed records with their ``outcome``: ``bad_body``, ``missing_timestamp``, ``bad_timestamp`` or ``ok``.
 
     Also carries the parsed order time and revenue, so one pass over the records
     feeds both the silver table and the rejects table.
     """
-    text = fx.decoded_body("value")
-    body = F.when(fx.is_json_object(text), fx.parsed_body(text))
-    fields = [body.getField(n).alias(n) for n in ORDER_FIELDS]
-    meta = [F.col(c) for c in RECORD_KEY if c in records.columns]
+    keep = [c for c in RECORD_KEY if c in records.columns]
+    source = records
     if "timestamp" in records.columns:
-        meta.append(F.col("timestamp").alias("bus_time"))
-    parsed = records.select(*meta, fx.is_json_object(text).alias("_object"), *fields)
+        source = records.withColumnRenamed("timestamp", "bus_time")
+        keep.append("bus_time")
+    parsed = _parsed(source, keep, with_text=True)
     return parsed.select(
-        *[F.col(c) for c in parsed.columns if c not in ("_object", "timestamp")],
+        *keep, "order_id", "product", "price", "quantity",
         F.col("timestamp").alias("timestamp_text"),
-        F.when(~F.col("_object"), F.lit(fx.BAD_BODY)).otherwise(fx.time_outcome("timestamp")).alias("outcome"),
+        _outcome("timestamp", "_text").alias("outcome"),
         fx.order_time("timestamp").alias("timestamp"),
         fx.revenue().alias("revenue"),
     )
@@ -83,10 +111,20 @@ def reject_rows(classified: DataFrame) -> DataFrame:
     )
 
 
+def record_outcomes(records: DataFrame) -> DataFrame:
+    """(topic, partition, offset, outcome) of every record row; copies of a record repeat it."""
+    parsed = _parsed(records, RECORD_KEY, with_text=True)
+    return parsed.select(*RECORD_KEY, _outcome("timestamp", "_text").alias("outcome"))
+
+
 def reject_summary(records: DataFrame) -> DataFrame:
-    """Record counts by parse outcome (one partial aggregate per task, then a tiny final one)."""
-    outcome = fx.record_outcome("value", fx.parsed_body(fx.decoded_body("value")).getField("timestamp"))
-    return records.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
+    """Distinct records counted by parse outcome.
+
+    Copies are removed on the narrow (record key, outcome) rows, not on the
+    message bodies; the count is then a partial aggregate per task.
+    """
+    distinct = record_outcomes(records).distinct()
+    return distinct.groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
 
 
 def encode_orders(clean: DataFrame) -> DataFrame:

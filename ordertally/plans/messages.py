@@ -7,38 +7,52 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertally.operators import cleaning, metrics
 from ordertally.plans import inputs
 from ordertally.schemas import RECORD_KEY
-from ordertally.sources.messages import distinct_records
+
+
+def distinct_parsed(messages: DataFrame) -> DataFrame:
+    """Parsed records, one row per (topic, partition, offset).
+
+    Copies of a record are identical rows, so they parse to identical rows:
+    removing them *after* parsing shuffles a few typed columns instead of the
+    message bodies, and as a hash aggregate over whole rows (partial before the
+    shuffle) rather than a sort-based keep-first.
+    """
+    return cleaning.parse_messages(messages).distinct()
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct record: its topic, partition, offset and the five parsed order fields."""
-    return cleaning.parse_messages(distinct_records(inputs.messages(spark, data_dir)))
+    return distinct_parsed(inputs.messages(spark, data_dir))
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records counted by parse outcome: bad_body, missing_timestamp, bad_timestamp or ok."""
-    return cleaning.reject_summary(distinct_records(inputs.messages(spark, data_dir)))
+    return cleaning.reject_summary(inputs.messages(spark, data_dir))
+
+
+CLEAN_COLUMNS = ["order_id", "product", "price", "quantity", "timestamp", "revenue"]
 
 
-def cleaned_records(messages: DataFrame) -> DataFrame:
-    """Cleaned orders of distinct records.
+def cleaned_records(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cleaned orders of distinct records: the record key and ``columns`` (all clean columns by default).
 
-    Copies of a record are identical, so they are removed *after* parsing and
-    cleaning: the shuffle that de-duplicates then carries a few typed columns of
-    the rows that survive cleaning, not the raw message bodies.
+    Cleaning is a filter, so it runs before de-duplication, and only the
+    columns the caller needs are kept: the shuffle carries the narrow typed
+    rows that survive, never the bodies.
     """
-    parsed = cleaning.parse_messages(messages)
-    return cleaning.clean_orders(parsed).dropDuplicates(RECORD_KEY)
+    keep = RECORD_KEY + list(columns or CLEAN_COLUMNS)
+    return cleaning.clean_orders(cleaning.parse_messages(messages)).select(*keep).distinct()
 
 
 def product_sales_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.product_sales(cleaned_records(inputs.messages(spark, data_dir)))
+    return metrics.product_sales(cleaned_records(inputs.messages(spark, data_dir), ["product", "revenue"]))
 
 
 def kpi_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.kpi(cleaned_records(inputs.messages(spark, data_dir)))
+    return metrics.kpi(cleaned_records(inputs.messages(spark, data_dir), ["revenue"]))
 
 
 def revenue_trend_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and order count per minute of order time (not bus time), from raw messages."""
-    return metrics.trend_with_orders(cleaned_records(inputs.messages(spark, data_dir)), metrics.MINUTE)
+    clean = cleaned_records(inputs.messages(spark, data_dir), ["timestamp", "revenue"])
+    return metrics.trend_with_orders(clean, metrics.MINUTE)

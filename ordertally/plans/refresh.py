@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.operators import cleaning, metrics
-from ordertally.schemas import GOLD_SCHEMAS, GOLD_STAGING, ORDERS_TABLE
+from ordertally.schemas import GOLD_SCHEMAS, GOLD_STAGING, ORDER_FIELDS, ORDERS_TABLE
 from ordertally.sources import tables
-from ordertally.sources.messages import distinct_records
 
 GOLD_TABLES = (
     "total_revenue",
@@ -113,7 +112,7 @@ def refresh_report(spark: SparkSession, root: str, fmt: str = "parquet") -> Data
 
 def append_messages(messages: DataFrame, orders_path: str, fmt: str = "parquet") -> None:
     """Parse the distinct records of a message batch and append them to the orders table."""
-    parsed = cleaning.parse_records(distinct_records(messages))
+    parsed = cleaning.parse_messages(messages).distinct().select(*ORDER_FIELDS)
     tables.append_table(parsed, orders_path, fmt)
 
 
@@ -131,10 +130,12 @@ def ingest_and_refresh(spark: SparkSession, new_messages: DataFrame, orders_path
 def split_silver_rejects(messages: DataFrame, silver_path: str, rejects_path: str, fmt: str = "parquet") -> None:
     """Write each distinct record to exactly one of two tables: cleaned silver orders or rejects with a reason.
 
-    The records are classified once and kept (memory, spilling to disk) for the
-    two writes; a lost block is recomputed from the same immutable input files.
+    Records are classified first and copies removed on the classified rows
+    (identical copies classify identically). The result is kept (memory,
+    spilling to disk) for the two writes; a lost block is recomputed from the
+    same immutable input files.
     """
-    classified = cleaning.classify_records(distinct_records(messages)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = cleaning.classify_records(messages).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables.overwrite_table(cleaning.silver_rows(classified), silver_path, fmt)
         tables.overwrite_table(cleaning.reject_rows(classified), rejects_path, fmt)

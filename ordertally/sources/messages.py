@@ -68,11 +68,14 @@ def read_message_stream(
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset) record of a batch export.
 
-    Copies of a record are identical, so any copy will do. Spark plans this as a
-    partial aggregation before the shuffle (map-side de-duplication) and a final
-    one after it; the key hashes evenly, so one busy partition does not skew it.
+    Copies of a record are identical rows, so removing whole-row duplicates
+    keeps exactly one row per record. Spark plans it as a hash aggregate,
+    partial before the shuffle (map-side de-duplication) and final after it;
+    rows hash on their whole content, so one busy partition does not skew it.
+    Where only parsed fields are needed, parse first and de-duplicate the
+    narrower rows instead.
     """
-    return messages.dropDuplicates(RECORD_KEY)
+    return messages.distinct()
 
 
 def distinct_record_stream(messages: DataFrame, horizon: str = "6 hours") -> DataFrame:
