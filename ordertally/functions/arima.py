@@ -98,7 +98,7 @@ def _hannan_rissanen(z: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndar
     return beta[:p], beta[p:]
 
 
-def _nelder_mead(f, x0: np.ndarray, step: float = 0.3, iters: int = 300, tol: float = 1e-9) -> np.ndarray:
+def _nelder_mead(f, x0: np.ndarray, step: float = 0.3, iters: int = 300, tol: float = 1e-7) -> np.ndarray:
     n = len(x0)
     simplex = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
     values = [f(x) for x in simplex]

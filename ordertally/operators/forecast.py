@@ -72,7 +72,10 @@ def forecast_arima(series: DataFrame, keys: list[str] | None = None, steps: int
             out[k] = pdf[k].iloc[0]
         return out[out_cols]
 
-    return data.groupBy(*group_keys).applyInPandas(fit_group, schema)
+    # Fits are CPU-bound Python: spread the series over a fixed number of partitions so adaptive
+    # execution cannot coalesce all of them into one task because the input bytes are few.
+    slots = max(series.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    return data.repartition(slots, *group_keys).groupBy(*group_keys).applyInPandas(fit_group, schema)
 
 
 def forecast_linear(series: DataFrame, keys: list[str] | None = None, steps: int = DEFAULT_STEPS,

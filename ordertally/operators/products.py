@@ -65,13 +65,18 @@ def effective_top_n(top_n: Column) -> Column:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id (client retries repeat a request as identical rows)."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request id.
+
+    Client retries repeat a request as identical rows, so whole-row
+    de-duplication keeps one row per id, as a hash aggregate that is partial
+    before the shuffle.
+    """
+    return requests.distinct()
 
 
 def _normalized_requests(requests: DataFrame) -> DataFrame:
     products = F.col("products")
-    return distinct_requests(requests).select(
+    return requests.select(
         "request_id",
         sort_mode(F.col("sort_by")).alias("_mode"),
         effective_top_n(F.col("top_n")).alias("_top"),
@@ -99,8 +104,9 @@ def _ranked_catalog(sales: DataFrame, depth: int) -> DataFrame:
 def product_selection(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request and shown product: the 1-based rank under the request's sort, sales and orders.
 
-    Filter, then sort (revenue or orders descending, nulls last, ties by
-    product ascending with null last), then cut at the request's top-N.
+    ``requests`` holds one row per request (see ``distinct_requests``). Filter,
+    then sort (revenue or orders descending, nulls last, ties by product
+    ascending with null last), then cut at the request's top-N.
     """
     req = _normalized_requests(requests).where(F.col("_top") > 0)
 
@@ -133,9 +139,12 @@ def product_selection(sales: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def selection_count(selection: DataFrame, requests: DataFrame) -> DataFrame:
-    """How many products each distinct request shows; a request that shows none has 0."""
+    """How many products each request shows; a request that shows none has 0.
+
+    ``requests`` holds one row per request (see ``distinct_requests``).
+    """
     counts = selection.groupBy("request_id").agg(F.count(F.lit(1)).alias("selected"))
-    ids = distinct_requests(requests).select("request_id")
+    ids = requests.select("request_id")
     return ids.join(counts, "request_id", "left").select(
         "request_id", F.coalesce(F.col("selected"), F.lit(0)).cast("bigint").alias("selected"))
 

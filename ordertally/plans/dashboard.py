@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.operators import forecast, insights, metrics, products
+from ordertally.operators import forecast, insights, metrics, products, series
 from ordertally.plans import inputs, reports, trends
+from ordertally.workspace import materialize
 
 # One row per request; the filter, sort and cut as the panel applies them.
 _REQUESTS_CTE = """
@@ -63,35 +64,49 @@ FROM selection GROUP BY request_id
 """
 
 
-def _selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = metrics.product_sales(reports.cleaned(spark, data_dir))
-    return products.product_selection(sales, inputs.requests(spark, data_dir))
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The (product, minute) staging aggregate and the distinct requests, each computed once.
+
+    Both are stored in the shared checkpoint folder: product sales and the
+    revenue trend are then re-aggregated from the small staging table, and the
+    orders table is scanned a single time per job.
+    """
+    staging = materialize(metrics.gold_staging(reports.cleaned(spark, data_dir)))
+    requests = materialize(products.distinct_requests(inputs.requests(spark, data_dir)))
+    return staging, requests
+
+
+def _selection(staging: DataFrame, requests: DataFrame) -> DataFrame:
+    return products.product_selection(metrics.staged_product_sales(staging), requests)
 
 
 def product_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: the products its panel shows, ranked under its own sort."""
-    return _selection(spark, data_dir)
+    return _selection(*_inputs(spark, data_dir))
 
 
 def selection_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.selection_count(_selection(spark, data_dir), inputs.requests(spark, data_dir))
+    staging, requests = _inputs(spark, data_dir)
+    return products.selection_count(_selection(staging, requests), requests)
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.revenue_share(_selection(spark, data_dir))
+    return products.revenue_share(_selection(*_inputs(spark, data_dir)))
 
 
 def best_and_lowest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.best_and_lowest(_selection(spark, data_dir))
+    return products.best_and_lowest(_selection(*_inputs(spark, data_dir)))
 
 
 def request_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: products shown, best and lowest product, and the store-wide growth."""
-    selection = _selection(spark, data_dir)
-    requests = inputs.requests(spark, data_dir)
+    staging, requests = _inputs(spark, data_dir)
+    selection = materialize(_selection(staging, requests))
     counts = products.selection_count(selection, requests)
     ends = products.best_and_lowest(selection)
-    return insights.request_insights(counts, ends, trends.average_growth(spark, data_dir))
+    trend = metrics.staged_revenue_trend(staging).select("start_time", "revenue")
+    growth = series.average_growth(series.pct_change(trend)).select("average_growth_pct")
+    return insights.request_insights(counts, ends, growth)
 
 
 def request_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +115,7 @@ def request_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is fitted once, for the longest horizon any request asks for, and
     every request takes its first steps of it.
     """
-    requests = products.distinct_requests(inputs.requests(spark, data_dir))
+    requests = materialize(products.distinct_requests(inputs.requests(spark, data_dir)))
     horizon = requests.agg(F.max("forecast_steps")).first()[0] or 0
     if horizon <= 0:
         ahead = spark.createDataFrame([], "step int, position bigint, predicted_revenue double")

@@ -20,14 +20,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one input split per core before heavy per-row work.
+
+    A large table arrives in many splits and is returned as it is. A table
+    stored as one small file (one row group) would otherwise be parsed by a
+    single task; a round-robin repartition of its raw rows lets every core
+    share the parsing. Filters and column pruning still reach the scan below
+    it. Worth it only when the per-row work (JSON parsing) outweighs moving
+    the rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table: order_id, product, price, quantity and the order time as sent (text)."""
     return spark.read.schema(ORDERS_TABLE).parquet(table_path(data_dir, ORDERS))
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message export in the bus source's layout."""
-    return spark.read.schema(BUS_RECORD).parquet(table_path(data_dir, MESSAGES))
+    """The message export in the bus source's layout, spread over the cores for the JSON parsing."""
+    return spread(spark.read.schema(BUS_RECORD).parquet(table_path(data_dir, MESSAGES)))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

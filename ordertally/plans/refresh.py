@@ -9,6 +9,8 @@ recomputes from the stored staging table, never from a newer orders table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +86,17 @@ def refresh_gold(spark: SparkSession, orders: DataFrame, root: str, fmt: str = "
     staging = tables.read_table(spark, staging_path, fmt, GOLD_STAGING)
 
     written = gold_paths(root)
-    for name, df in _derive(staging).items():
+    extracts = extract_paths(root)
+
+    def publish(name: str, df: DataFrame) -> None:
         tables.overwrite_table(df, written[name], fmt)
-    for name, path in extract_paths(root).items():
-        tables.export_csv(tables.read_table(spark, written[name], fmt), path, _EXTRACT_ORDER.get(name))
+        tables.export_csv(tables.read_table(spark, written[name], fmt), extracts[name], _EXTRACT_ORDER.get(name))
+
+    # The seven tables are small and independent: submit their jobs side by side, so the
+    # cluster runs them together instead of waiting on each one's scheduling in turn.
+    with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
+        for done in [pool.submit(publish, name, df) for name, df in _derive(staging).items()]:
+            done.result()
     return refresh_report(spark, root, fmt)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordertally.operators import cleaning, insights, metrics, products, rates, series
 from ordertally.plans import inputs
+from ordertally.workspace import materialize
 
 # Cleaned orders in SQL: the order time must be exactly 'yyyy-MM-dd HH:mm:ss' with an optional
 # fraction of one to six digits, and name a real time (read as UTC); revenue is widened to 64 bits.
@@ -255,13 +256,14 @@ def encode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.encode_orders(cleaned(spark, data_dir))
 
 
-def store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: the average minute-to-minute revenue growth of the store, in percent."""
-    changes = series.pct_change(metrics.revenue_trend(cleaned(spark, data_dir)))
-    return series.average_growth(changes).select("average_growth_pct")
-
-
 def insight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best product, lowest product and average growth sentences of the default view."""
-    view = products.default_view(_sales(spark, data_dir))
-    return insights.insight_messages(view, store_growth(spark, data_dir))
+    """Best product, lowest product and average growth sentences of the default view.
+
+    Product sales and the minute trend both come from one stored (product,
+    minute) aggregate, so the orders are scanned once.
+    """
+    staging = materialize(metrics.gold_staging(cleaned(spark, data_dir)))
+    view = products.default_view(metrics.staged_product_sales(staging))
+    trend = metrics.staged_revenue_trend(staging).select("start_time", "revenue")
+    growth = series.average_growth(series.pct_change(trend)).select("average_growth_pct")
+    return insights.insight_messages(view, growth)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertally.operators import forecast, metrics, series
 from ordertally.plans import reports
+from ordertally.workspace import materialize
 
 _TREND_CTE = """
 , trend AS (SELECT date_trunc('minute', ts) AS start_time, CAST(SUM(revenue) AS BIGINT) AS revenue
@@ -148,7 +149,7 @@ def forecast_arima_by_product(spark: SparkSession, data_dir: str,
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str, steps: int = forecast.DEFAULT_STEPS) -> DataFrame:
-    """Actual revenue at positions 0..n-1, then the ARIMA forecast at n onward."""
-    trend = positioned_trend(spark, data_dir)
+    """Actual revenue at positions 0..n-1, then the ARIMA forecast at n onward (the trend is computed once)."""
+    trend = materialize(positioned_trend(spark, data_dir))
     ahead = forecast.forecast_arima(trend, [], steps)
     return forecast.timeline(trend, ahead)

@@ -26,10 +26,10 @@ REQUESTS = [
 @pytest.fixture(scope="module")
 def frames(spark):
     sales = spark.createDataFrame(SALES, "product string, total_sales bigint, total_orders bigint")
-    reqs = spark.createDataFrame(
+    reqs = products.distinct_requests(spark.createDataFrame(
         [(rid, None, "s", prods, sort, top, None) for rid, prods, sort, top in REQUESTS],
         "request_id bigint, requested_at timestamp, session_ref string, products array<string>, "
-        "sort_by string, top_n int, forecast_steps int")
+        "sort_by string, top_n int, forecast_steps int"))
     selection = products.product_selection(sales, reqs)
     return sales, reqs, selection
 
