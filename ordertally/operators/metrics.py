@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.functions.orders import bucket_end, bucket_start
+from ordertally.workspace import materialize
 
 MINUTE = 60
 HOUR = 3600
@@ -41,9 +42,30 @@ def sales_order(by: str = "total_sales") -> list[Column]:
     return [F.col(by).desc_nulls_last(), F.col("product").asc_nulls_last()]
 
 
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", parts: int | None = None) -> DataFrame:
+    """Add a 1-based position under a total ``order`` without moving all rows into one task.
+
+    Rows are range-partitioned on the order (a sampled, distributed sort), each
+    range is numbered in its own task, and a range's offset is the number of
+    rows in the ranges before it -- a table of one row per range, broadcast
+    with a proven bound. The range assignment is stored once so that counting
+    and numbering see the same ranges. ``order`` must not tie (end it with a
+    unique key).
+    """
+    spark = df.sparkSession
+    n = parts or max(spark.sparkContext.defaultParallelism, 1)
+    ranges = materialize(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = ranges.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    ranked = local.join(F.broadcast(offsets), "_range")
+    return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop("_range", "_offset", "_local")
+
+
 def top_products(sales: DataFrame) -> DataFrame:
     """Every product ranked by revenue, with no cut; ranks are unique."""
-    ranked = sales.withColumn("rank", F.row_number().over(Window.orderBy(*sales_order())))
+    ranked = global_rank(sales, sales_order())
     return ranked.select(F.col("rank").cast("int"), "product", "total_sales", "total_orders")
 
 
