@@ -1,21 +1,25 @@
-"""ARIMA(p, 1, q) point forecasts for one short series, in numpy.
-
-This is the per-series step of a Spark job: Spark aggregates orders into one
-revenue series per key and fits all series in parallel with ``applyInPandas``;
-this helper fits one of them. Differences once, fits ARMA(p, q) without a
-constant by conditional sum of squares, starting from Hannan-Rissanen
-regression estimates, with stationarity and invertibility enforced through
-partial autocorrelations (Monahan 1984), minimized by Nelder-Mead (1965).
-Forecasts carry no intervals.
+"""Small numpy steps of the ARIMA(p, 1, q) estimator: solving normal equations and forecasting.
+
+Spark does the heavy work -- differencing, lagging and summing products of
+lags over every series in parallel (see ``ordertally.operators.forecast``).
+What reaches these helpers is one row per series: the summed normal equations
+of a regression (a few dozen numbers) or the fitted coefficients with the last
+few values of the series.
+
+The estimator is Hannan-Rissanen (1982): a long autoregression estimates the
+innovations, then the differenced series is regressed on its own lags and the
+lagged innovations. Coefficients are projected into the stationary and
+invertible region through partial autocorrelations (Monahan 1984).
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-# Fewer observations than this, or a constant series, repeat the last value instead.
-MIN_POINTS = 8
+# Fit only with at least this many usable rows per estimated coefficient; otherwise repeat the last value.
+ROWS_PER_COEFFICIENT = 4
 LAST_VALUE = "last_value"
+_PACF_LIMIT = 0.99
 
 
 def _from_pacf(r: np.ndarray) -> np.ndarray:
@@ -27,11 +31,11 @@ def _from_pacf(r: np.ndarray) -> np.ndarray:
 
 
 def _to_pacf(phi: np.ndarray) -> np.ndarray:
-    """Inverse of ``_from_pacf``; values are clipped inside (-1, 1)."""
+    """Partial autocorrelations of AR coefficients (inverse of ``_from_pacf``), clipped inside (-1, 1)."""
     phi = np.array(phi, dtype=float)
     r = np.zeros(len(phi))
     for k in range(len(phi) - 1, -1, -1):
-        rk = float(np.clip(phi[k], -0.95, 0.95))
+        rk = float(np.clip(phi[k], -_PACF_LIMIT, _PACF_LIMIT))
         r[k] = rk
         if k:
             prev = phi[:k]
@@ -39,140 +43,42 @@ def _to_pacf(phi: np.ndarray) -> np.ndarray:
     return r
 
 
-def _unpack(u: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
-    ar = _from_pacf(np.tanh(u[:p])) if p else np.zeros(0)
-    ma = -_from_pacf(np.tanh(u[p:p + q])) if q else np.zeros(0)
-    return ar, ma
+def stationary(ar: np.ndarray) -> np.ndarray:
+    """The nearest AR coefficients (through clipped partial autocorrelations) that are stationary."""
+    return _from_pacf(_to_pacf(ar)) if len(ar) else np.zeros(0)
 
 
-def residuals(z: list[float], ar: np.ndarray, ma: np.ndarray) -> list[float]:
-    """Conditional ARMA residuals, with pre-sample values and residuals taken as zero."""
-    a1, a2 = (list(map(float, ar)) + [0.0, 0.0])[:2]
-    m1, m2 = (list(map(float, ma)) + [0.0, 0.0])[:2]
-    if len(ar) > 2 or len(ma) > 2:
-        return _residuals_general(z, ar, ma)
-    out = []
-    z1 = z2 = e1 = e2 = 0.0
-    for v in z:
-        e = v - a1 * z1 - a2 * z2 - m1 * e1 - m2 * e2
-        out.append(e)
-        z2, z1, e2, e1 = z1, v, e1, e
-    return out
-
-
-def _residuals_general(z: list[float], ar: np.ndarray, ma: np.ndarray) -> list[float]:
-    p, q = len(ar), len(ma)
-    e = [0.0] * len(z)
-    for t in range(len(z)):
-        v = z[t]
-        for i in range(min(p, t)):
-            v -= float(ar[i]) * z[t - 1 - i]
-        for j in range(min(q, t)):
-            v -= float(ma[j]) * e[t - 1 - j]
-        e[t] = v
-    return e
-
-
-def _css(u: np.ndarray, z: list[float], p: int, q: int) -> float:
-    ar, ma = _unpack(u, p, q)
-    e = residuals(z, ar, ma)
-    start = max(p, 1)
-    return float(sum(x * x for x in e[start:]))
-
-
-def _hannan_rissanen(z: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
-    n = len(z)
-    m = max(p + q, min(10, n // 4))
-    if n <= m + p + q + 2:
-        return np.zeros(p), np.zeros(q)
-    lags = np.column_stack([z[m - i - 1:n - i - 1] for i in range(m)])
-    coef, *_ = np.linalg.lstsq(lags, z[m:], rcond=None)
-    e = np.zeros(n)
-    e[m:] = z[m:] - lags @ coef
-    k = max(p, q)
-    rows = range(m + k, n)
-    if len(rows) <= p + q + 1:
-        return np.zeros(p), np.zeros(q)
-    x = np.array([[z[t - 1 - i] for i in range(p)] + [e[t - 1 - j] for j in range(q)] for t in rows])
-    beta, *_ = np.linalg.lstsq(x, z[m + k:], rcond=None)
-    return beta[:p], beta[p:]
-
-
-def _nelder_mead(f, x0: np.ndarray, step: float = 0.3, iters: int = 300, tol: float = 1e-7) -> np.ndarray:
-    n = len(x0)
-    simplex = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
-    values = [f(x) for x in simplex]
-    for _ in range(iters):
-        order = np.argsort(values)
-        simplex = [simplex[i] for i in order]
-        values = [values[i] for i in order]
-        if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol):
-            break
-        centroid = np.mean(simplex[:-1], axis=0)
-        worst = simplex[-1]
-        xr = centroid + (centroid - worst)
-        fr = f(xr)
-        if fr < values[0]:
-            xe = centroid + 2.0 * (centroid - worst)
-            fe = f(xe)
-            simplex[-1], values[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < values[-2]:
-            simplex[-1], values[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (worst - centroid) if fr >= values[-1] else centroid + 0.5 * (xr - centroid)
-            fc = f(xc)
-            if fc < min(fr, values[-1]):
-                simplex[-1], values[-1] = xc, fc
-            else:
-                best = simplex[0]
-                simplex = [best] + [best + 0.5 * (x - best) for x in simplex[1:]]
-                values = [values[0]] + [f(x) for x in simplex[1:]]
-    return simplex[int(np.argmin(values))]
-
-
-def fit(z: list[float], p: int = 2, q: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """ARMA(p, q) coefficients of a (differenced, scaled) series by conditional sum of squares."""
-    zs = np.asarray(z, dtype=float)
-    ar0, ma0 = _hannan_rissanen(zs, p, q)
-    u0 = np.concatenate([np.arctanh(_to_pacf(ar0)) if p else np.zeros(0),
-                         np.arctanh(_to_pacf(-np.asarray(ma0))) if q else np.zeros(0)])
-    if p + q == 0:
-        return np.zeros(0), np.zeros(0)
-    zl = [float(v) for v in zs]
-    u = _nelder_mead(lambda x: _css(x, zl, p, q), u0)
-    return _unpack(u, p, q)
-
-
-def forecast(y: np.ndarray, steps: int, p: int = 2, q: int = 2) -> tuple[np.ndarray, str]:
-    """Point forecasts of the next ``steps`` values of ``y`` and the method used.
-
-    ``y`` is the series in time order without missing values. Short or constant
-    series, and fits that fail, repeat the last value.
+def invertible(ma: np.ndarray) -> np.ndarray:
+    """The same projection for MA coefficients: 1 + theta(B) must have its roots outside the unit circle."""
+    return -_from_pacf(_to_pacf(-np.asarray(ma, dtype=float))) if len(ma) else np.zeros(0)
+
+
+def solve(xtx_upper: np.ndarray, xty: np.ndarray, dim: int) -> np.ndarray | None:
+    """Least-squares coefficients from summed normal equations (upper triangle, row by row); None if degenerate."""
+    xtx = np.zeros((dim, dim))
+    xtx[np.triu_indices(dim)] = xtx_upper
+    xtx = xtx + np.triu(xtx, 1).T
+    if not np.isfinite(xtx).all() or not np.isfinite(xty).all():
+        return None
+    scale = np.sqrt(np.clip(np.diag(xtx), 1e-300, None))
+    normed = xtx / np.outer(scale, scale)
+    if np.linalg.cond(normed) > 1e12:
+        return None
+    return np.linalg.solve(normed, xty / scale) / scale
+
+
+def forecast_path(y_last: float, z_tail: list[float], e_tail: list[float], ar: np.ndarray, ma: np.ndarray,
+                  steps: int) -> np.ndarray:
+    """Point forecasts of the level: ARMA on the differences, future innovations zero, then summed up.
+
+    ``z_tail`` and ``e_tail`` are the latest differences and innovations, most recent first.
     """
-    y = np.asarray(y, dtype=float)
-    if len(y) == 0 or steps <= 0:
-        return np.zeros(0), LAST_VALUE
-    last = float(y[-1])
-    flat = np.full(steps, last)
-    z = np.diff(y)
-    if len(y) < MIN_POINTS or not np.isfinite(z).all() or np.std(z) == 0:
-        return flat, LAST_VALUE
-    scale = float(np.std(z))
-    zl = [float(v) for v in z / scale]
-    try:
-        ar, ma = fit(zl, p, q)
-        e = residuals(zl, ar, ma)
-    except (np.linalg.LinAlgError, ValueError, FloatingPointError, OverflowError):
-        return flat, LAST_VALUE
-    hist_z = list(zl)
-    hist_e = list(e)
+    z = list(z_tail)
+    e = list(e_tail)
     out = []
     for _ in range(steps):
-        v = sum(ar[i] * hist_z[-1 - i] for i in range(p)) + sum(ma[j] * hist_e[-1 - j] for j in range(q))
-        hist_z.append(v)
-        hist_e.append(0.0)
-        out.append(v)
-    path = last + np.cumsum(np.array(out) * scale)
-    if not np.isfinite(path).all():
-        return flat, LAST_VALUE
-    return path, f"arima({p},1,{q})"
+        nxt = sum(a * z[i] for i, a in enumerate(ar)) + sum(m * e[j] for j, m in enumerate(ma))
+        z.insert(0, nxt)
+        e.insert(0, 0.0)
+        out.append(nxt)
+    return y_last + np.cumsum(np.array(out, dtype=float))

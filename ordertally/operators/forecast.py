@@ -1,4 +1,18 @@
-"""Revenue forecasts: ARIMA per series with ``applyInPandas``, and a least-squares line in plain Spark.
+"""Revenue forecasts: ARIMA(p, 1, q) estimated with Spark aggregates, and a least-squares line.
+
+The ARIMA estimator (Hannan-Rissanen) runs on every series at once without
+ever holding a series in one task or one group:
+
+1. each series is differenced and lagged with block-partitioned windows
+   (``series.with_lags``): a row carries its last ``long_ar`` differences;
+2. a long autoregression per series is fitted from *summed* normal equations
+   -- a distributed aggregate of products of lags, one small row per series --
+   and solved in numpy (``mapInPandas`` over those rows);
+3. its residuals estimate the innovations; they are lagged the same way;
+4. the differences are regressed on their own ``p`` lags and ``q`` lagged
+   innovations, again from summed normal equations;
+5. the fitted coefficients, projected to be stationary and invertible, roll
+   the series' last values forward ``steps`` positions.
 
 Forecast steps are positions, not timestamps: a step is the next observed
 (non-empty) bucket, as the series itself ignores gaps. ``position`` of step s
@@ -7,75 +21,184 @@ is n - 1 + s for a series of n rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ordertally.functions import arima
+from ordertally.operators import series as series_ops
+from ordertally.workspace import materialize
 
-# Workers need the fitting code but not this package on their path: ship it by value with the task.
+# The per-series numpy steps travel with the tasks by value: workers need not have this package installed.
 cloudpickle.register_pickle_by_value(arima)
 
 DEFAULT_STEPS = 10
 DEFAULT_ORDER = (2, 1, 2)
+LONG_AR = 10
 _SERIES = "_series"
 
 
-def _forecast_schema(series: DataFrame, keys: list[str]) -> StructType:
-    fields = [series.schema[k] for k in keys]
-    return StructType(fields + [
-        StructField("step", IntegerType(), False),
-        StructField("position", LongType(), False),
-        StructField("predicted_revenue", DoubleType(), True),
-        StructField("method", StringType(), False),
-    ])
+def _upper_pairs(dim: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(dim) for j in range(i, dim)]
 
 
-def forecast_arima(series: DataFrame, keys: list[str] | None = None, steps: int = DEFAULT_STEPS,
-                   order: tuple[int, int, int] = DEFAULT_ORDER, value_col: str = "revenue") -> DataFrame:
-    """Fit one ARIMA(p, 1, q) model per series and forecast ``steps`` positions ahead.
+def _normal_equations(rows: DataFrame, keys: list[str], regressors: list[str], target: str) -> DataFrame:
+    """Per key: sums of products of regressors (upper triangle) and with the target, and the row count."""
+    r = [F.col(c) for c in regressors]
+    return rows.groupBy(*keys).agg(
+        F.array(*[F.sum(r[i] * r[j]) for i, j in _upper_pairs(len(r))]).alias("_xx"),
+        F.array(*[F.sum(x * F.col(target)) for x in r]).alias("_xy"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+
 
-    ``series`` has the keys, ``position`` and the value. Each series is one
-    pandas group on an executor; series are independent, so they fit in
-    parallel. Null values are left out of the fit. A series too short or
-    constant to fit repeats its last value, flagged in ``method``.
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on the series keys, matching null keys too (the null product is a series of its own)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[F.col(c) for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def _key_fields(df: DataFrame, keys: list[str]) -> list[StructField]:
+    return [df.schema[k] for k in keys]
+
+
+def fit_arima(series: DataFrame, keys: list[str] | None = None, steps: int = DEFAULT_STEPS,
+              order: tuple[int, int, int] = DEFAULT_ORDER, value_col: str = "revenue",
+              long_ar: int = LONG_AR) -> DataFrame:
+    """Fitted ARIMA(p, 1, q) per series and its ``steps`` point forecasts.
+
+    ``series`` has the keys, ``position`` and the value; null values are left
+    out of the fit. Returns per key: ``n`` (rows), ``ar``, ``ma``, ``method``
+    and ``predicted`` (an array of ``steps`` forecasts). A series too short or
+    too flat to fit repeats its last value, with ``method = last_value``.
     """
-    keys = list(keys or [])
     p, d, q = order
     if d != 1:
         raise ValueError("only first differences (d = 1) are supported")
-    fit = arima.forecast
+    keys = list(keys or [])
+    group = keys or [_SERIES]
+    m = max(int(long_ar), p + q)
     steps = int(steps)
-    group_keys = keys or [_SERIES]
-    data = series.select(*keys, "position", F.col(value_col).cast("double").alias("_y"))
-    if not keys:
-        data = data.withColumn(_SERIES, F.lit(0))
-    schema = _forecast_schema(series, keys)
-    out_cols = [f.name for f in schema.fields]
-
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position")
-        n = len(pdf)
-        y = pdf["_y"].dropna().to_numpy()
-        if len(y) == 0:
-            return pd.DataFrame(columns=out_cols)
-        values, method = fit(y, steps, p, q)
-        out = pd.DataFrame({
-            "step": range(1, steps + 1),
-            "position": [n - 1 + s for s in range(1, steps + 1)],
-            "predicted_revenue": values,
-            "method": method,
-        })
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out[out_cols]
-
-    # Fits are CPU-bound Python: spread the series over a fixed number of partitions so adaptive
-    # execution cannot coalesce all of them into one task because the input bytes are few.
-    slots = max(series.sparkSession.sparkContext.defaultParallelism * 2, 1)
-    return data.repartition(slots, *group_keys).groupBy(*group_keys).applyInPandas(fit_group, schema)
+
+    base = series if keys else series.withColumn(_SERIES, F.lit(0))
+    sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    values = base.where(F.col(value_col).isNotNull()).select(
+        *group, F.col("position").alias("_t"), F.col(value_col).cast("double").alias("_y"))
+
+    blocks = series_ops.position_blocks("_t")
+    lagged = series_ops.with_lags(values, group, "_t", "_y", m + 1, blocks, prefix="_yl")
+    diffs = [F.when(F.col("has__yl1"), F.col("_y") - F.col("_yl1")).alias("_z")]
+    diffs += [F.when(F.col(f"has__yl{k + 1}"), F.col(f"_yl{k}") - F.col(f"_yl{k + 1}")).alias(f"_z{k}")
+              for k in range(1, m + 1)]
+    rows = materialize(lagged.select(*group, "_t", "_y", *diffs))
+
+    # Long autoregression: the innovations' estimate.
+    long_cols = [f"_z{k}" for k in range(1, m + 1)]
+    complete = rows.where(F.col("_z").isNotNull() & F.col(f"_z{m}").isNotNull())
+    eq1 = _normal_equations(complete, group, long_cols, "_z")
+    coef_schema = StructType(_key_fields(eq1, group) + [StructField("_a", ArrayType(DoubleType()), True)])
+
+    def solve_long(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for xx, xy, n_rows in zip(pdf["_xx"], pdf["_xy"], pdf["_rows"]):
+                a = None
+                if n_rows >= arima.ROWS_PER_COEFFICIENT * m:
+                    a = arima.solve(np.asarray(xx, float), np.asarray(xy, float), m)
+                out.append(None if a is None else [float(v) for v in a])
+            yield pdf[group].assign(_a=out)
+
+    long_fit = eq1.select(*group, "_xx", "_xy", "_rows").mapInPandas(solve_long, coef_schema)
+    fitted_ar = F.lit(0.0)
+    for k in range(1, m + 1):
+        fitted_ar = fitted_ar + F.col("_a")[k - 1] * F.col(f"_z{k}")
+    innov = F.col("_z") - fitted_ar
+    with_e = _join_keys(rows, long_fit, group, "left").select(
+        *group, "_t", "_y", "_z", *[f"_z{k}" for k in range(1, p + 1)], innov.alias("_e"))
+
+    # ARMA regression on p lagged differences and q lagged innovations.
+    lagged_e = series_ops.with_lags(with_e, group, "_t", "_e", max(q, 1), blocks, prefix="_el")
+    arma_cols = [f"_z{k}" for k in range(1, p + 1)] + [f"_el{k}" for k in range(1, q + 1)]
+    usable = lagged_e.where(F.col("_z").isNotNull() & F.col("_e").isNotNull())
+    for c in arma_cols:
+        usable = usable.where(F.col(c).isNotNull())
+    eq2 = _normal_equations(usable, group, arma_cols, "_z")
+    tail_cols = {"y_last": "_y", "z0": "_z", "e0": "_e"}
+    tail_cols.update({f"z{k}": f"_z{k}" for k in range(1, p)})
+    tail_cols.update({f"e{k}": f"_el{k}" for k in range(1, q)})
+    last = lagged_e.groupBy(*group).agg(
+        F.max_by(F.struct(*[F.col(src).alias(dst) for dst, src in tail_cols.items()]), "_t").alias("_last"))
+    last = last.select(*group, *[F.col(f"_last.{dst}").alias(dst) for dst in tail_cols])
+    table = _join_keys(_join_keys(last, eq2, group, "left"), sizes, group)
+
+    fit_schema = StructType(_key_fields(table, group) + [
+        StructField("n", LongType(), False),
+        StructField("ar", ArrayType(DoubleType()), True),
+        StructField("ma", ArrayType(DoubleType()), True),
+        StructField("method", StringType(), False),
+        StructField("predicted", ArrayType(DoubleType()), False),
+    ])
+    label = f"arima({p},1,{q})"
+    dim = p + q
+
+    def solve_arma(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            ars, mas, methods, paths = [], [], [], []
+            for _, row in pdf.iterrows():
+                y_last = float(row["y_last"])
+                rows_used = row["rows"]
+                beta = None
+                if dim and pd.notna(rows_used) and rows_used >= arima.ROWS_PER_COEFFICIENT * dim:
+                    beta = arima.solve(np.asarray(row["xx"], float), np.asarray(row["xy"], float), dim)
+                z_tail = [row["z0"]] + [row[f"z{k}"] for k in range(1, p)]
+                e_tail = [row["e0"]] + [row[f"e{k}"] for k in range(1, q)]
+                usable_tail = all(pd.notna(v) and np.isfinite(v) for v in z_tail[:p] + e_tail[:q])
+                if beta is not None and usable_tail:
+                    ar = arima.stationary(beta[:p])
+                    ma = arima.invertible(beta[p:])
+                    path = arima.forecast_path(y_last, [float(v) for v in z_tail[:p]],
+                                               [float(v) for v in e_tail[:q]], ar, ma, steps)
+                    if np.isfinite(path).all():
+                        ars.append([float(v) for v in ar])
+                        mas.append([float(v) for v in ma])
+                        methods.append(label)
+                        paths.append([float(v) for v in path])
+                        continue
+                ars.append(None)
+                mas.append(None)
+                methods.append(arima.LAST_VALUE)
+                paths.append([y_last] * steps)
+            yield pdf[group + ["n"]].assign(ar=ars, ma=mas, method=methods, predicted=paths)
+
+    per_series = table.select(*group, "n", *tail_cols, F.col("_xx").alias("xx"), F.col("_xy").alias("xy"),
+                              F.col("_rows").alias("rows"))
+    fitted = per_series.mapInPandas(solve_arma, fit_schema)
+    return fitted.drop(_SERIES) if not keys else fitted
+
+
+def forecast_arima(series: DataFrame, keys: list[str] | None = None, steps: int = DEFAULT_STEPS,
+                   order: tuple[int, int, int] = DEFAULT_ORDER, value_col: str = "revenue") -> DataFrame:
+    """ARIMA(p, 1, q) forecasts per series: one row per key and step with its position and value."""
+    keys = list(keys or [])
+    fitted = fit_arima(series, keys, steps, order, value_col)
+    stepped = fitted.select(*keys, "n", "method", F.posexplode("predicted").alias("_i", "predicted_revenue"))
+    return stepped.select(
+        *keys,
+        (F.col("_i") + 1).cast("int").alias("step"),
+        (F.col("n") + F.col("_i")).cast("long").alias("position"),
+        "predicted_revenue",
+        "method",
+    )
 
 
 def forecast_linear(series: DataFrame, keys: list[str] | None = None, steps: int = DEFAULT_STEPS,

@@ -24,57 +24,59 @@ def _block(ts: str, block_seconds: int) -> Column:
     return F.floor((micros - F.pmod(micros, width)) / width).cast("long")
 
 
-def with_context(
+def time_blocks(order_col: str, block_seconds: int = DAY) -> Column:
+    """Block of a timestamp-ordered series: whole epoch-aligned periods (a day by default)."""
+    return _block(order_col, block_seconds)
+
+
+def position_blocks(order_col: str = "position", rows: int = 1440) -> Column:
+    """Block of a position-ordered series: runs of ``rows`` consecutive positions."""
+    return F.floor(F.col(order_col) / F.lit(int(rows))).cast("long")
+
+
+def with_lags(
     series: DataFrame,
     keys: list[str] | None = None,
     order_col: str = "start_time",
     value_col: str = "revenue",
-    block_seconds: int = DAY,
+    lags: int = 2,
+    block: Column | None = None,
+    prefix: str = "lag",
 ) -> DataFrame:
-    """Add ``position`` (zero-based row index in time order within keys) and the two previous rows.
+    """Add ``position`` and the values 1..``lags`` rows back, in ``order_col`` order within keys.
+
+    Added columns: ``position`` (bigint, zero-based), ``{prefix}{k}`` (the value
+    k rows back) and ``has_{prefix}{k}`` (whether that row exists; a value can
+    be null while its row exists). Order values must be unique within a key.
 
-    Added columns: ``position`` (bigint), ``prev1``/``prev2`` (the value one and
-    two rows back) and ``has_prev1``/``has_prev2`` (whether those rows exist; a
-    value can be null while its row exists). Order values must be unique within
-    a key, as bucket starts are.
+    Rows are windowed per (keys, block) in parallel. Per block, a summary keeps
+    its row count and its last ``lags`` values; a block's first rows take their
+    lags from the summaries of the ``lags`` blocks before it (every block has at
+    least one row, so those hold all the values needed), and its position
+    offset is the sum of the counts before it.
     """
     keys = list(keys or [])
     v = F.col(value_col)
-    blocked = series.withColumn("_blk", _block(order_col, block_seconds))
+    blk = block if block is not None else _block(order_col, DAY)
+    blocked = series.withColumn("_blk", blk)
     w = Window.partitionBy(*keys, "_blk").orderBy(order_col)
-    w_all = Window.partitionBy(*keys, "_blk")
     inner = (
         blocked.withColumn("_pos", F.row_number().over(w))
-        .withColumn("_n", F.count(F.lit(1)).over(w_all))
-        .withColumn("_l1", F.lag(v, 1).over(w))
-        .withColumn("_l2", F.lag(v, 2).over(w))
+        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_blk")))
     )
-    summary = inner.groupBy(*keys, "_blk").agg(
+    for k in range(1, lags + 1):
+        inner = inner.withColumn(f"_l{k}", F.lag(v, k).over(w))
+    tail = inner.where(F.col("_pos") > F.col("_n") - lags).groupBy(*keys, "_blk").agg(
         F.max("_n").alias("_bn"),
-        F.max(F.when(F.col("_pos") == F.col("_n"), v)).alias("_last"),
-        F.max(F.when(F.col("_pos") == F.col("_n") - 1, v)).alias("_second"),
+        F.transform(F.sort_array(F.collect_list(F.struct(F.col("_pos").alias("p"), v.alias("v")))),
+                    lambda e: e["v"]).alias("_tail"),
     )
     wb = Window.partitionBy(*keys).orderBy("_blk")
-    carry = summary.select(
-        *keys,
-        "_blk",
-        F.coalesce(F.sum("_bn").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.lag("_bn", 1).over(wb).alias("_pn"),
-        F.lag("_last", 1).over(wb).alias("_plast"),
-        F.lag("_second", 1).over(wb).alias("_psecond"),
-        F.lag("_bn", 2).over(wb).alias("_ppn"),
-        F.lag("_last", 2).over(wb).alias("_pplast"),
-    )
-    carry = carry.select(
+    carry = tail.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
         F.col("_blk").alias("_k_blk"),
-        "_off",
-        F.col("_pn").isNotNull().alias("_c1"),
-        F.col("_plast").alias("_c1v"),
-        # Two rows back from a block's first row: the previous block's second-last row if it has
-        # two rows, else the last row of the block before it.
-        F.coalesce((F.col("_pn") >= 2) | (F.col("_pn") == 1) & F.col("_ppn").isNotNull(), F.lit(False)).alias("_c2"),
-        F.when(F.col("_pn") >= 2, F.col("_psecond")).otherwise(F.col("_pplast")).alias("_c2v"),
+        F.coalesce(F.sum("_bn").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.flatten(F.collect_list("_tail").over(wb.rowsBetween(-lags, -1))).alias("_carry"),
     )
     cond = inner["_blk"] == carry["_k_blk"]
     for k in keys:
@@ -82,18 +84,24 @@ def with_context(
     joined = inner.join(carry, cond, "left")
 
     pos = F.col("_pos")
-    c1 = F.coalesce(F.col("_c1"), F.lit(False))
-    c2_exists = F.coalesce(F.col("_c2"), F.lit(False))
-    c2_value = F.col("_c2v")
-    out = joined.select(
-        *series.columns,
-        (F.coalesce(F.col("_off"), F.lit(0)) + pos - 1).cast("long").alias("position"),
-        F.when(pos >= 2, F.col("_l1")).otherwise(F.col("_c1v")).alias("prev1"),
-        ((pos >= 2) | c1).alias("has_prev1"),
-        F.when(pos >= 3, F.col("_l2")).when(pos == 2, F.col("_c1v")).otherwise(c2_value).alias("prev2"),
-        ((pos >= 3) | (pos == 2) & c1 | (pos == 1) & c2_exists).alias("has_prev2"),
-    )
-    return out
+    carried = F.coalesce(F.col("_carry"), F.array().cast("array<" + series.schema[value_col].dataType.simpleString() + ">"))
+    cols = [(F.coalesce(F.col("_off"), F.lit(0)) + pos - 1).cast("long").alias("position")]
+    for k in range(1, lags + 1):
+        back = F.lit(k + 1) - pos  # how far into the carried values, counted from their end
+        cols.append(F.when(pos > k, F.col(f"_l{k}")).otherwise(F.try_element_at(carried, -back)).alias(f"{prefix}{k}"))
+        cols.append(((pos > k) | (F.size(carried) >= back)).alias(f"has_{prefix}{k}"))
+    return joined.select(*series.columns, *cols)
+
+
+def with_context(
+    series: DataFrame,
+    keys: list[str] | None = None,
+    order_col: str = "start_time",
+    value_col: str = "revenue",
+    block_seconds: int = DAY,
+) -> DataFrame:
+    """Add ``position`` and the two previous rows (``prev1``, ``prev2``, ``has_prev1``, ``has_prev2``)."""
+    return with_lags(series, keys, order_col, value_col, 2, _block(order_col, block_seconds), prefix="prev")
 
 
 def with_position(series: DataFrame, keys: list[str] | None = None, order_col: str = "start_time",

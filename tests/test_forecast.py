@@ -1,4 +1,4 @@
-"""Forecasts: the ARIMA helper recovers known coefficients, and the Spark job fits every series."""
+"""Forecasts: the Spark ARIMA estimator recovers known coefficients and fits every series."""
 
 from __future__ import annotations
 
@@ -21,34 +21,35 @@ def _simulate(n, ar, ma, seed):
     return 1000 + np.cumsum(z[2:])
 
 
-def test_fit_recovers_coefficients():
-    y = _simulate(4000, (0.5, -0.3), (0.4, 0.2), seed=11)
-    z = np.diff(y)
-    ar, ma = arima.fit(list(z / z.std()), 2, 2)
-    assert ar == pytest.approx([0.5, -0.3], abs=0.1)
-    assert ma == pytest.approx([0.4, 0.2], abs=0.1)
+def test_projection_keeps_stationary_coefficients():
+    assert arima.stationary(np.array([0.5, -0.3])) == pytest.approx([0.5, -0.3])
+    assert arima.invertible(np.array([0.4, 0.2])) == pytest.approx([0.4, 0.2])
+    ar = arima.stationary(np.array([1.5, 0.2]))
+    assert np.all(np.abs(np.roots([1.0, -ar[0], -ar[1]])) < 1.0)
 
 
-def test_random_walk_order_repeats_last_value():
-    y = _simulate(200, (0.0, 0.0), (0.0, 0.0), seed=3)
-    path, method = arima.forecast(y, 5, p=0, q=0)
-    assert path == pytest.approx([y[-1]] * 5)
-    assert method == "arima(0,1,0)"
+def test_forecast_path_of_a_random_walk_is_flat():
+    assert list(arima.forecast_path(7.0, [1.0, 2.0], [0.5, 0.1], np.zeros(2), np.zeros(2), 3)) == [7.0] * 3
 
 
-def test_short_and_constant_series_repeat_the_last_value():
-    assert arima.forecast(np.array([3.0, 4.0]), 3) == (pytest.approx([4.0, 4.0, 4.0]), arima.LAST_VALUE)
-    path, method = arima.forecast(np.full(50, 7.0), 2)
-    assert method == arima.LAST_VALUE and list(path) == [7.0, 7.0]
+def test_fit_recovers_coefficients(spark):
+    y = _simulate(3000, (0.5, -0.3), (0.4, 0.2), seed=11)
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(y)], "position bigint, revenue double")
+    row = forecast.fit_arima(df, [], steps=5).first()
+    assert row.method == "arima(2,1,2)"
+    assert row.ar == pytest.approx([0.5, -0.3], abs=0.12)
+    assert row.ma == pytest.approx([0.4, 0.2], abs=0.12)
+    assert row.n == 3000 and len(row.predicted) == 5
 
 
 def test_spark_job_fits_each_series(spark):
     rows = []
-    y = _simulate(300, (0.5, -0.3), (0.4, 0.2), seed=5)
+    y = _simulate(400, (0.5, -0.3), (0.4, 0.2), seed=5)
     rows += [("arma", i, float(v)) for i, v in enumerate(y)]
-    rows += [("flat", i, 9.0) for i in range(30)]
+    rows += [("flat", i, 9.0) for i in range(60)]
     rows += [("two", i, v) for i, v in enumerate([1.0, 5.0])]
     rows += [(None, i, float(i % 5) if i % 9 else None) for i in range(40)]
+    rows += [("empty", i, None) for i in range(3)]
     random.Random(1).shuffle(rows)
     df = spark.createDataFrame(rows, "product string, position bigint, revenue double")
     out = forecast.forecast_arima(df, ["product"], steps=10).collect()
@@ -62,16 +63,15 @@ def test_spark_job_fits_each_series(spark):
         assert sorted(r.position for r in rs) == [n - 1 + s for s in range(1, 11)]
         assert all(math.isfinite(r.predicted_revenue) for r in rs)
     assert {r.method for r in by_key["flat"]} == {arima.LAST_VALUE}
+    assert {r.predicted_revenue for r in by_key["flat"]} == {9.0}
     assert {r.method for r in by_key["two"]} == {arima.LAST_VALUE}
+    assert {r.predicted_revenue for r in by_key["two"]} == {5.0}
     assert {r.method for r in by_key["arma"]} == {"arima(2,1,2)"}
-    expected, _ = arima.forecast(y, 10)
-    got = [r.predicted_revenue for r in sorted(by_key["arma"], key=lambda r: r.step)]
-    assert got == pytest.approx(list(expected))
 
 
 def test_requests_take_their_own_horizon(spark):
     ahead = spark.createDataFrame([(s, 99 + s, float(s)) for s in range(1, 21)],
                                   "step int, position bigint, predicted_revenue double")
     reqs = spark.createDataFrame([(1, 5), (2, 20), (3, None), (4, 0)], "request_id bigint, forecast_steps int")
-    counts = {r.request_id: r["count"] for r in forecast.requested_forecasts(ahead, reqs).groupBy("request_id").count().collect()}
-    assert counts == {1: 5, 2: 20}
+    got = forecast.requested_forecasts(ahead, reqs).groupBy("request_id").count().collect()
+    assert {r.request_id: r["count"] for r in got} == {1: 5, 2: 20}

@@ -58,6 +58,7 @@ def test_no_python_in_the_plan(spark, sf001, query):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_forecast_fits_in_pandas_groups(spark, sf001):
+def test_forecast_never_holds_a_series_in_one_group(spark, sf001):
     plan = plan_of(trends.forecast_arima_by_product(spark, sf001))
-    assert "FlatMapGroupsInPandas" in plan
+    assert "FlatMapGroupsInPandas" not in plan
+    assert "MapInPandas" in plan

@@ -103,3 +103,21 @@ def test_linear_forecast_matches_least_squares(spark):
             pos, pred = got[(key, step)]
             assert pos == n - 1 + step
             assert pred == pytest.approx(a + b * pos, rel=1e-9)
+
+
+@pytest.mark.parametrize("block_rows", [1, 3, 50])
+def test_deep_lags_cross_many_blocks(spark, block_rows):
+    rng = random.Random(block_rows)
+    rows = [(k, i, rng.choice([None, rng.randint(0, 9)])) for k in ("a", None) for i in range(0, 90, rng.choice([1, 2]))]
+    df = spark.createDataFrame(rows, "product string, t bigint, v bigint")
+    got = series.with_lags(df, ["product"], "t", "v", 11, series.position_blocks("t", block_rows)).collect()
+    by_key = {}
+    for k, t, v in sorted(rows, key=lambda r: (str(r[0]), r[1])):
+        by_key.setdefault(k, []).append(v)
+    for r in got:
+        values = by_key[r.product]
+        i = r.position
+        assert values[i] == r.v
+        for lag in range(1, 12):
+            assert getattr(r, f"has_lag{lag}") == (i - lag >= 0)
+            assert getattr(r, f"lag{lag}") == (values[i - lag] if i - lag >= 0 else None)
