@@ -157,6 +157,13 @@ def revenue_share(selection: DataFrame, keys: list[str] | None = None) -> DataFr
     return selection.select(*keys, "product", share.alias("share"))
 
 
+def catalog_share(sales: DataFrame) -> DataFrame:
+    """Each product's share of all revenue; the total enters as a scalar subquery, computed once."""
+    total = sales.agg(F.sum("total_sales")).scalar()
+    share = F.when(total != 0, F.try_divide(F.col("total_sales").cast("double"), total.cast("double")))
+    return sales.select("product", "total_sales", share.alias("share"))
+
+
 def best_and_lowest(selection: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """First- and last-ranked product of each selection with their revenue, whatever the sort was."""
     keys = list(keys if keys is not None else ["request_id"])

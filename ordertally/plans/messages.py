@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordertally.functions import orders as fx
 from ordertally.operators import cleaning, metrics
 from ordertally.plans import inputs
 from ordertally.schemas import RECORD_KEY
@@ -56,3 +58,21 @@ def revenue_trend_from_messages(spark: SparkSession, data_dir: str) -> DataFrame
     """Revenue and order count per minute of order time (not bus time), from raw messages."""
     clean = cleaned_records(inputs.messages(spark, data_dir), ["timestamp", "revenue"])
     return metrics.trend_with_orders(clean, metrics.MINUTE)
+
+
+def daily_late_share(spark: SparkSession, data_dir: str, late_after_seconds: int = 600) -> DataFrame:
+    """Per UTC day of order time: cleaned records, those that reached the bus late, and their share.
+
+    A record is late when its bus time is more than ``late_after_seconds`` after
+    its order time -- the figure that sizes a streaming watermark. The bus time
+    of a record is the same in all its copies, so it rides along the de-duplication.
+    """
+    msgs = inputs.messages(spark, data_dir)
+    parsed = cleaning.parse_records(msgs.withColumnRenamed("timestamp", "bus_time"), RECORD_KEY + ["bus_time"])
+    clean = cleaning.clean_orders(parsed).select(*RECORD_KEY, "bus_time", "timestamp").distinct()
+    lag = F.unix_micros("bus_time") - F.unix_micros("timestamp")
+    day = fx.bucket_start("timestamp", 86_400)
+    return clean.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(lag > F.lit(late_after_seconds * 1_000_000), True)).alias("late"),
+    ).withColumn("late_share", F.col("late") / F.col("records"))

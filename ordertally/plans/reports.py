@@ -139,6 +139,13 @@ PEAK_MINUTE_SQL = ORDERS_PER_MINUTE_SQL.replace(
     "FROM clean GROUP BY 1, 2\n",
     "FROM clean GROUP BY 1, 2 QUALIFY COUNT(*) = MAX(COUNT(*)) OVER ()\n")
 
+PRODUCT_REVENUE_SHARE_SQL = CLEAN_ORDERS_CTE + """
+, sales AS (SELECT product, CAST(SUM(revenue) AS BIGINT) AS total_sales FROM clean GROUP BY product)
+SELECT product, total_sales,
+       CASE WHEN SUM(total_sales) OVER () <> 0 THEN total_sales / SUM(total_sales) OVER () END AS share
+FROM sales
+"""
+
 ORDER_RATE_SUMMARY_SQL = CLEAN_ORDERS_CTE + """
 , per_minute AS (SELECT date_trunc('minute', ts) AS m, COUNT(*) AS c FROM clean GROUP BY 1)
 SELECT COUNT(*) AS minutes, AVG(c)::DOUBLE AS mean_rate, MEDIAN(c)::DOUBLE AS median_rate, MAX(c) AS peak_rate
@@ -235,6 +242,11 @@ def filter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.filter_products(sales, chosen)
 
 
+def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's share of the whole store's revenue (the pie over the full catalog)."""
+    return products.catalog_share(_sales(spark, data_dir))
+
+
 def default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.default_view(_sales(spark, data_dir))
 
