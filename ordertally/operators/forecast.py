@@ -4,11 +4,12 @@ The ARIMA estimator (Hannan-Rissanen) runs on every series at once without
 ever holding a series in one task or one group:
 
 1. each series is differenced and lagged with block-partitioned windows
-   (``series.with_lags``): a row carries its last ``long_ar`` differences;
+   (``series.with_lags``): a row carries its last ``long_ar + q`` differences;
 2. a long autoregression per series is fitted from *summed* normal equations
    -- a distributed aggregate of products of lags, one small row per series --
    and solved in numpy (``mapInPandas`` over those rows);
-3. its residuals estimate the innovations; they are lagged the same way;
+3. its residuals estimate the innovations: every row computes its own and its
+   ``q`` previous ones from the differences it carries, with no further shuffle;
 4. the differences are regressed on their own ``p`` lags and ``q`` lagged
    innovations, again from summed normal equations;
 5. the fitted coefficients, projected to be stationary and invertible, roll
@@ -91,21 +92,24 @@ def fit_arima(series: DataFrame, keys: list[str] | None = None, steps: int = DEF
     steps = int(steps)
 
     base = series if keys else series.withColumn(_SERIES, F.lit(0))
+    base = materialize(base.select(*group, "position", F.col(value_col).cast("double").alias("_y")))
     sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    values = base.where(F.col(value_col).isNotNull()).select(
-        *group, F.col("position").alias("_t"), F.col(value_col).cast("double").alias("_y"))
-
-    blocks = series_ops.position_blocks("_t")
-    lagged = series_ops.with_lags(values, group, "_t", "_y", m + 1, blocks, prefix="_yl")
-    diffs = [F.when(F.col("has__yl1"), F.col("_y") - F.col("_yl1")).alias("_z")]
+    values = base.where(F.col("_y").isNotNull()).select(*group, F.col("position").alias("_t"), "_y")
+
+    # Differences z and enough of their lags that every row also yields its own innovations:
+    # the innovation j rows back needs the differences j .. j + m rows back.
+    depth = m + q
+    lagged = series_ops.with_lags(values, group, "_t", "_y", depth + 1, series_ops.position_blocks("_t"),
+                                  prefix="_yl")
+    diffs = [F.when(F.col("has__yl1"), F.col("_y") - F.col("_yl1")).alias("_z0")]
     diffs += [F.when(F.col(f"has__yl{k + 1}"), F.col(f"_yl{k}") - F.col(f"_yl{k + 1}")).alias(f"_z{k}")
-              for k in range(1, m + 1)]
+              for k in range(1, depth + 1)]
     rows = materialize(lagged.select(*group, "_t", "_y", *diffs))
 
-    # Long autoregression: the innovations' estimate.
+    # 1. Long autoregression on the differences; its residuals estimate the innovations.
     long_cols = [f"_z{k}" for k in range(1, m + 1)]
-    complete = rows.where(F.col("_z").isNotNull() & F.col(f"_z{m}").isNotNull())
-    eq1 = _normal_equations(complete, group, long_cols, "_z")
+    complete = rows.where(F.col("_z0").isNotNull() & F.col(f"_z{m}").isNotNull())
+    eq1 = _normal_equations(complete, group, long_cols, "_z0")
     coef_schema = StructType(_key_fields(eq1, group) + [StructField("_a", ArrayType(DoubleType()), True)])
 
     def solve_long(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,24 +123,26 @@ def fit_arima(series: DataFrame, keys: list[str] | None = None, steps: int = DEF
             yield pdf[group].assign(_a=out)
 
     long_fit = eq1.select(*group, "_xx", "_xy", "_rows").mapInPandas(solve_long, coef_schema)
-    fitted_ar = F.lit(0.0)
-    for k in range(1, m + 1):
-        fitted_ar = fitted_ar + F.col("_a")[k - 1] * F.col(f"_z{k}")
-    innov = F.col("_z") - fitted_ar
+
+    def innovation(j: int) -> Column:
+        fitted = F.lit(0.0)
+        for i in range(1, m + 1):
+            fitted = fitted + F.col("_a")[i - 1] * F.col(f"_z{j + i}")
+        return (F.col(f"_z{j}") - fitted).alias(f"_e{j}")
+
     with_e = _join_keys(rows, long_fit, group, "left").select(
-        *group, "_t", "_y", "_z", *[f"_z{k}" for k in range(1, p + 1)], innov.alias("_e"))
+        *group, "_t", "_y", *[f"_z{k}" for k in range(0, p + 1)], *[innovation(j) for j in range(0, q + 1)])
 
-    # ARMA regression on p lagged differences and q lagged innovations.
-    lagged_e = series_ops.with_lags(with_e, group, "_t", "_e", max(q, 1), blocks, prefix="_el")
-    arma_cols = [f"_z{k}" for k in range(1, p + 1)] + [f"_el{k}" for k in range(1, q + 1)]
-    usable = lagged_e.where(F.col("_z").isNotNull() & F.col("_e").isNotNull())
+    # 2. ARMA regression: differences on their p lags and the q lagged innovations.
+    arma_cols = [f"_z{k}" for k in range(1, p + 1)] + [f"_e{k}" for k in range(1, q + 1)]
+    usable = with_e.where(F.col("_z0").isNotNull())
     for c in arma_cols:
         usable = usable.where(F.col(c).isNotNull())
-    eq2 = _normal_equations(usable, group, arma_cols, "_z")
-    tail_cols = {"y_last": "_y", "z0": "_z", "e0": "_e"}
-    tail_cols.update({f"z{k}": f"_z{k}" for k in range(1, p)})
-    tail_cols.update({f"e{k}": f"_el{k}" for k in range(1, q)})
-    last = lagged_e.groupBy(*group).agg(
+    eq2 = _normal_equations(usable, group, arma_cols, "_z0")
+    tail_cols = {"y_last": "_y"}
+    tail_cols.update({f"z{k}": f"_z{k}" for k in range(0, p)})
+    tail_cols.update({f"e{k}": f"_e{k}" for k in range(0, q)})
+    last = with_e.groupBy(*group).agg(
         F.max_by(F.struct(*[F.col(src).alias(dst) for dst, src in tail_cols.items()]), "_t").alias("_last"))
     last = last.select(*group, *[F.col(f"_last.{dst}").alias(dst) for dst in tail_cols])
     table = _join_keys(_join_keys(last, eq2, group, "left"), sizes, group)
