@@ -45,17 +45,21 @@ def read_message_stream(
     fmt: str = "parquet",
     options: dict | None = None,
     max_files_per_trigger: int | None = None,
+    starting: str = "latest",
 ) -> DataFrame:
     """Order messages as a streaming DataFrame in the bus layout.
 
     ``fmt="kafka"`` subscribes to a topic given in ``options`` (``subscribe``,
-    ``kafka.bootstrap.servers``, ``startingOffsets``). Any other format watches a
-    folder of export files with the declared bus schema; a path naming one file
-    watches that file's folder, filtered to that file name.
+    ``kafka.bootstrap.servers``); ``starting`` is where a query without a
+    checkpoint begins: ``"latest"`` skips the backlog, ``"earliest"`` reads it.
+    A restarted query always resumes from its checkpoint instead. Any other
+    format watches a folder of export files with the declared bus schema (a
+    file source reads the files already there on its first run); a path
+    naming one file watches that file's folder, filtered to that file name.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
-        return reader.load()
+        return reader.option("startingOffsets", starting).load()
     reader = reader.schema(BUS_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
