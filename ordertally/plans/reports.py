@@ -8,7 +8,6 @@ input tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordertally.operators import cleaning, insights, metrics, products, rates, series
 from ordertally.plans import inputs

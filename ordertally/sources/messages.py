@@ -59,7 +59,9 @@ def read_message_stream(
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
-        return reader.option("startingOffsets", starting).load()
+        if "startingOffsets" not in (options or {}):
+            reader = reader.option("startingOffsets", starting)
+        return reader.load()
     reader = reader.schema(BUS_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
