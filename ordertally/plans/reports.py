@@ -86,6 +86,12 @@ SELECT date_trunc('hour', ts) AS start_time, date_trunc('hour', ts) + INTERVAL 1
 FROM clean GROUP BY 1, 2
 """
 
+PRODUCT_TREND_HOURLY_SQL = CLEAN_ORDERS_CTE + """
+SELECT product, date_trunc('hour', ts) AS start_time, date_trunc('hour', ts) + INTERVAL 1 HOUR AS end_time,
+       CAST(SUM(revenue) AS BIGINT) AS revenue, COUNT(*) AS order_count
+FROM clean GROUP BY 1, 2, 3
+"""
+
 PRODUCT_REVENUE_TREND_SQL = CLEAN_ORDERS_CTE + """
 SELECT product, date_trunc('minute', ts) AS start_time, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS end_time,
        CAST(SUM(revenue) AS BIGINT) AS revenue
@@ -209,6 +215,11 @@ def revenue_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.trend_with_orders(cleaned(spark, data_dir), metrics.HOUR)
 
 
+def product_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and order count per product and whole UTC hour, for product trends over days."""
+    return metrics.trend_with_orders(cleaned(spark, data_dir), metrics.HOUR, ["product"])
+
+
 def product_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.revenue_per_bucket(cleaned(spark, data_dir), metrics.MINUTE, ["product"])
 
