@@ -142,42 +142,11 @@ def kpi(clean: DataFrame) -> DataFrame:
 
 # Gold tables derived from the staging aggregate instead of the orders.
 
-def staged_total_revenue(staging: DataFrame) -> DataFrame:
-    return staging.agg(F.sum("revenue").alias("total_revenue"))
-
-
 def staged_product_sales(staging: DataFrame) -> DataFrame:
     return staging.groupBy("product").agg(
         F.sum("revenue").alias("total_sales"), F.sum("orders").alias("total_orders"))
 
 
-def staged_orders_per_minute(staging: DataFrame) -> DataFrame:
-    b = staging.groupBy("start_time").agg(F.sum("orders").alias("order_count"))
-    return b.select("start_time", bucket_end("start_time", MINUTE).alias("end_time"), "order_count")
-
-
 def staged_revenue_trend(staging: DataFrame) -> DataFrame:
     b = staging.groupBy("start_time").agg(F.sum("revenue").alias("revenue"))
     return b.select("start_time", bucket_end("start_time", MINUTE).alias("end_time"), "revenue")
-
-
-def _staged_totals(staging: DataFrame) -> DataFrame:
-    return staging.agg(
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("orders").alias("total_orders"),
-        F.sum("priced_orders").alias("priced_orders"),
-    )
-
-
-def staged_avg_order_value(staging: DataFrame) -> DataFrame:
-    t = _staged_totals(staging)
-    return t.select(F.try_divide(F.col("total_revenue").cast("double"), F.col("priced_orders")).alias("avg_order_value"))
-
-
-def staged_kpi(staging: DataFrame) -> DataFrame:
-    t = _staged_totals(staging)
-    return t.select(
-        "total_revenue",
-        F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.try_divide(F.col("total_revenue").cast("double"), F.col("priced_orders")).alias("avg_order_value"),
-    )

@@ -1,10 +1,11 @@
 """Jobs that write tables: the gold refresh, ingest into the orders table, and the silver/rejects split.
 
 The gold refresh reads one snapshot of the orders table and aggregates it once
-into a staging table of (product, minute) totals, written to storage. All seven
-gold tables are then derived from that written staging table, so they agree
-with each other even while ingest keeps appending, and a lost executor only
-recomputes from the stored staging table, never from a newer orders table.
+into a staging table of (product, minute) totals, written to storage. One
+grouping-sets pass rolls the staging table up per product, per minute and in
+total, and all seven gold tables are cut from that roll-up, so they agree with
+each other even while ingest keeps appending, and a lost executor only
+recomputes from stored tables, never from a newer orders table.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from ordertally.operators import cleaning, metrics
 from ordertally.schemas import GOLD_SCHEMAS, GOLD_STAGING, ORDER_FIELDS, ORDERS_TABLE
+from ordertally.functions import orders as fx
 from ordertally.sources import tables
+from ordertally.workspace import materialize
 
 GOLD_TABLES = (
     "total_revenue",
@@ -52,16 +55,46 @@ _EXTRACT_ORDER = {
 }
 
 
-def _derive(staging: DataFrame) -> dict[str, DataFrame]:
-    sales = metrics.staged_product_sales(staging)
+# Levels of the one-pass roll-up of the staging table (grouping_id over product, start_time).
+_BY_PRODUCT, _BY_MINUTE, _TOTAL = 1, 2, 3
+
+
+def _roll_up(staging: DataFrame) -> DataFrame:
+    """Per product, per minute and overall totals of the staging table, in one aggregation pass.
+
+    Grouping sets share one scan and one shuffle; ``level`` tells the three apart
+    (a null product of the per-product level is the null product, not a roll-up).
+    """
+    return staging.groupingSets([["product"], ["start_time"], []], "product", "start_time").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("priced_orders").alias("priced_orders"),
+        F.grouping_id().alias("level"),
+    )
+
+
+def _derive(rolled: DataFrame) -> dict[str, DataFrame]:
+    by_product = rolled.where(F.col("level") == _BY_PRODUCT)
+    by_minute = rolled.where(F.col("level") == _BY_MINUTE)
+    # A global aggregate over the (at most one) total row: empty input still gives its one row.
+    totals = rolled.where(F.col("level") == _TOTAL).agg(
+        F.max("revenue").alias("total_revenue"),
+        F.coalesce(F.max("orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.max("priced_orders").alias("priced_orders"),
+    )
+    average = F.try_divide(F.col("total_revenue").cast("double"), F.col("priced_orders"))
+    sales = by_product.select("product", F.col("revenue").alias("total_sales"), F.col("orders").alias("total_orders"))
     return {
-        "total_revenue": metrics.staged_total_revenue(staging),
+        "total_revenue": totals.select("total_revenue"),
         "product_sales": sales,
         "top_products": metrics.top_products(sales),
-        "orders_per_minute": metrics.staged_orders_per_minute(staging),
-        "revenue_trend": metrics.staged_revenue_trend(staging),
-        "avg_order_value": metrics.staged_avg_order_value(staging),
-        "kpi": metrics.staged_kpi(staging),
+        "orders_per_minute": by_minute.select(
+            "start_time", fx.bucket_end("start_time", metrics.MINUTE).alias("end_time"),
+            F.col("orders").alias("order_count")),
+        "revenue_trend": by_minute.select(
+            "start_time", fx.bucket_end("start_time", metrics.MINUTE).alias("end_time"), "revenue"),
+        "avg_order_value": totals.select(average.alias("avg_order_value")),
+        "kpi": totals.select("total_revenue", "total_orders", average.alias("avg_order_value")),
     }
 
 
@@ -84,6 +117,7 @@ def refresh_gold(spark: SparkSession, orders: DataFrame, root: str, fmt: str = "
     staging_path = f"{root}/staging"
     tables.overwrite_table(metrics.gold_staging(cleaning.clean_orders(orders)), staging_path, fmt)
     staging = tables.read_table(spark, staging_path, fmt, GOLD_STAGING)
+    rolled = materialize(_roll_up(staging))
 
     written = gold_paths(root)
     extracts = extract_paths(root)
@@ -95,7 +129,7 @@ def refresh_gold(spark: SparkSession, orders: DataFrame, root: str, fmt: str = "
     # The seven tables are small and independent: submit their jobs side by side, so the
     # cluster runs them together instead of waiting on each one's scheduling in turn.
     with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
-        for done in [pool.submit(publish, name, df) for name, df in _derive(staging).items()]:
+        for done in [pool.submit(publish, name, df) for name, df in _derive(rolled).items()]:
             done.result()
     return refresh_report(spark, root, fmt)
 
