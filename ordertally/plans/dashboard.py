@@ -64,44 +64,43 @@ FROM selection GROUP BY request_id
 """
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The (product, minute) staging aggregate and the distinct requests, each computed once.
-
-    Both are stored in the shared checkpoint folder: product sales and the
-    revenue trend are then re-aggregated from the small staging table, and the
-    orders table is scanned a single time per job.
-    """
-    staging = materialize(metrics.gold_staging(reports.cleaned(spark, data_dir)))
-    requests = materialize(products.distinct_requests(inputs.requests(spark, data_dir)))
-    return staging, requests
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct requests, stored once: every branch of a job reads them instead of re-reading and de-duplicating."""
+    return materialize(products.distinct_requests(inputs.requests(spark, data_dir)))
 
 
-def _selection(staging: DataFrame, requests: DataFrame) -> DataFrame:
-    return products.product_selection(metrics.staged_product_sales(staging), requests)
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product sales, stored once: the orders are scanned a single time however often the plan uses them."""
+    return materialize(metrics.product_sales(reports.cleaned(spark, data_dir)))
 
 
 def product_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: the products its panel shows, ranked under its own sort."""
-    return _selection(*_inputs(spark, data_dir))
+    return products.product_selection(_sales(spark, data_dir), _requests(spark, data_dir))
 
 
 def selection_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    staging, requests = _inputs(spark, data_dir)
-    return products.selection_count(_selection(staging, requests), requests)
+    requests = _requests(spark, data_dir)
+    return products.selection_count(products.product_selection(_sales(spark, data_dir), requests), requests)
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.revenue_share(_selection(*_inputs(spark, data_dir)))
+    return products.revenue_share(products.product_selection(_sales(spark, data_dir), _requests(spark, data_dir)))
 
 
 def best_and_lowest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.best_and_lowest(_selection(*_inputs(spark, data_dir)))
+    return products.best_and_lowest(products.product_selection(_sales(spark, data_dir), _requests(spark, data_dir)))
 
 
 def request_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request: products shown, best and lowest product, and the store-wide growth."""
-    staging, requests = _inputs(spark, data_dir)
-    selection = materialize(_selection(staging, requests))
+    """Per request: products shown, best and lowest product, and the store-wide growth.
+
+    Product sales and the minute trend both come from one stored (product,
+    minute) aggregate, so the orders are scanned once.
+    """
+    staging = materialize(metrics.gold_staging(reports.cleaned(spark, data_dir)))
+    requests = _requests(spark, data_dir)
+    selection = materialize(products.product_selection(metrics.staged_product_sales(staging), requests))
     counts = products.selection_count(selection, requests)
     ends = products.best_and_lowest(selection)
     trend = metrics.staged_revenue_trend(staging).select("start_time", "revenue")
@@ -115,7 +114,7 @@ def request_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is fitted once, for the longest horizon any request asks for, and
     every request takes its first steps of it.
     """
-    requests = materialize(products.distinct_requests(inputs.requests(spark, data_dir)))
+    requests = _requests(spark, data_dir)
     horizon = requests.agg(F.max("forecast_steps")).first()[0] or 0
     if horizon <= 0:
         ahead = spark.createDataFrame([], "step int, position bigint, predicted_revenue double")
