@@ -6,8 +6,10 @@ bucket however far back. A plain ``Window.orderBy`` over an unkeyed series
 would move the whole series into one task. Instead rows are cut into time
 blocks (a day by default) and windowed per (keys, block) in parallel; the only
 cross-block facts a row needs -- how many rows come before its block and the
-last two rows before it -- come from a small per-block summary (one row per
-block) that is windowed per key and joined back on (keys, block).
+last few values before it -- come from a small per-block summary (one row per
+block) that is windowed per key and joined back on (keys, block). Blocks are
+bounded (a day of minutes, or a fixed run of positions), so no window ever
+holds a whole series.
 """
 
 from __future__ import annotations
