@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from ordertally.operators import products
+from ordertally.operators import metrics, products
 
 SALES = [("A", 300, 1), ("B", 200, 3), ("C", 200, 2), (None, 50, 5), ("D", None, 4)]
 REQUESTS = [
@@ -109,3 +109,16 @@ def test_default_view(frames):
     assert [r.is_best for r in rows] == [True, False, False, False, False]
     assert [r.is_lowest for r in rows] == [False, False, False, False, True]
     assert sum(r.share for r in rows if r.share is not None) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_global_rank_matches_a_plain_sort(spark, parts):
+    import random
+
+    rng = random.Random(parts)
+    names = [None] + [f"p{i:03d}" for i in range(200)]
+    rows = [(n, rng.choice([None, 0, 5, 5, rng.randint(1, 1000)]), rng.randint(1, 9)) for n in names]
+    df = spark.createDataFrame(rows, "product string, total_sales bigint, total_orders bigint")
+    got = {r.product: r.rank for r in metrics.global_rank(df, metrics.sales_order(), parts=parts).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0] is None, r[0] or ""))
+    assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}
