@@ -100,7 +100,7 @@ def fit_arima(series: DataFrame, keys: list[str] | None = None, steps: int = DEF
     # the innovation j rows back needs the differences j .. j + m rows back.
     depth = m + q
     lagged = series_ops.with_lags(values, group, "_t", "_y", depth + 1, series_ops.position_blocks("_t"),
-                                  prefix="_yl")
+                                  prefix="_yl", store=False)
     diffs = [F.when(F.col("has__yl1"), F.col("_y") - F.col("_yl1")).alias("_z0")]
     diffs += [F.when(F.col(f"has__yl{k + 1}"), F.col(f"_yl{k}") - F.col(f"_yl{k + 1}")).alias(f"_z{k}")
               for k in range(1, depth + 1)]

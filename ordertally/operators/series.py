@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertally.workspace import materialize
+
 DAY = 86_400
 
 
@@ -44,6 +46,7 @@ def with_lags(
     lags: int = 2,
     block: Column | None = None,
     prefix: str = "lag",
+    store: bool = True,
 ) -> DataFrame:
     """Add ``position`` and the values 1..``lags`` rows back, in ``order_col`` order within keys.
 
@@ -55,12 +58,16 @@ def with_lags(
     its row count and its last ``lags`` values; a block's first rows take their
     lags from the summaries of the ``lags`` blocks before it (every block has at
     least one row, so those hold all the values needed), and its position
-    offset is the sum of the counts before it.
+    offset is the sum of the counts before it. With ``store`` (the default)
+    the input is checkpointed first, since both branches read it.
     """
     keys = list(keys or [])
     v = F.col(value_col)
     blk = block if block is not None else _block(order_col, DAY)
-    blocked = series.withColumn("_blk", blk)
+    # The rows feed both the windows and the block summary; stored once, the input (an
+    # aggregate of orders, typically) is computed a single time instead of once per branch.
+    source = materialize(series) if store else series
+    blocked = source.withColumn("_blk", blk)
     w = Window.partitionBy(*keys, "_blk").orderBy(order_col)
     inner = (
         blocked.withColumn("_pos", F.row_number().over(w))

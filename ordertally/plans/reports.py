@@ -246,7 +246,7 @@ def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product sales restricted to the three most-ordered products plus a name no order carries."""
-    sales = _sales(spark, data_dir)
+    sales = materialize(_sales(spark, data_dir))
     most_ordered = metrics.top_n(sales, 3, "total_orders").select("product")
     chosen = most_ordered.unionByName(spark.createDataFrame([("No Such Product",)], "product string"))
     return products.filter_products(sales, chosen)
@@ -254,7 +254,7 @@ def filter_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's share of the whole store's revenue (the pie over the full catalog)."""
-    return products.catalog_share(_sales(spark, data_dir))
+    return products.catalog_share(materialize(_sales(spark, data_dir)))
 
 
 def default_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,11 +262,11 @@ def default_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.peak_minutes(metrics.orders_per_minute(cleaned(spark, data_dir)))
+    return rates.peak_minutes(materialize(metrics.orders_per_minute(cleaned(spark, data_dir))))
 
 
 def order_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.order_rate_summary(metrics.orders_per_minute(cleaned(spark, data_dir)))
+    return rates.order_rate_summary(materialize(metrics.orders_per_minute(cleaned(spark, data_dir))))
 
 
 def order_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
