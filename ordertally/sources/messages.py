@@ -30,6 +30,15 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", options:
     return reader.load(path) if fmt != "kafka" else reader.load()
 
 
+def read_message_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A message folder of text files, one message body per line, as a ``value`` column of bytes.
+
+    Lines carry no bus metadata, so every line is its own message; bodies are
+    decoded and parsed exactly as bus records are.
+    """
+    return spark.read.text(path).select(F.col("value").cast("binary").alias("value"))
+
+
 def _stream_location(path: str) -> tuple[str, str | None]:
     """A file stream source needs a folder: a single export file is watched through its folder."""
     local = path[len("file:"):] if path.startswith("file:") else path
@@ -106,9 +115,13 @@ def orders_as_messages(orders: DataFrame) -> DataFrame:
 def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Write ``key``/``value`` messages to a Kafka topic (``fmt="kafka"``, topic in ``options``) or a message folder.
 
-    A folder receives the messages in overwrite mode, one row per message; the
-    Kafka sink appends them to the topic.
+    A folder receives the messages in overwrite mode: one row per message
+    (Parquet by default), or with ``fmt="text"`` one body per line. The Kafka
+    sink appends them to the topic.
     """
+    if fmt == "text":
+        messages.select(F.col("value").cast("string")).write.mode("overwrite").text(target)
+        return
     writer = messages.write.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         writer.save()

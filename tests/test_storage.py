@@ -126,3 +126,13 @@ def test_refresh_of_an_empty_table(spark):
     assert report["kpi"].row_count == 1 and report["product_sales"].row_count == 0
     kpi = spark.read.parquet(refresh.gold_paths(root)["kpi"]).first()
     assert tuple(kpi) == (None, 0, None)
+
+
+def test_text_message_folder_round_trip(spark, sf001):
+    from ordertally.sources import messages as bus
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="lines-"), "messages")
+    clean = reports.cleaned(spark, sf001)
+    bus.publish_messages(bus.orders_as_messages(clean), folder, fmt="text")
+    back = cleaning.clean_orders(cleaning.parse_records(bus.read_message_lines(spark, folder)))
+    assert_same_rows(back.toPandas(), clean.toPandas())
