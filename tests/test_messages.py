@@ -109,3 +109,24 @@ def test_daily_late_share(spark, folder):
     assert {d: v[:2] for d, v in got.items()} == expected
     for records, late, share in got.values():
         assert share == pytest.approx(late / records)
+
+
+def test_product_sales_and_kpi_from_messages(spark, folder):
+    sales, revenues = {}, []
+    for _, fields, outcome, _ in _records(folder):
+        if outcome != "ok":
+            continue
+        _, product, price, quantity, _ = fields
+        revenue = price * quantity if price is not None and quantity is not None else None
+        total, orders = sales.get(product, (None, 0))
+        if revenue is not None:
+            total = (total or 0) + revenue
+            revenues.append(revenue)
+        sales[product] = (total, orders + 1)
+    got = {r.product: (r.total_sales, r.total_orders)
+           for r in messages.product_sales_from_messages(spark, folder).collect()}
+    assert got == sales
+    kpi = messages.kpi_from_messages(spark, folder).first()
+    assert kpi.total_revenue == sum(revenues)
+    assert kpi.total_orders == sum(n for _, n in sales.values())
+    assert kpi.avg_order_value == pytest.approx(sum(revenues) / len(revenues))
