@@ -22,15 +22,11 @@ from ordertally.workspace import materialize
 DAY = 86_400
 
 
-def _block(ts: str, block_seconds: int) -> Column:
-    micros = F.unix_micros(F.col(ts))
-    width = F.lit(int(block_seconds) * 1_000_000)
-    return F.floor((micros - F.pmod(micros, width)) / width).cast("long")
-
-
 def time_blocks(order_col: str, block_seconds: int = DAY) -> Column:
     """Block of a timestamp-ordered series: whole epoch-aligned periods (a day by default)."""
-    return _block(order_col, block_seconds)
+    micros = F.unix_micros(F.col(order_col))
+    width = F.lit(int(block_seconds) * 1_000_000)
+    return F.floor((micros - F.pmod(micros, width)) / width).cast("long")
 
 
 def position_blocks(order_col: str = "position", rows: int = 1440) -> Column:
@@ -63,7 +59,7 @@ def with_lags(
     """
     keys = list(keys or [])
     v = F.col(value_col)
-    blk = block if block is not None else _block(order_col, DAY)
+    blk = block if block is not None else time_blocks(order_col)
     # The rows feed both the windows and the block summary; stored once, the input (an
     # aggregate of orders, typically) is computed a single time instead of once per branch.
     source = materialize(series) if store else series
@@ -110,7 +106,7 @@ def with_context(
     block_seconds: int = DAY,
 ) -> DataFrame:
     """Add ``position`` and the two previous rows (``prev1``, ``prev2``, ``has_prev1``, ``has_prev2``)."""
-    return with_lags(series, keys, order_col, value_col, 2, _block(order_col, block_seconds), prefix="prev")
+    return with_lags(series, keys, order_col, value_col, 2, time_blocks(order_col, block_seconds), prefix="prev")
 
 
 def with_position(series: DataFrame, keys: list[str] | None = None, order_col: str = "start_time",

@@ -130,3 +130,13 @@ def test_product_sales_and_kpi_from_messages(spark, folder):
     assert kpi.total_revenue == sum(revenues)
     assert kpi.total_orders == sum(n for _, n in sales.values())
     assert kpi.avg_order_value == pytest.approx(sum(revenues) / len(revenues))
+
+
+def test_export_reader_and_record_de_duplication(spark, folder):
+    from ordertally.sources import messages as bus
+
+    export = bus.read_messages(spark, f"{folder}/order_messages.parquet")
+    distinct = bus.distinct_records(export)
+    keys = ["topic", "partition", "offset"]
+    assert distinct.count() == export.select(*keys).distinct().count()
+    assert distinct.groupBy(*keys).count().where("count > 1").count() == 0
