@@ -32,21 +32,24 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
-def parsed_stream(messages: DataFrame, horizon: str = "6 hours") -> DataFrame:
+def parsed_stream(messages: DataFrame, horizon: str = "6 hours", salt_buckets: int | None = None) -> DataFrame:
     """Distinct records of a message stream, parsed into the five order fields (bus time kept as ``bus_time``)."""
-    records = distinct_record_stream(messages, horizon)
+    records = distinct_record_stream(messages, horizon, salt_buckets)
     return cleaning.parse_records(records.withColumnRenamed("timestamp", "bus_time"),
                                   ["topic", "partition", "offset", "bus_time"])
 
 
 def start_ingest(messages: DataFrame, table_path: str, checkpoint: str, fmt: str = "parquet",
-                 trigger: str | None = None, horizon: str = "6 hours") -> StreamingQuery:
+                 trigger: str | None = None, horizon: str = "6 hours",
+                 salt_buckets: int | None = None) -> StreamingQuery:
     """Append every distinct record, parsed with the fixed schema, to the orders table.
 
     Nothing is cleaned or dropped: a body that is not an order becomes an
     all-null row, and a body re-sent at another offset is another row.
+    ``salt_buckets`` spreads a heavily copied record before de-duplication
+    (see ``distinct_record_stream``).
     """
-    parsed = parsed_stream(messages, horizon).select(*ORDER_FIELDS)
+    parsed = parsed_stream(messages, horizon, salt_buckets).select(*ORDER_FIELDS)
     writer = parsed.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start(table_path)
 
