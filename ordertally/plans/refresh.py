@@ -1,7 +1,8 @@
 """Jobs that write tables: the gold refresh, ingest into the orders table, and the silver/rejects split.
 
 The gold refresh reads one snapshot of the orders table and aggregates it once
-into a staging table of (product, minute) totals, written to storage. One
+into a staging table of (product, minute) totals, written to storage and
+partitioned by day; later ingests fold new orders into it day by day. One
 grouping-sets pass rolls the staging table up per product, per minute and in
 total, and all seven gold tables are cut from that roll-up, so they agree with
 each other even while ingest keeps appending, and a lost executor only
@@ -13,8 +14,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ordertally.operators import cleaning, metrics
 from ordertally.schemas import GOLD_SCHEMAS, GOLD_STAGING, ORDER_FIELDS, ORDERS_TABLE
@@ -106,17 +109,57 @@ def extract_paths(root: str) -> dict[str, str]:
     return {name: f"{root}/csv/{name}" for name in GOLD_TABLES}
 
 
-def refresh_gold(spark: SparkSession, orders: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
-    """Recompute, overwrite and export the seven gold tables from one snapshot of ``orders``.
+# The stored staging table: the (product, minute) totals and their UTC day, its partition column.
+STORED_STAGING = StructType(GOLD_STAGING.fields + [StructField("day", DateType(), True)])
+
+
+def _dated(staging: DataFrame) -> DataFrame:
+    """The staging rows with their UTC ``day``, the partition column of the stored staging table."""
+    return staging.withColumn("day", fx.bucket_start("start_time", 86_400).cast("date"))
+
+
+def _staging_exists(spark: SparkSession, path: str, fmt: str) -> bool:
+    try:
+        tables.read_table(spark, path, fmt, STORED_STAGING).schema
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
-    Writes ``root/staging``, ``root/gold/<table>`` (``fmt``) and one headed CSV
-    file per table under ``root/csv/<table>``. Returns one row per table:
-    ``table_name``, ``row_count``, and the sums of its revenue and order-count
-    columns (null where it has none), read back from the written tables.
+
+def build_staging(orders: DataFrame, staging_path: str, fmt: str = "parquet") -> None:
+    """Aggregate cleaned orders into the (product, minute) staging table, partitioned by UTC day."""
+    tables.overwrite_table(_dated(metrics.gold_staging(cleaning.clean_orders(orders))), staging_path, fmt, ["day"])
+
+
+def update_staging(spark: SparkSession, new_orders: DataFrame, staging_path: str, fmt: str = "parquet") -> None:
+    """Fold new orders into the staging table, rewriting only the days they touch.
+
+    The new orders are aggregated on their own; the stored rows of the days they
+    fall on (late orders included) are read back through a semi-join on the
+    partition column, so only those partitions are scanned, summed with the
+    new totals, stored once, and written over just those day partitions. The
+    cost follows the new orders and the days they touch, not the history.
     """
-    staging_path = f"{root}/staging"
-    tables.overwrite_table(metrics.gold_staging(cleaning.clean_orders(orders)), staging_path, fmt)
-    staging = tables.read_table(spark, staging_path, fmt, GOLD_STAGING)
+    fresh = _dated(metrics.gold_staging(cleaning.clean_orders(new_orders)))
+    fresh = materialize(fresh)
+    days = fresh.select("day").distinct()
+    stored = tables.read_table(spark, staging_path, fmt, STORED_STAGING).join(days, "day", "left_semi")
+    merged = stored.unionByName(fresh).groupBy("day", "product", "start_time").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("priced_orders").alias("priced_orders"),
+    )
+    # Stored before the write: the write replaces the very partitions it reads.
+    merged = materialize(merged).select("product", "start_time", "revenue", "orders", "priced_orders", "day")
+    (merged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").save(staging_path))
+
+
+def publish_gold(spark: SparkSession, staging_path: str, root: str, fmt: str = "parquet") -> DataFrame:
+    """Overwrite and export the seven gold tables from the stored staging table; report each table."""
+    staging = tables.read_table(spark, staging_path, fmt, STORED_STAGING).select(*GOLD_STAGING.fieldNames())
     rolled = materialize(_roll_up(staging))
 
     written = gold_paths(root)
@@ -134,6 +177,20 @@ def refresh_gold(spark: SparkSession, orders: DataFrame, root: str, fmt: str = "
     return refresh_report(spark, root, fmt)
 
 
+def refresh_gold(spark: SparkSession, orders: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
+    """Recompute, overwrite and export the seven gold tables from one snapshot of ``orders``.
+
+    Writes ``root/staging`` (partitioned by day), ``root/gold/<table>``
+    (``fmt``) and one headed CSV file per table under ``root/csv/<table>``.
+    Returns one row per table: ``table_name``, ``row_count``, and the sums of
+    its revenue and order-count columns (null where it has none), read back
+    from the written tables.
+    """
+    staging_path = f"{root}/staging"
+    build_staging(orders, staging_path, fmt)
+    return publish_gold(spark, staging_path, root, fmt)
+
+
 def refresh_report(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Row count, revenue and orders of every written gold table, for reconciling them."""
     parts = []
@@ -153,20 +210,35 @@ def refresh_report(spark: SparkSession, root: str, fmt: str = "parquet") -> Data
     return report
 
 
+def parsed_records(messages: DataFrame) -> DataFrame:
+    """The distinct records of a message batch as orders-table rows (the five parsed fields)."""
+    return cleaning.parse_messages(messages).distinct().select(*ORDER_FIELDS)
+
+
 def append_messages(messages: DataFrame, orders_path: str, fmt: str = "parquet") -> None:
     """Parse the distinct records of a message batch and append them to the orders table."""
-    parsed = cleaning.parse_messages(messages).distinct().select(*ORDER_FIELDS)
-    tables.append_table(parsed, orders_path, fmt)
+    tables.append_table(parsed_records(messages), orders_path, fmt)
 
 
 def ingest_and_refresh(spark: SparkSession, new_messages: DataFrame, orders_path: str, root: str,
                        fmt: str = "parquet") -> DataFrame:
     """Append newly arrived messages to the orders table, then refresh gold over the whole table.
 
-    Returns the refreshed ``product_sales`` gold table.
+    The parsed records are stored once and feed both the append and the
+    staging table: when ``root`` already holds a staging table (from an earlier
+    refresh of this orders table) only the days the new orders touch are
+    re-aggregated; otherwise the staging table is built from the whole orders
+    table. Returns the refreshed ``product_sales`` gold table.
     """
-    append_messages(new_messages, orders_path, fmt)
-    refresh_gold(spark, tables.read_table(spark, orders_path, fmt, ORDERS_TABLE), root, fmt)
+    staging_path = f"{root}/staging"
+    incremental = _staging_exists(spark, staging_path, fmt)
+    new_orders = materialize(parsed_records(new_messages))
+    tables.append_table(new_orders, orders_path, fmt)
+    if incremental:
+        update_staging(spark, new_orders, staging_path, fmt)
+    else:
+        build_staging(tables.read_table(spark, orders_path, fmt, ORDERS_TABLE), staging_path, fmt)
+    publish_gold(spark, staging_path, root, fmt)
     return tables.read_table(spark, gold_paths(root)["product_sales"], fmt, GOLD_SCHEMAS["product_sales"])
 
 

@@ -136,3 +136,21 @@ def test_text_message_folder_round_trip(spark, sf001):
     bus.publish_messages(bus.orders_as_messages(clean), folder, fmt="text")
     back = cleaning.clean_orders(cleaning.parse_records(bus.read_message_lines(spark, folder)))
     assert_same_rows(back.toPandas(), clean.toPandas())
+
+
+def test_incremental_refresh_equals_full_recompute(spark, sf001):
+    root = tempfile.mkdtemp(prefix="incremental-")
+    orders_path, out = f"{root}/orders", f"{root}/out"
+    inputs.orders(spark, sf001).write.parquet(orders_path)
+    refresh.refresh_gold(spark, spark.read.parquet(orders_path), out)
+    msgs = spark.read.parquet(f"{sf001}/order_messages.parquet")
+    refresh.ingest_and_refresh(spark, msgs, orders_path, out)
+
+    combined = inputs.orders(spark, sf001).unionByName(refresh.parsed_records(msgs))
+    clean = cleaning.clean_orders(combined)
+    paths = refresh.gold_paths(out)
+    for name, direct in (("product_sales", metrics.product_sales(clean)), ("kpi", metrics.kpi(clean)),
+                         ("revenue_trend", metrics.revenue_trend(clean)),
+                         ("orders_per_minute", metrics.orders_per_minute(clean))):
+        assert_same_rows(spark.read.parquet(paths[name]).toPandas(), direct.toPandas())
+    assert spark.read.parquet(orders_path).count() == combined.count()
