@@ -137,15 +137,18 @@ def update_staging(spark: SparkSession, new_orders: DataFrame, staging_path: str
     """Fold new orders into the staging table, rewriting only the days they touch.
 
     The new orders are aggregated on their own; the stored rows of the days they
-    fall on (late orders included) are read back through a semi-join on the
-    partition column, so only those partitions are scanned, summed with the
+    fall on (late orders included) are read back with a filter on the partition
+    column, so only those partitions are listed and scanned, summed with the
     new totals, stored once, and written over just those day partitions. The
-    cost follows the new orders and the days they touch, not the history.
+    cost follows the new orders and the days they touch, not the history. The
+    touched days (a short list, bounded by the calendar) are the only values
+    that reach the driver.
     """
-    fresh = _dated(metrics.gold_staging(cleaning.clean_orders(new_orders)))
-    fresh = materialize(fresh)
-    days = fresh.select("day").distinct()
-    stored = tables.read_table(spark, staging_path, fmt, STORED_STAGING).join(days, "day", "left_semi")
+    fresh = materialize(_dated(metrics.gold_staging(cleaning.clean_orders(new_orders))))
+    days = [r.day for r in fresh.select("day").distinct().collect()]
+    if not days:
+        return
+    stored = tables.read_table(spark, staging_path, fmt, STORED_STAGING).where(F.col("day").isin(days))
     merged = stored.unionByName(fresh).groupBy("day", "product", "start_time").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("orders").alias("orders"),
