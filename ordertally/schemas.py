@@ -76,7 +76,7 @@ VIEW_REQUEST = StructType(
     ]
 )
 
-# Gold tables, the serving contract.
+# Gold tables: the schemas the serving layer reads.
 TOTAL_REVENUE = StructType([StructField("total_revenue", LongType(), True)])
 PRODUCT_SALES = StructType(
     [

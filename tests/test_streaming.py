@@ -95,7 +95,7 @@ def test_watermark_drops_an_order_arriving_after_its_bucket_closed(spark):
     root = tempfile.mkdtemp(prefix="late-")
     landing = f"{root}/landing"
     # Three arrivals, one micro-batch each; the watermark (latest order time less ten minutes) only
-    # judges a micro-batch by what the micro-batches before it saw, so the late order comes third.
+    # applies to a micro-batch as the micro-batches before it left it, so the late order comes third.
     arrivals = [[("2024-01-01 10:00:10", 5), ("2024-01-01 10:30:00", 7)], [("2024-01-01 10:31:00", 1)],
                 [("2024-01-01 10:00:20", 100)]]
     for i, rows in enumerate(arrivals):
