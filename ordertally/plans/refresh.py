@@ -198,7 +198,7 @@ def refresh_report(spark: SparkSession, root: str, fmt: str = "parquet") -> Data
     """Row count, revenue and orders of every written gold table, for reconciling them."""
     parts = []
     for name, path in gold_paths(root).items():
-        table = tables.read_table(spark, path, fmt, GOLD_SCHEMAS.get(name) if name != "top_products" else None)
+        table = tables.read_table(spark, path, fmt, GOLD_SCHEMAS[name])
         rev = _REVENUE_COLUMN.get(name)
         cnt = _ORDERS_COLUMN.get(name)
         parts.append(table.agg(

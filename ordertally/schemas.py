@@ -3,7 +3,6 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -85,6 +84,7 @@ PRODUCT_SALES = StructType(
         StructField("total_orders", LongType(), True),
     ]
 )
+TOP_PRODUCTS = StructType([StructField("rank", IntegerType(), True)] + PRODUCT_SALES.fields)
 ORDERS_PER_MINUTE = StructType(
     [
         StructField("start_time", TimestampType(), True),
@@ -111,7 +111,7 @@ KPI = StructType(
 GOLD_SCHEMAS = {
     "total_revenue": TOTAL_REVENUE,
     "product_sales": PRODUCT_SALES,
-    "top_products": PRODUCT_SALES,
+    "top_products": TOP_PRODUCTS,
     "orders_per_minute": ORDERS_PER_MINUTE,
     "revenue_trend": REVENUE_TREND,
     "avg_order_value": AVG_ORDER_VALUE,
@@ -127,15 +127,3 @@ GOLD_STAGING = StructType(
         StructField("priced_orders", LongType(), True),
     ]
 )
-
-DEFAULT_VIEW = StructType(
-    [
-        StructField("rank", IntegerType(), True),
-        StructField("product", StringType(), True),
-        StructField("total_sales", LongType(), True),
-        StructField("total_orders", LongType(), True),
-        StructField("share", DoubleType(), True),
-        StructField("is_best", BooleanType(), True),
-        StructField("is_lowest", BooleanType(), True),
-    ]
-)
