@@ -25,9 +25,14 @@ from ordertally.streaming.ingest import parsed_stream, with_trigger
 MINUTE = "1 minute"
 
 
-def clean_stream(messages: DataFrame, horizon: str = "6 hours") -> DataFrame:
-    """Cleaned orders of the distinct records of a message stream, with the record's ``bus_time``."""
-    return cleaning.clean_orders(parsed_stream(messages, horizon))
+def clean_stream(messages: DataFrame, horizon: str = "6 hours", salt_buckets: int | None = None) -> DataFrame:
+    """Cleaned orders of the distinct records of a message stream, with the record's ``bus_time``.
+
+    ``horizon`` and ``salt_buckets`` tune the de-duplication (see
+    ``sources.messages.distinct_record_stream``); every ``start_*`` query below
+    passes its ``salt_buckets`` through.
+    """
+    return cleaning.clean_orders(parsed_stream(messages, horizon, salt_buckets))
 
 
 def _overwrite_each_batch(path: str, fmt: str, shape=None):
@@ -50,23 +55,29 @@ def _start(result: DataFrame, mode: str, sink, checkpoint: str, trigger: str | N
 
 
 def start_kpi(messages: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+              salt_buckets: int | None = None,
               trigger: str | None = None) -> StreamingQuery:
     """The KPI row over every order so far, rewritten after each micro-batch."""
-    return _start(metrics.kpi(clean_stream(messages)), "complete", _overwrite_each_batch(path, fmt),
+    return _start(metrics.kpi(clean_stream(messages, salt_buckets=salt_buckets)), "complete",
+                  _overwrite_each_batch(path, fmt),
                   checkpoint, trigger)
 
 
 def start_product_sales(messages: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                        salt_buckets: int | None = None,
                         trigger: str | None = None) -> StreamingQuery:
-    return _start(metrics.product_sales(clean_stream(messages)), "complete", _overwrite_each_batch(path, fmt),
+    return _start(metrics.product_sales(clean_stream(messages, salt_buckets=salt_buckets)), "complete",
+                  _overwrite_each_batch(path, fmt),
                   checkpoint, trigger)
 
 
 def start_top_products(messages: DataFrame, path: str, checkpoint: str, n: int = 5, fmt: str = "parquet",
+                       salt_buckets: int | None = None,
                        trigger: str | None = None) -> StreamingQuery:
     """The ranking of the ``n`` best-selling products, refreshed after each micro-batch."""
     sink = _overwrite_each_batch(path, fmt, lambda sales: metrics.top_n(sales, n, "total_sales"))
-    return _start(metrics.product_sales(clean_stream(messages)), "complete", sink, checkpoint, trigger)
+    sales = metrics.product_sales(clean_stream(messages, salt_buckets=salt_buckets))
+    return _start(sales, "complete", sink, checkpoint, trigger)
 
 
 def _bucket_aggregate(clean: DataFrame, measure: str) -> DataFrame:
@@ -81,15 +92,19 @@ def _bucket_aggregate(clean: DataFrame, measure: str) -> DataFrame:
 
 
 def start_orders_per_minute(messages: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                            salt_buckets: int | None = None,
                             trigger: str | None = None) -> StreamingQuery:
     """Orders per minute of order time; every changed bucket is written after each micro-batch."""
-    return _start(_bucket_aggregate(clean_stream(messages), "orders"), "update", _append_changes(path, fmt),
+    buckets = _bucket_aggregate(clean_stream(messages, salt_buckets=salt_buckets), "orders")
+    return _start(buckets, "update", _append_changes(path, fmt),
                   checkpoint, trigger)
 
 
 def start_revenue_trend(messages: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                        salt_buckets: int | None = None,
                         trigger: str | None = None) -> StreamingQuery:
-    return _start(_bucket_aggregate(clean_stream(messages), "revenue"), "update", _append_changes(path, fmt),
+    buckets = _bucket_aggregate(clean_stream(messages, salt_buckets=salt_buckets), "revenue")
+    return _start(buckets, "update", _append_changes(path, fmt),
                   checkpoint, trigger)
 
 
@@ -111,12 +126,13 @@ def start_watermarked_trend(messages: DataFrame, path: str, checkpoint: str, del
 
 
 def start_late_orders(messages: DataFrame, path: str, checkpoint: str, late_after_seconds: int = 600,
-                      fmt: str = "parquet", trigger: str | None = None) -> StreamingQuery:
+                      fmt: str = "parquet", trigger: str | None = None,
+                      salt_buckets: int | None = None) -> StreamingQuery:
     """Per bus minute: cleaned records, how many lag their order time by more than the limit, and the largest lag.
 
     The state is one row per bus minute, so it grows with time, not with orders.
     """
-    clean = clean_stream(messages)
+    clean = clean_stream(messages, salt_buckets=salt_buckets)
     lag = (F.unix_micros("bus_time") - F.unix_micros("timestamp")).cast("double") / F.lit(1_000_000.0)
     per_minute = clean.groupBy(F.window("bus_time", MINUTE).alias("w")).agg(
         F.count(F.lit(1)).alias("records"),
