@@ -112,4 +112,5 @@ def bucket_start(ts: str | Column, width_seconds: int) -> Column:
 
 
 def bucket_end(start: str | Column, width_seconds: int) -> Column:
+    """End of the bucket starting at ``start``: the start plus the bucket width."""
     return F.timestamp_micros(F.unix_micros(_col(start)) + F.lit(int(width_seconds) * 1_000_000))

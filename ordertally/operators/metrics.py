@@ -26,6 +26,7 @@ def _count_rows() -> Column:
 
 
 def total_revenue(clean: DataFrame) -> DataFrame:
+    """Sum of non-null revenue over all cleaned orders; null when there is none."""
     return clean.agg(F.sum("revenue").alias("total_revenue"))
 
 
@@ -97,6 +98,7 @@ def gold_staging(clean: DataFrame) -> DataFrame:
 
 
 def orders_per_bucket(clean: DataFrame, width_seconds: int = MINUTE, keys: list[str] | None = None) -> DataFrame:
+    """Order count per bucket (and key), with the bucket's start and end; empty buckets have no row."""
     keys = list(keys or [])
     b = clean.groupBy(*keys, bucket_start("timestamp", width_seconds).alias("start_time")).agg(
         _count_rows().alias("order_count"))
@@ -104,6 +106,7 @@ def orders_per_bucket(clean: DataFrame, width_seconds: int = MINUTE, keys: list[
 
 
 def revenue_per_bucket(clean: DataFrame, width_seconds: int = MINUTE, keys: list[str] | None = None) -> DataFrame:
+    """Revenue per bucket (and key), with the bucket's start and end; null when no order in it has revenue."""
     keys = list(keys or [])
     b = clean.groupBy(*keys, bucket_start("timestamp", width_seconds).alias("start_time")).agg(
         F.sum("revenue").alias("revenue"))
@@ -119,10 +122,12 @@ def trend_with_orders(clean: DataFrame, width_seconds: int = MINUTE, keys: list[
 
 
 def orders_per_minute(clean: DataFrame) -> DataFrame:
+    """Order count per whole UTC minute holding at least one order."""
     return orders_per_bucket(clean, MINUTE)
 
 
 def revenue_trend(clean: DataFrame) -> DataFrame:
+    """Revenue per whole UTC minute holding at least one order."""
     return revenue_per_bucket(clean, MINUTE)
 
 
@@ -143,10 +148,12 @@ def kpi(clean: DataFrame) -> DataFrame:
 # Gold tables derived from the staging aggregate instead of the orders.
 
 def staged_product_sales(staging: DataFrame) -> DataFrame:
+    """Per-product revenue and orders re-aggregated from the (product, minute) staging rows."""
     return staging.groupBy("product").agg(
         F.sum("revenue").alias("total_sales"), F.sum("orders").alias("total_orders"))
 
 
 def staged_revenue_trend(staging: DataFrame) -> DataFrame:
+    """Per-minute revenue re-aggregated from the (product, minute) staging rows."""
     b = staging.groupBy("start_time").agg(F.sum("revenue").alias("revenue"))
     return b.select("start_time", bucket_end("start_time", MINUTE).alias("end_time"), "revenue")

@@ -111,6 +111,7 @@ def with_context(
 
 def with_position(series: DataFrame, keys: list[str] | None = None, order_col: str = "start_time",
                   value_col: str = "revenue", block_seconds: int = DAY) -> DataFrame:
+    """Add ``position``: the zero-based row index in time order within keys (gaps do not skip numbers)."""
     ctx = with_context(series, keys, order_col, value_col, block_seconds)
     return ctx.drop("prev1", "has_prev1", "prev2", "has_prev2")
 

@@ -80,15 +80,18 @@ def product_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selection_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: how many products its panel shows (0 when none match)."""
     requests = _requests(spark, data_dir)
     return products.selection_count(products.product_selection(_sales(spark, data_dir), requests), requests)
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request and shown product: its share of the revenue of that request's selection."""
     return products.revenue_share(products.product_selection(_sales(spark, data_dir), _requests(spark, data_dir)))
 
 
 def best_and_lowest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request with a non-empty selection: its first and last product and their revenue."""
     return products.best_and_lowest(products.product_selection(_sales(spark, data_dir), _requests(spark, data_dir)))
 
 

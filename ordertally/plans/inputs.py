@@ -17,6 +17,7 @@ REQUESTS = "view_requests"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one input table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -47,4 +48,5 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard requests: product filter, sort, top-N and forecast horizon per request."""
     return spark.read.schema(VIEW_REQUEST).parquet(table_path(data_dir, REQUESTS))

@@ -51,6 +51,7 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the export into the live KPI row (complete mode) and read the row back."""
     root = run_folder(spark, "stream_kpi")
     q = live.start_kpi(_stream(spark, data_dir), f"{root}/kpi", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
@@ -58,6 +59,7 @@ def stream_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the export into live revenue and orders per product and read the table back."""
     root = run_folder(spark, "stream_sales")
     q = live.start_product_sales(_stream(spark, data_dir), f"{root}/product_sales", f"{root}/checkpoint",
                                  trigger=AVAILABLE_NOW)
@@ -66,6 +68,7 @@ def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the export into the live top five products by revenue and read the ranking back."""
     root = run_folder(spark, "stream_top")
     q = live.start_top_products(_stream(spark, data_dir), f"{root}/top_products", f"{root}/checkpoint",
                                 trigger=AVAILABLE_NOW)
@@ -74,6 +77,7 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the export into live order counts per minute of order time; late orders count in their minute."""
     root = run_folder(spark, "stream_opm")
     q = live.start_orders_per_minute(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
                                      trigger=AVAILABLE_NOW)
@@ -82,6 +86,7 @@ def stream_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the export into live revenue per minute of order time; late orders count in their minute."""
     root = run_folder(spark, "stream_trend")
     q = live.start_revenue_trend(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
                                  trigger=AVAILABLE_NOW)

@@ -47,10 +47,12 @@ def cleaned_records(messages: DataFrame, columns: list[str] | None = None) -> Da
 
 
 def product_sales_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and orders per product, end to end from raw messages."""
     return metrics.product_sales(cleaned_records(inputs.messages(spark, data_dir), ["product", "revenue"]))
 
 
 def kpi_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI row, end to end from raw messages."""
     return metrics.kpi(cleaned_records(inputs.messages(spark, data_dir), ["revenue"]))
 
 

@@ -102,10 +102,12 @@ def _derive(rolled: DataFrame) -> dict[str, DataFrame]:
 
 
 def gold_paths(root: str) -> dict[str, str]:
+    """Where each gold table is written under a refresh root."""
     return {name: f"{root}/gold/{name}" for name in GOLD_TABLES}
 
 
 def extract_paths(root: str) -> dict[str, str]:
+    """Where each gold table's CSV extract is written under a refresh root."""
     return {name: f"{root}/csv/{name}" for name in GOLD_TABLES}
 
 

@@ -159,6 +159,7 @@ FROM per_minute
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned orders of a data folder's orders table."""
     return cleaning.clean_orders(inputs.orders(spark, data_dir))
 
 
@@ -182,10 +183,12 @@ def gold_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue over all cleaned orders."""
     return metrics.total_revenue(cleaned(spark, data_dir))
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and order count per exact product text."""
     return _sales(spark, data_dir)
 
 
@@ -195,18 +198,22 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_n_by_revenue(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` products with the highest revenue, ranked."""
     return metrics.top_n(_sales(spark, data_dir), n, "total_sales")
 
 
 def top_n_by_orders(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` products with the most orders, ranked."""
     return metrics.top_n(_sales(spark, data_dir), n, "total_orders")
 
 
 def orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count per whole UTC minute."""
     return metrics.orders_per_minute(cleaned(spark, data_dir))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per whole UTC minute."""
     return metrics.revenue_trend(cleaned(spark, data_dir))
 
 
@@ -221,26 +228,32 @@ def product_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per product and whole UTC minute."""
     return metrics.revenue_per_bucket(cleaned(spark, data_dir), metrics.MINUTE, ["product"])
 
 
 def product_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count per product and whole UTC minute."""
     return metrics.orders_per_bucket(cleaned(spark, data_dir), metrics.MINUTE, ["product"])
 
 
 def avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean revenue per cleaned order that has a revenue."""
     return metrics.avg_order_value(cleaned(spark, data_dir))
 
 
 def kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue, order count and average order value in one row."""
     return metrics.kpi(cleaned(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI cards: the KPI row with the average rounded to two decimals."""
     return insights.kpi_summary(metrics.kpi(cleaned(spark, data_dir)))
 
 
 def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct product text among cleaned orders, as the product filter offers them."""
     return products.distinct_products(cleaned(spark, data_dir))
 
 
@@ -258,18 +271,22 @@ def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product panel before any input: top five by revenue with shares and best/lowest flags."""
     return products.default_view(_sales(spark, data_dir))
 
 
 def peak_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute or minutes with the most orders."""
     return rates.peak_minutes(materialize(metrics.orders_per_minute(cleaned(spark, data_dir))))
 
 
 def order_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty minutes and the mean, median and peak orders per minute."""
     return rates.order_rate_summary(materialize(metrics.orders_per_minute(cleaned(spark, data_dir))))
 
 
 def order_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of orders per minute."""
     return rates.order_rate_percentiles(metrics.orders_per_minute(cleaned(spark, data_dir)))
 
 

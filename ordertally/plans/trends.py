@@ -98,6 +98,7 @@ def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-row trailing mean of each product's per-minute revenue."""
     return series.moving_average(_product_trend(spark, data_dir), ["product"])
 
 
@@ -107,11 +108,13 @@ def revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's average minute-to-minute revenue growth, in percent."""
     changes = series.pct_change(_trend(spark, data_dir))
     return series.average_growth(changes).select("average_growth_pct")
 
 
 def product_average_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average minute-to-minute revenue growth per product, in percent, with the number of changes."""
     changes = series.pct_change(_product_trend(spark, data_dir), ["product"])
     return series.average_growth(changes, ["product"])
 
@@ -122,6 +125,7 @@ def series_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positioned_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's per-minute revenue trend numbered by position."""
     return series.with_position(_trend(spark, data_dir))
 
 
@@ -132,6 +136,7 @@ def forecast_linear(spark: SparkSession, data_dir: str, steps: int = forecast.DE
 
 
 def forecast_linear_total(spark: SparkSession, data_dir: str, steps: int = forecast.DEFAULT_STEPS) -> DataFrame:
+    """The store's next ``steps`` per-minute revenue points from a least-squares line over position."""
     return forecast.forecast_linear(positioned_trend(spark, data_dir), [], steps)
 
 

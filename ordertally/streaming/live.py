@@ -66,6 +66,7 @@ def start_kpi(messages: DataFrame, path: str, checkpoint: str, fmt: str = "parqu
 def start_product_sales(messages: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                         salt_buckets: int | None = None,
                         trigger: str | None = None) -> StreamingQuery:
+    """Revenue and orders per product over every order so far, rewritten after each micro-batch."""
     return _start(metrics.product_sales(clean_stream(messages, salt_buckets=salt_buckets)), "complete",
                   _overwrite_each_batch(path, fmt),
                   checkpoint, trigger)
@@ -103,6 +104,7 @@ def start_orders_per_minute(messages: DataFrame, path: str, checkpoint: str, fmt
 def start_revenue_trend(messages: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                         salt_buckets: int | None = None,
                         trigger: str | None = None) -> StreamingQuery:
+    """Revenue per minute of order time; every changed bucket is written after each micro-batch."""
     buckets = _bucket_aggregate(clean_stream(messages, salt_buckets=salt_buckets), "revenue")
     return _start(buckets, "update", _append_changes(path, fmt),
                   checkpoint, trigger)
