@@ -2,12 +2,16 @@
 
 Each job starts its Structured Streaming query over the export, lets it
 process everything available, and returns the table the query maintains, read
-back. On a cluster the same ``ordertally.streaming`` calls run unbounded
-against the live topic (``trigger=None``, ``fmt="kafka"`` on the source).
+back. State partitions are sized to the cluster when a stream starts (see
+``streaming.ingest.state_partitions``). On a cluster the same
+``ordertally.streaming`` calls run unbounded against the live topic
+(``trigger=None``, ``fmt="kafka"`` on the source).
 """
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertally.operators import cleaning
@@ -25,10 +29,17 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_message_stream(spark, inputs.table_path(data_dir, inputs.MESSAGES))
 
 
+def _sized(spark: SparkSession) -> AbstractContextManager:
+    """Start a stream with state partitions sized to the cluster's cores."""
+    return ingest.state_partitions(spark, ingest.cluster_partitions(spark))
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export into an orders table (parsed, nothing cleaned) and read the table back."""
     root = run_folder(spark, "stream_ingest")
-    q = ingest.start_ingest(_stream(spark, data_dir), f"{root}/orders", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
+    with _sized(spark):
+        q = ingest.start_ingest(_stream(spark, data_dir), f"{root}/orders", f"{root}/checkpoint",
+                                trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
     return tables.read_table(spark, f"{root}/orders", schema=ORDERS_TABLE)
 
@@ -36,7 +47,9 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every distinct raw record, unparsed, into a bronze table and read it back."""
     root = run_folder(spark, "bronze")
-    q = ingest.start_bronze(_stream(spark, data_dir), f"{root}/bronze", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
+    with _sized(spark):
+        q = ingest.start_bronze(_stream(spark, data_dir), f"{root}/bronze", f"{root}/checkpoint",
+                                trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
     return tables.read_table(spark, f"{root}/bronze", schema=BRONZE_RECORD)
 
@@ -44,8 +57,9 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export into a silver table and a rejects table; return the silver table."""
     root = run_folder(spark, "stream_clean")
-    q = ingest.start_clean_split(_stream(spark, data_dir), f"{root}/silver", f"{root}/rejects",
-                                 f"{root}/checkpoint", trigger=AVAILABLE_NOW)
+    with _sized(spark):
+        q = ingest.start_clean_split(_stream(spark, data_dir), f"{root}/silver", f"{root}/rejects",
+                                     f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
     return spark.read.parquet(f"{root}/silver").select(*cleaning.SILVER_COLUMNS)
 
@@ -53,7 +67,8 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export into the live KPI row (complete mode) and read the row back."""
     root = run_folder(spark, "stream_kpi")
-    q = live.start_kpi(_stream(spark, data_dir), f"{root}/kpi", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
+    with _sized(spark):
+        q = live.start_kpi(_stream(spark, data_dir), f"{root}/kpi", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
     return spark.read.parquet(f"{root}/kpi")
 
@@ -61,8 +76,9 @@ def stream_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export into live revenue and orders per product and read the table back."""
     root = run_folder(spark, "stream_sales")
-    q = live.start_product_sales(_stream(spark, data_dir), f"{root}/product_sales", f"{root}/checkpoint",
-                                 trigger=AVAILABLE_NOW)
+    with _sized(spark):
+        q = live.start_product_sales(_stream(spark, data_dir), f"{root}/product_sales", f"{root}/checkpoint",
+                                     trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
     return spark.read.parquet(f"{root}/product_sales")
 
@@ -70,8 +86,9 @@ def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export into the live top five products by revenue and read the ranking back."""
     root = run_folder(spark, "stream_top")
-    q = live.start_top_products(_stream(spark, data_dir), f"{root}/top_products", f"{root}/checkpoint",
-                                trigger=AVAILABLE_NOW)
+    with _sized(spark):
+        q = live.start_top_products(_stream(spark, data_dir), f"{root}/top_products", f"{root}/checkpoint",
+                                    trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
     return spark.read.parquet(f"{root}/top_products").select("rank", "product", "total_sales", "total_orders")
 
@@ -79,8 +96,9 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export into live order counts per minute of order time; late orders count in their minute."""
     root = run_folder(spark, "stream_opm")
-    q = live.start_orders_per_minute(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
-                                     trigger=AVAILABLE_NOW)
+    with _sized(spark):
+        q = live.start_orders_per_minute(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
+                                         trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
     return live.latest_rows(spark, f"{root}/changes", ["start_time"]).select("start_time", "end_time", "order_count")
 
@@ -88,8 +106,9 @@ def stream_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export into live revenue per minute of order time; late orders count in their minute."""
     root = run_folder(spark, "stream_trend")
-    q = live.start_revenue_trend(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
-                                 trigger=AVAILABLE_NOW)
+    with _sized(spark):
+        q = live.start_revenue_trend(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
+                                     trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
     return live.latest_rows(spark, f"{root}/changes", ["start_time"]).select("start_time", "end_time", "revenue")
 
@@ -97,8 +116,9 @@ def stream_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trend_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute revenue finalized by a ten-minute watermark on order time."""
     root = run_folder(spark, "stream_watermarked")
-    q = live.start_watermarked_trend(_stream(spark, data_dir), f"{root}/trend", f"{root}/checkpoint",
-                                     trigger=AVAILABLE_NOW)
+    with _sized(spark):
+        q = live.start_watermarked_trend(_stream(spark, data_dir), f"{root}/trend", f"{root}/checkpoint",
+                                         trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
     return spark.read.parquet(f"{root}/trend").select("start_time", "end_time", "revenue")
 
@@ -106,8 +126,9 @@ def stream_trend_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bus minute: cleaned records, those lagging their order time by over ten minutes, the largest lag."""
     root = run_folder(spark, "stream_late")
-    q = live.start_late_orders(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
-                               trigger=AVAILABLE_NOW)
+    with _sized(spark):
+        q = live.start_late_orders(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
+                                   trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
     return live.latest_rows(spark, f"{root}/changes", ["bus_minute"]).select(
         "bus_minute", "records", "late", "max_lag_seconds")

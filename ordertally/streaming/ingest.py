@@ -12,7 +12,10 @@ as the source limits allow, and stops (the bounded mode for scheduled runs).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -23,6 +26,32 @@ from ordertally.sources.messages import distinct_record_stream
 AVAILABLE_NOW = "available_now"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streams inside this block with ``partitions`` shuffle and state partitions.
+
+    A stream fixes its shuffle (and so state store) partition count from the
+    session when it is first started, and keeps it in its checkpoint for good;
+    adaptive execution does not resize stream shuffles. The session setting is
+    restored as soon as the block ends; running streams keep their own copy.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def cluster_partitions(spark: SparkSession) -> int:
+    """A state partition count sized to the cluster: two per core."""
+    return max(2 * spark.sparkContext.defaultParallelism, 1)
+
+
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """Apply a trigger: ``None`` (default micro-batches), ``"available_now"``, or a processing interval."""
     if trigger is None:

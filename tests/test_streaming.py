@@ -124,3 +124,15 @@ def test_salted_de_duplication_keeps_one_row_per_record(spark, sf001):
     q = ingest.start_ingest(stream, f"{root}/orders", f"{root}/ck", trigger=ingest.AVAILABLE_NOW, salt_buckets=8)
     ingest.await_bounded(q)
     assert_same_rows(spark.read.parquet(f"{root}/orders").toPandas(), storage.batch_ingest(spark, sf001).toPandas())
+
+
+def test_state_partitions_apply_at_start_and_restore_the_session(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    root = tempfile.mkdtemp(prefix="sized-")
+    with ingest.state_partitions(spark, 3):
+        q = live_stream.start_kpi(read_message_stream(spark, f"{sf001}/order_messages.parquet"), f"{root}/kpi",
+                                  f"{root}/ck", trigger=ingest.AVAILABLE_NOW)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    ingest.await_bounded(q)
+    instances = {op["numStateStoreInstances"] for p in q.recentProgress for op in p["stateOperators"]}
+    assert instances == {3, 1}  # keyed de-duplication state: 3; the global KPI aggregate: one partition
