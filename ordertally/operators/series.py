@@ -89,7 +89,8 @@ def with_lags(
     joined = inner.join(carry, cond, "left")
 
     pos = F.col("_pos")
-    carried = F.coalesce(F.col("_carry"), F.array().cast("array<" + series.schema[value_col].dataType.simpleString() + ">"))
+    value_type = series.schema[value_col].dataType.simpleString()
+    carried = F.coalesce(F.col("_carry"), F.array().cast(f"array<{value_type}>"))
     cols = [(F.coalesce(F.col("_off"), F.lit(0)) + pos - 1).cast("long").alias("position")]
     for k in range(1, lags + 1):
         back = F.lit(k + 1) - pos  # how far into the carried values, counted from their end
@@ -128,7 +129,10 @@ def moving_average(series: DataFrame, keys: list[str] | None = None, value_col:
 
 def pct_change(series: DataFrame, keys: list[str] | None = None, value_col: str = "revenue",
                block_seconds: int = DAY) -> DataFrame:
-    """Change from the previous row as a fraction: null for the first row, a null value, or a null or zero predecessor."""
+    """Change from the previous row as a fraction.
+
+    Null for the first row, a null value, or a null or zero predecessor.
+    """
     ctx = with_context(series, keys, "start_time", value_col, block_seconds)
     change = F.try_divide(F.col(value_col).cast("double"), F.col("prev1").cast("double")) - F.lit(1.0)
     nonzero = F.col("prev1") != F.lit(0)

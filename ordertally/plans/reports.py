@@ -26,7 +26,9 @@ WITH clean AS (
 )
 """
 
-CLEAN_ORDERS_SQL = CLEAN_ORDERS_CTE + "SELECT order_id, product, price, quantity, ts AS \"timestamp\", revenue FROM clean"
+CLEAN_ORDERS_SQL = CLEAN_ORDERS_CTE + """
+SELECT order_id, product, price, quantity, ts AS "timestamp", revenue FROM clean
+"""
 
 REJECTED_ORDERS_SQL = r"""
 SELECT order_id, product, price, quantity, "timestamp",
@@ -132,7 +134,8 @@ SELECT * FROM sales WHERE product IN (SELECT name FROM chosen)
 DEFAULT_VIEW_SQL = CLEAN_ORDERS_CTE + """
 , sales AS (SELECT product, CAST(SUM(revenue) AS BIGINT) AS total_sales, COUNT(*) AS total_orders
             FROM clean GROUP BY product),
-top AS (SELECT CAST(row_number() OVER (ORDER BY total_sales DESC NULLS LAST, product ASC NULLS LAST) AS INTEGER) AS rank,
+top AS (SELECT CAST(row_number() OVER (ORDER BY total_sales DESC NULLS LAST, product ASC NULLS LAST)
+                    AS INTEGER) AS rank,
                product, total_sales, total_orders FROM sales QUALIFY rank <= 5)
 SELECT rank, product, total_sales, total_orders,
        CASE WHEN SUM(total_sales) OVER () <> 0 THEN total_sales / SUM(total_sales) OVER () END AS share,

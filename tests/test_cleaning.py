@@ -146,6 +146,7 @@ def test_encoded_body_round_trips(spark, dirty_clean):
             assert body.get(field) == getattr(row, field)
         assert len(body["timestamp"]) == len("2024-01-01 10:00:00.000000")
     reparsed = cleaning.clean_orders(cleaning.parse_records(encoded.select("value")))
-    left = sorted(tuple(r) for r in dirty_clean.select("order_id", "product", "price", "quantity", "timestamp").collect())
-    right = sorted(tuple(r) for r in reparsed.select("order_id", "product", "price", "quantity", "timestamp").collect())
+    fields = ("order_id", "product", "price", "quantity", "timestamp")
+    left = sorted(tuple(r) for r in dirty_clean.select(*fields).collect())
+    right = sorted(tuple(r) for r in reparsed.select(*fields).collect())
     assert left == right

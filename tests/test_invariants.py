@@ -34,7 +34,8 @@ def test_results_do_not_depend_on_input_order_or_partitioning(spark, sf001, resh
     for build in (
         lambda o: metrics.product_sales(cleaning.clean_orders(o)),
         lambda o: metrics.top_products(metrics.product_sales(cleaning.clean_orders(o))),
-        lambda o: series.moving_average(metrics.revenue_trend(cleaning.clean_orders(o)).select("start_time", "revenue")),
+        lambda o: series.moving_average(
+            metrics.revenue_trend(cleaning.clean_orders(o)).select("start_time", "revenue")),
         lambda o: series.pct_change(
             metrics.revenue_per_bucket(cleaning.clean_orders(o), 60, ["product"]).select(
                 "product", "start_time", "revenue"), ["product"]),

@@ -108,7 +108,8 @@ def test_linear_forecast_matches_least_squares(spark):
 @pytest.mark.parametrize("block_rows", [1, 3, 50])
 def test_deep_lags_cross_many_blocks(spark, block_rows):
     rng = random.Random(block_rows)
-    rows = [(k, i, rng.choice([None, rng.randint(0, 9)])) for k in ("a", None) for i in range(0, 90, rng.choice([1, 2]))]
+    rows = [(k, i, rng.choice([None, rng.randint(0, 9)]))
+            for k in ("a", None) for i in range(0, 90, rng.choice([1, 2]))]
     df = spark.createDataFrame(rows, "product string, t bigint, v bigint")
     got = series.with_lags(df, ["product"], "t", "v", 11, series.position_blocks("t", block_rows)).collect()
     by_key = {}

@@ -122,7 +122,8 @@ def test_refresh_of_an_empty_table(spark):
     from ordertally.schemas import ORDERS_TABLE
 
     root = tempfile.mkdtemp(prefix="gold-empty-")
-    report = {r.table_name: r for r in refresh.refresh_gold(spark, spark.createDataFrame([], ORDERS_TABLE), root).collect()}
+    empty = spark.createDataFrame([], ORDERS_TABLE)
+    report = {r.table_name: r for r in refresh.refresh_gold(spark, empty, root).collect()}
     assert report["kpi"].row_count == 1 and report["product_sales"].row_count == 0
     kpi = spark.read.parquet(refresh.gold_paths(root)["kpi"]).first()
     assert tuple(kpi) == (None, 0, None)
