@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.llm import addressable_codes, containment, packing, secrets, sharding, token_counts
+from ordertally.llm import (
+    addressable_codes, containment, lattice_likelihood, main_text, near_duplicates, packing, quality_rules, secret_scan,
+    sharding, token_counts,
+)
 from ordertally.llm.encoding import tokenizer_file
 from ordertally.llm.samples import sample_of
 from ordertally.llm.tables import table
@@ -51,14 +54,41 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: matches per pattern, a digest of those matches, and all spans."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    found = secrets.secret_spans(docs, secret_model(docs))
+    found = secret_scan.secret_spans(docs, secret_model(docs))
     count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
-        F.sha2(secrets.spans_text(F.col("base_spans")), 256).alias("base_sha256"),
-        secrets.spans_text(F.col("spans")).alias("spans"))
+        F.sha2(secret_scan.spans_text(F.col("base_spans")), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("spans")).alias("spans"))
 
 
 def secret_model(docs: DataFrame, documents: int = 4000) -> list[float]:
     """Character models of random strings and identifiers, fitted on at most ``documents`` documents."""
-    return secrets.likelihood_ratios(secrets.labelled_strings(sample_of(docs, "doc_id", documents)))
+    return secret_scan.likelihood_ratios(secret_scan.labelled_strings(sample_of(docs, "doc_id", documents)))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether it is kept, by fixed limits and rules learned from the labels."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = quality_rules.judge(docs, quality_rules.fit_rules(docs, table(spark, data_dir, "labels")))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.page_texts(table(spark, data_dir, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document under a subword lattice model learned from nine tenths of the documents."""
+    docs = table(spark, data_dir, "documents")
+    tenth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return lattice_likelihood.lattice_scores(
+        docs.select("doc_id", "text", F.coalesce(tenth, F.lit(False)).alias("held_out")), tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies by two-word shingles, and whether it is the one to keep."""
+    groups = near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"), words=2)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
