@@ -9,9 +9,10 @@ similar texts into common buckets, and every link is confirmed on the full sets.
 
 Large groups are never compared pair by pair. Texts with equal sets are one
 class from the start. In each bucket, all classes are first compared with one
-leader only; the links found join most of a group. Only classes that share a
-bucket and are still apart are then compared with each other, so no link that
-would join two groups is missed.
+leader only; the links found join most of a group. Where classes of a bucket are still
+apart, each is then compared with the others in blocks of bounded size, and only
+one link per pair of groups leaves a block. So no link that would join two
+groups is missed, and no list of all pairs is ever made.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ ROWS = 6
 _ROUND_BITS = np.uint64(40)
 _EMPTY = np.uint64(2**64 - 1)
 _REMEMBERED = 500_000
+_SLICE = 4096
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -135,15 +137,17 @@ def sketches(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per text: doc_id and its full shingle set."""
+    """Per text: doc_id, its full shingle set, and the set with each element cut to 32 bits."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(words)
         for batch in batches:
-            found = [shingles(text.as_py()).view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "elements"])
+            found = [shingles(text.as_py()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
+                 pa.array([x.astype("<u4").tobytes() for x in found], pa.binary())], ["doc_id", "elements", "short"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, elements array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, elements array<long>, short binary")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -154,6 +158,60 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(100 * F.col("both") >= percent * (F.col("sum") - F.col("both"))).select("a", "b")
 
 
+def links_across(component: np.ndarray, sets: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """One similar pair of texts for each pair of components that has one; ``sets`` are shortened shingle sets.
+
+    The largest component is not compared with itself. Intersections are counted
+    as products of the texts' element columns, a slice of the elements at a time.
+    """
+    sizes = np.array([len(x) // 4 for x in sets])
+    names, of = np.unique(component, return_inverse=True)
+    strays = np.flatnonzero(of != np.bincount(of).argmax())
+    elements, column = np.unique(np.frombuffer(b"".join(sets), "<u4"), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    used = np.bincount(column, minlength=len(elements)) > 1
+    place = np.cumsum(used) - 1
+    owner, column = owner[used[column]], place[column[used[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(strays), len(sets)), np.float32)
+    for start in range(0, int(used.sum()), _SLICE):
+        a, b = np.searchsorted(column, [start, start + _SLICE])
+        has = np.zeros((len(sets), _SLICE), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        both += has[strays] @ has.T
+    similar = (100 * both >= percent * (sizes[strays, None] + sizes[None, :] - both)) & (of[strays, None] != of[None, :])
+    a, b = np.nonzero(similar)
+    a = strays[a]
+    low, high = np.minimum(of[a], of[b]), np.maximum(of[a], of[b])
+    _, first = np.unique(low * len(names) + high, return_index=True)
+    return [(int(a[k]), int(b[k])) for k in first]
+
+
+def remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs (a, b) between texts that share a bucket but no component yet.
+
+    ``members`` has bucket, doc_id and component. A bucket's texts are dealt into
+    blocks of about 1,000, and each two blocks meet in a group of their own.
+    """
+    split = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("texts")
+    ).where("low < high").select("bucket", F.expr("cast(1 + texts div 1000 as int)").alias("blocks"))
+    dealt = members.join(split, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    meeting = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "component")
+    kind = members.schema["doc_id"].dataType.simpleString()
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids = block.column("doc_id").to_numpy()
+        found = links_across(block.column("component").to_numpy(), block.column("short").to_pylist(), percent)
+        kind_of = block.schema.field("doc_id").type
+        return pa.table({name: pa.array([ids[pair[k]] for pair in found], kind_of) for k, name in enumerate("ab")})
+
+    return meeting.join(sets.select("doc_id", "short"), "doc_id").groupBy("bucket", "i", "j").applyInArrow(
+        compare, f"a {kind}, b {kind}").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): every linked id with the smallest id it reaches.
 
@@ -199,7 +257,7 @@ def near_duplicate_groups(
     classes = described.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("rep"))
     # Copies have equal buckets; only their representative goes on.
     listed = described.join(classes.select(F.col("rep").alias("doc_id")), "doc_id").select(
-        "doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+        "doc_id", F.explode("buckets").alias("bucket"))
     leaders = listed.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")).alias("first"), F.count("*").alias("members")
     ).where("members > 1").select("bucket", F.col("first.doc_id").alias("leader"))
@@ -212,16 +270,8 @@ def near_duplicate_groups(
     joined = materialize(components(links))
 
     members = shared.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "n_shingles", "leader", F.coalesce("component", "doc_id").alias("component"))
-    split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = materialize(members.join(split.select("bucket"), "bucket", "left_semi"))
-    left = apart.select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "n_shingles", "leader", "component")])
-    right = apart.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "component")])
-    close = (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-    rest = left.join(right, "bucket").where(
-        (F.col("component_a") < F.col("component_b")) & close
-        & (F.col("doc_id_a") != F.col("leader_a")) & (F.col("doc_id_b") != F.col("leader_a")))
-    second = confirmed(rest.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), sets, percent)
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    second = confirmed(remaining_pairs(members, sets, percent), sets, percent)
     final = components(links.unionAll(second))
 
     grouped = classes.join(final, classes["rep"] == final["id"], "left").select(
