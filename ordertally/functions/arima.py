@@ -16,8 +16,6 @@ from __future__ import annotations
 
 import numpy as np
 
-# Fit only with at least this many usable rows per estimated coefficient; otherwise repeat the last value.
-ROWS_PER_COEFFICIENT = 4
 LAST_VALUE = "last_value"
 _PACF_LIMIT = 0.99
 

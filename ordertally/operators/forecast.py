@@ -40,7 +40,7 @@ cloudpickle.register_pickle_by_value(arima)
 
 DEFAULT_STEPS = 10
 DEFAULT_ORDER = (2, 1, 2)
-LONG_AR = 10
+LONG_AR = 5
 _SERIES = "_series"
 
 
@@ -117,7 +117,7 @@ def fit_arima(series: DataFrame, keys: list[str] | None = None, steps: int = DEF
             out = []
             for xx, xy, n_rows in zip(pdf["_xx"], pdf["_xy"], pdf["_rows"]):
                 a = None
-                if n_rows >= arima.ROWS_PER_COEFFICIENT * m:
+                if n_rows > m:
                     a = arima.solve(np.asarray(xx, float), np.asarray(xy, float), m)
                 out.append(None if a is None else [float(v) for v in a])
             yield pdf[group].assign(_a=out)
@@ -164,7 +164,7 @@ def fit_arima(series: DataFrame, keys: list[str] | None = None, steps: int = DEF
                 y_last = float(row["y_last"])
                 rows_used = row["rows"]
                 beta = None
-                if dim and pd.notna(rows_used) and rows_used >= arima.ROWS_PER_COEFFICIENT * dim:
+                if dim and pd.notna(rows_used) and rows_used > dim:
                     beta = arima.solve(np.asarray(row["xx"], float), np.asarray(row["xy"], float), dim)
                 z_tail = [row["z0"]] + [row[f"z{k}"] for k in range(1, p)]
                 e_tail = [row["e0"]] + [row[f"e{k}"] for k in range(1, q)]

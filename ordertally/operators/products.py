@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertally.operators.metrics import sales_order
+from ordertally.operators.metrics import global_rank, sales_order
 
 REVENUE = "revenue"
 ORDERS = "orders"
@@ -86,18 +86,10 @@ def _normalized_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_catalog(sales: DataFrame, depth: int) -> DataFrame:
-    """Ranks 1..depth of the products under both sorts, as (mode, rank, product, sales, orders).
-
-    ``orderBy`` next to ``limit`` keeps only each task's own top ``depth`` before
-    they meet, so the ranking never gathers the whole catalog in one task.
-    """
-    parts = []
-    for mode, by in ((REVENUE, "total_sales"), (ORDERS, "total_orders")):
-        order = sales_order(by)
-        top = sales.orderBy(*order).limit(depth)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-        parts.append(ranked.withColumn("_mode", F.lit(mode)))
+def _ranked_catalog(sales: DataFrame) -> DataFrame:
+    """Every product's rank under both sorts, as (mode, rank, product, sales, orders), ranked without one big task."""
+    parts = [global_rank(sales, sales_order(by)).withColumn("_mode", F.lit(mode))
+             for mode, by in ((REVENUE, "total_sales"), (ORDERS, "total_orders"))]
     return parts[0].unionByName(parts[1])
 
 
@@ -123,10 +115,7 @@ def product_selection(sales: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
     unfiltered = req.where(F.col("_all"))
-    # The global ranking only needs to be as deep as the largest top-N among unfiltered requests;
-    # that one scalar is the only value that reaches the driver.
-    depth = unfiltered.agg(F.max("_top")).first()[0] or 0
-    catalog = _ranked_catalog(sales, int(depth))
+    catalog = _ranked_catalog(sales)
     products = sales.agg(F.count(F.lit(1))).scalar()
     shown = F.least(F.col("_top"), products)
     wanted = unfiltered.where(shown > 0).select(

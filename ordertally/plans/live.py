@@ -14,9 +14,8 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertally.operators import cleaning
 from ordertally.plans import inputs
-from ordertally.schemas import BRONZE_RECORD, ORDERS_TABLE
+from ordertally.schemas import BRONZE_RECORD, GOLD_SCHEMAS, LATE_ORDERS, ORDERS_TABLE, SILVER_RECORD
 from ordertally.sources import tables
 from ordertally.sources.messages import read_message_stream
 from ordertally.streaming import ingest, live
@@ -61,7 +60,7 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         q = ingest.start_clean_split(_stream(spark, data_dir), f"{root}/silver", f"{root}/rejects",
                                      f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
-    return spark.read.parquet(f"{root}/silver").select(*cleaning.SILVER_COLUMNS)
+    return tables.read_result(spark, f"{root}/silver", SILVER_RECORD)
 
 
 def stream_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def stream_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     with _sized(spark):
         q = live.start_kpi(_stream(spark, data_dir), f"{root}/kpi", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
-    return spark.read.parquet(f"{root}/kpi")
+    return tables.read_result(spark, f"{root}/kpi", GOLD_SCHEMAS["kpi"])
 
 
 def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         q = live.start_product_sales(_stream(spark, data_dir), f"{root}/product_sales", f"{root}/checkpoint",
                                      trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
-    return spark.read.parquet(f"{root}/product_sales")
+    return tables.read_result(spark, f"{root}/product_sales", GOLD_SCHEMAS["product_sales"])
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
         q = live.start_top_products(_stream(spark, data_dir), f"{root}/top_products", f"{root}/checkpoint",
                                     trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
-    return spark.read.parquet(f"{root}/top_products").select("rank", "product", "total_sales", "total_orders")
+    return tables.read_result(spark, f"{root}/top_products", GOLD_SCHEMAS["top_products"])
 
 
 def stream_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def stream_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
         q = live.start_orders_per_minute(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
                                          trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
-    return live.latest_rows(spark, f"{root}/changes", ["start_time"]).select("start_time", "end_time", "order_count")
+    return live.latest_rows(spark, f"{root}/changes", ["start_time"], GOLD_SCHEMAS["orders_per_minute"])
 
 
 def stream_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +109,7 @@ def stream_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         q = live.start_revenue_trend(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
                                      trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
-    return live.latest_rows(spark, f"{root}/changes", ["start_time"]).select("start_time", "end_time", "revenue")
+    return live.latest_rows(spark, f"{root}/changes", ["start_time"], GOLD_SCHEMAS["revenue_trend"])
 
 
 def stream_trend_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +119,7 @@ def stream_trend_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
         q = live.start_watermarked_trend(_stream(spark, data_dir), f"{root}/trend", f"{root}/checkpoint",
                                          trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
-    return spark.read.parquet(f"{root}/trend").select("start_time", "end_time", "revenue")
+    return tables.read_result(spark, f"{root}/trend", GOLD_SCHEMAS["revenue_trend"])
 
 
 def stream_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +129,4 @@ def stream_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         q = live.start_late_orders(_stream(spark, data_dir), f"{root}/changes", f"{root}/checkpoint",
                                    trigger=AVAILABLE_NOW)
     ingest.await_bounded(q)
-    return live.latest_rows(spark, f"{root}/changes", ["bus_minute"]).select(
-        "bus_minute", "records", "late", "max_lag_seconds")
+    return live.latest_rows(spark, f"{root}/changes", ["bus_minute"], LATE_ORDERS)

@@ -13,8 +13,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -120,48 +118,11 @@ def _dated(staging: DataFrame) -> DataFrame:
     return staging.withColumn("day", fx.bucket_start("start_time", 86_400).cast("date"))
 
 
-def _staging_exists(spark: SparkSession, path: str, fmt: str) -> bool:
-    try:
-        tables.read_table(spark, path, fmt, STORED_STAGING).schema
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
-
-
 def build_staging(orders: DataFrame, staging_path: str, fmt: str = "parquet") -> None:
     """Aggregate cleaned orders into the (product, minute) staging table, partitioned by UTC day."""
     tables.overwrite_table(_dated(metrics.gold_staging(cleaning.clean_orders(orders))), staging_path, fmt, ["day"])
 
 
-def update_staging(spark: SparkSession, new_orders: DataFrame, staging_path: str, fmt: str = "parquet") -> None:
-    """Fold new orders into the staging table, rewriting only the days they touch.
-
-    The new orders are aggregated on their own; the stored rows of the days they
-    fall on (late orders included) are read back with a filter on the partition
-    column, so only those partitions are listed and scanned, summed with the
-    new totals, stored once, and written over just those day partitions. The
-    cost follows the new orders and the days they touch, not the history. The
-    touched days (a short list, bounded by the calendar) are the only values
-    that reach the driver.
-    """
-    fresh = materialize(_dated(metrics.gold_staging(cleaning.clean_orders(new_orders))))
-    days = [r.day for r in fresh.select("day").distinct().collect()]
-    if not days:
-        return
-    stored = tables.read_table(spark, staging_path, fmt, STORED_STAGING).where(F.col("day").isin(days))
-    merged = stored.unionByName(fresh).groupBy("day", "product", "start_time").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("orders").alias("orders"),
-        F.sum("priced_orders").alias("priced_orders"),
-    )
-    # Stored before the write: the write replaces the very partitions it reads.
-    merged = materialize(merged).select("product", "start_time", "revenue", "orders", "priced_orders", "day")
-    (merged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").save(staging_path))
-
-
 def publish_gold(spark: SparkSession, staging_path: str, root: str, fmt: str = "parquet") -> DataFrame:
     """Overwrite and export the seven gold tables from the stored staging table; report each table."""
     staging = tables.read_table(spark, staging_path, fmt, STORED_STAGING).select(*GOLD_STAGING.fieldNames())
@@ -229,21 +190,12 @@ def ingest_and_refresh(spark: SparkSession, new_messages: DataFrame, orders_path
                        fmt: str = "parquet") -> DataFrame:
     """Append newly arrived messages to the orders table, then refresh gold over the whole table.
 
-    The parsed records are stored once and feed both the append and the
-    staging table: when ``root`` already holds a staging table (from an earlier
-    refresh of this orders table) only the days the new orders touch are
-    re-aggregated; otherwise the staging table is built from the whole orders
-    table. Returns the refreshed ``product_sales`` gold table.
+    Gold is rebuilt from the orders table itself in one scan, so it also holds
+    what other writers appended and what an earlier, interrupted run left there.
+    Returns the refreshed ``product_sales`` gold table.
     """
-    staging_path = f"{root}/staging"
-    incremental = _staging_exists(spark, staging_path, fmt)
-    new_orders = materialize(parsed_records(new_messages))
-    tables.append_table(new_orders, orders_path, fmt)
-    if incremental:
-        update_staging(spark, new_orders, staging_path, fmt)
-    else:
-        build_staging(tables.read_table(spark, orders_path, fmt, ORDERS_TABLE), staging_path, fmt)
-    publish_gold(spark, staging_path, root, fmt)
+    append_messages(new_messages, orders_path, fmt)
+    refresh_gold(spark, tables.read_table(spark, orders_path, fmt, ORDERS_TABLE), root, fmt)
     return tables.read_table(spark, gold_paths(root)["product_sales"], fmt, GOLD_SCHEMAS["product_sales"])
 
 
@@ -251,13 +203,9 @@ def split_silver_rejects(messages: DataFrame, silver_path: str, rejects_path: st
     """Write each distinct record to exactly one of two tables: cleaned silver orders or rejects with a reason.
 
     Records are classified first and copies removed on the classified rows
-    (identical copies classify identically). The result is kept (memory,
-    spilling to disk) for the two writes; a lost block is recomputed from the
-    same immutable input files.
+    (identical copies classify identically). The result is stored once on shared
+    storage and both tables are cut from it.
     """
-    classified = cleaning.classify_records(messages).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables.overwrite_table(cleaning.silver_rows(classified), silver_path, fmt)
-        tables.overwrite_table(cleaning.reject_rows(classified), rejects_path, fmt)
-    finally:
-        classified.unpersist()
+    classified = materialize(cleaning.classify_records(messages).distinct())
+    tables.overwrite_table(cleaning.silver_rows(classified), silver_path, fmt)
+    tables.overwrite_table(cleaning.reject_rows(classified), rejects_path, fmt)

@@ -127,3 +127,16 @@ GOLD_STAGING = StructType(
         StructField("priced_orders", LongType(), True),
     ]
 )
+
+# A cleaned record of the streaming silver table: its place on the bus and the order.
+SILVER_RECORD = StructType(BUS_RECORD.fields[:3] + CLEAN_ORDER.fields)
+
+# Late arrivals per minute of bus time.
+LATE_ORDERS = StructType(
+    [
+        StructField("bus_minute", TimestampType(), True),
+        StructField("records", LongType(), True),
+        StructField("late", LongType(), True),
+        StructField("max_lag_seconds", DoubleType(), True),
+    ]
+)

@@ -93,27 +93,23 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def distinct_record_stream(messages: DataFrame, horizon: str = "6 hours", salt_buckets: int | None = None) -> DataFrame:
-    """One row per record of a message stream, with bounded de-duplication state.
+def distinct_record_stream(messages: DataFrame, salt_buckets: int | None = None) -> DataFrame:
+    """One row per record of a message stream, however late a copy arrives.
 
-    The state remembers each record key for ``horizon`` of *arrival* time (the
-    micro-batch clock), not bus time: arrival time never runs backwards, so no
-    record is ever too late to be kept -- a partition that lags behind the
-    others loses nothing. A copy that arrives more than ``horizon`` after the
-    first would pass as a new record, so ``horizon`` should cover the gap
-    between overlapping exports. Within one micro-batch all copies meet.
+    The state keeps the key of every record seen, three small values each, for
+    as long as the stream lives; keep it in RocksDB on long-running streams. Other
+    columns cross the shuffle with the keys, so parse and select before this.
 
     With ``salt_buckets`` set, copies are first collapsed per (record, random
     bucket) and only then per record: a record copied into a large share of a
     micro-batch is spread over that many tasks before its survivors (at most
     one per bucket) meet. The second pass is exact, so the result is the same;
-    the price is a second shuffle of the (already de-duplicated) rows.
+    the price is a second shuffle and more state.
     """
-    arrived = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
     if salt_buckets:
-        salted = arrived.withColumn("_salt", F.floor(F.rand() * F.lit(int(salt_buckets))).cast("int"))
-        arrived = salted.dropDuplicatesWithinWatermark(RECORD_KEY + ["_salt"]).drop("_salt")
-    return arrived.dropDuplicatesWithinWatermark(RECORD_KEY).drop("_arrived")
+        salted = messages.withColumn("_salt", F.floor(F.rand() * F.lit(int(salt_buckets))).cast("int"))
+        messages = salted.dropDuplicates(RECORD_KEY + ["_salt"]).drop("_salt")
+    return messages.dropDuplicates(RECORD_KEY)
 
 
 def orders_as_messages(orders: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
@@ -34,6 +36,16 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: Str
     return reader.load(path)
 
 
+def read_result(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """A table that a stream maintains; empty, with its declared columns, while no record has arrived."""
+    try:
+        return read_table(spark, path, fmt, schema).select(*schema.fieldNames())
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Replace a table's rows and schema."""
     writer = df.write.format(fmt).mode("overwrite")

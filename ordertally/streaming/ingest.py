@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordertally.operators import cleaning
 from ordertally.schemas import ORDER_FIELDS
 from ordertally.sources.messages import distinct_record_stream
+from ordertally.workspace import materialize
 
 AVAILABLE_NOW = "available_now"
 
@@ -61,15 +62,18 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
-def parsed_stream(messages: DataFrame, horizon: str = "6 hours", salt_buckets: int | None = None) -> DataFrame:
-    """Distinct records of a message stream, parsed into the five order fields (bus time kept as ``bus_time``)."""
-    records = distinct_record_stream(messages, horizon, salt_buckets)
-    return cleaning.parse_records(records.withColumnRenamed("timestamp", "bus_time"),
-                                  ["topic", "partition", "offset", "bus_time"])
+def parsed_stream(messages: DataFrame, salt_buckets: int | None = None) -> DataFrame:
+    """Distinct records of a message stream, parsed into the five order fields (bus time kept as ``bus_time``).
+
+    Parsed before copies are removed, so that only the fields cross the shuffle.
+    """
+    parsed = cleaning.parse_records(messages.withColumnRenamed("timestamp", "bus_time"),
+                                    ["topic", "partition", "offset", "bus_time"])
+    return distinct_record_stream(parsed, salt_buckets)
 
 
 def start_ingest(messages: DataFrame, table_path: str, checkpoint: str, fmt: str = "parquet",
-                 trigger: str | None = None, horizon: str = "6 hours",
+                 trigger: str | None = None,
                  salt_buckets: int | None = None) -> StreamingQuery:
     """Append every distinct record, parsed with the fixed schema, to the orders table.
 
@@ -78,16 +82,16 @@ def start_ingest(messages: DataFrame, table_path: str, checkpoint: str, fmt: str
     ``salt_buckets`` spreads a heavily copied record before de-duplication
     (see ``distinct_record_stream``).
     """
-    parsed = parsed_stream(messages, horizon, salt_buckets).select(*ORDER_FIELDS)
+    parsed = parsed_stream(messages, salt_buckets).select(*ORDER_FIELDS)
     writer = parsed.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start(table_path)
 
 
 def start_bronze(messages: DataFrame, table_path: str, checkpoint: str, fmt: str = "parquet",
-                 trigger: str | None = None, horizon: str = "6 hours") -> StreamingQuery:
+                 trigger: str | None = None, salt_buckets: int | None = None) -> StreamingQuery:
     """Append every distinct raw record, unparsed, with its bus metadata."""
-    raw = distinct_record_stream(messages, horizon).select(
-        "topic", "partition", "offset", F.col("timestamp").alias("bus_time"), "value")
+    raw = distinct_record_stream(messages.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("bus_time"), "value"), salt_buckets)
     writer = raw.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start(table_path)
 
@@ -103,18 +107,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str) -> None:
 
 
 def start_clean_split(messages: DataFrame, silver_path: str, rejects_path: str, checkpoint: str,
-                      fmt: str = "parquet", trigger: str | None = None, horizon: str = "6 hours") -> StreamingQuery:
+                      fmt: str = "parquet", trigger: str | None = None, salt_buckets: int | None = None) -> StreamingQuery:
     """Clean records as they arrive: valid orders to the silver table, all others to rejects with a reason."""
-    records = distinct_record_stream(messages, horizon)
-    classified = cleaning.classify_records(records)
+    classified = distinct_record_stream(cleaning.classify_records(messages), salt_buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_batch(cleaning.silver_rows(batch), silver_path, batch_id, fmt)
-            _write_batch(cleaning.reject_rows(batch), rejects_path, batch_id, fmt)
-        finally:
-            batch.unpersist()
+        stored = materialize(batch)
+        _write_batch(cleaning.silver_rows(stored), silver_path, batch_id, fmt)
+        _write_batch(cleaning.reject_rows(stored), rejects_path, batch_id, fmt)
 
     writer = classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

@@ -18,21 +18,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ordertally.operators import cleaning, metrics
+from ordertally.sources import tables
 from ordertally.streaming.ingest import parsed_stream, with_trigger
 
 MINUTE = "1 minute"
 
 
-def clean_stream(messages: DataFrame, horizon: str = "6 hours", salt_buckets: int | None = None) -> DataFrame:
+def clean_stream(messages: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """Cleaned orders of the distinct records of a message stream, with the record's ``bus_time``.
 
-    ``horizon`` and ``salt_buckets`` tune the de-duplication (see
+    ``salt_buckets`` tunes the de-duplication (see
     ``sources.messages.distinct_record_stream``); every ``start_*`` query below
     passes its ``salt_buckets`` through.
     """
-    return cleaning.clean_orders(parsed_stream(messages, horizon, salt_buckets))
+    return cleaning.clean_orders(parsed_stream(messages, salt_buckets))
 
 
 def _overwrite_each_batch(path: str, fmt: str, shape=None):
@@ -145,9 +147,9 @@ def start_late_orders(messages: DataFrame, path: str, checkpoint: str, late_afte
     return _start(out, "update", _append_changes(path, fmt), checkpoint, trigger)
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
+def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: StructType, fmt: str = "parquet") -> DataFrame:
     """The current table behind a change log: for every key, its row from the latest micro-batch."""
-    log = spark.read.format(fmt).load(path)
+    log = tables.read_result(spark, path, StructType(schema.fields + [StructField("batch_id", LongType())]), fmt)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

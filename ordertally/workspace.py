@@ -17,13 +17,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output.
 
     ``spark.checkpoint.dir`` if the session names one, else the checkpoint
-    folder already set on the context, else the SQL warehouse folder.
+    folder already set on the context, else, in a local session only, the SQL
+    warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")

@@ -42,6 +42,12 @@ def test_fit_recovers_coefficients(spark):
     assert row.n == 3000 and len(row.predicted) == 5
 
 
+def test_short_series_get_a_model(spark):
+    y = _simulate(20, (0.5, -0.3), (0.4, 0.2), seed=3)
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(y)], "position bigint, revenue double")
+    assert forecast.fit_arima(df, [], steps=5).first().method == "arima(2,1,2)"
+
+
 def test_spark_job_fits_each_series(spark):
     rows = []
     y = _simulate(400, (0.5, -0.3), (0.4, 0.2), seed=5)

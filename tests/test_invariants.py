@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from ordertally.operators import cleaning, forecast, metrics, products, series
 from ordertally.plans import dashboard, inputs
 from ordertally.schemas import BUS_RECORD, ORDERS_TABLE

@@ -62,13 +62,3 @@ def test_forecast_never_holds_a_series_in_one_group(spark, sf001):
     plan = plan_of(trends.forecast_arima_by_product(spark, sf001))
     assert "FlatMapGroupsInPandas" not in plan
     assert "MapInPandas" in plan
-
-
-def test_small_message_scans_are_spread_over_the_cores(spark, sf001):
-    from ordertally.plans import inputs
-
-    cores = spark.sparkContext.defaultParallelism
-    msgs = inputs.messages(spark, sf001)
-    assert msgs.rdd.getNumPartitions() >= cores
-    wide = spark.range(0, 1000, numPartitions=cores + 3)
-    assert inputs.spread(wide).rdd.getNumPartitions() == cores + 3

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from ordertally.plans import dashboard, reports, trends
 
 CASES = [

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from ordertally.operators import cleaning, metrics
 from ordertally.plans import inputs, messages, refresh, reports, storage
 from ordertally.schemas import PRODUCT_SALES, REVENUE_TREND
@@ -64,7 +64,7 @@ def test_each_extract_is_one_headed_csv_file(spark, gold):
 def test_csv_extract_keeps_awkward_product_names(spark):
     # Made-up product names with a comma, quotes, non-ASCII letters, an empty name and a null.
     rows = [("Lamp, large", 10, 1), ('The "Best" Kettle', 20, 2), ("Crème Brûlée Set", 30, 3),
-            ("", 40, 4), (None, 50, 5), ("back\\slash", None, 6)]
+            ("", 40, 4), (None, 50, 5), ("back\\slash", None, 6), ("  outer blanks ", 70, 7)]
     df = spark.createDataFrame(rows, PRODUCT_SALES)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "product_sales")
     tables.export_csv(df, path, ["product"])
@@ -139,19 +139,20 @@ def test_text_message_folder_round_trip(spark, sf001):
     assert_same_rows(back.toPandas(), clean.toPandas())
 
 
-def test_incremental_refresh_equals_full_recompute(spark, sf001):
-    root = tempfile.mkdtemp(prefix="incremental-")
+def test_refresh_after_ingest_covers_every_writer(spark, sf001):
+    root = tempfile.mkdtemp(prefix="refresh-")
     orders_path, out = f"{root}/orders", f"{root}/out"
-    inputs.orders(spark, sf001).write.parquet(orders_path)
+    orders = inputs.orders(spark, sf001)
+    orders.write.parquet(orders_path)
     refresh.refresh_gold(spark, spark.read.parquet(orders_path), out)
+    orders.limit(50).write.mode("append").parquet(orders_path)  # another writer, between two refreshes
     msgs = spark.read.parquet(f"{sf001}/order_messages.parquet")
     refresh.ingest_and_refresh(spark, msgs, orders_path, out)
 
-    combined = inputs.orders(spark, sf001).unionByName(refresh.parsed_records(msgs))
-    clean = cleaning.clean_orders(combined)
+    clean = cleaning.clean_orders(spark.read.parquet(orders_path))
     paths = refresh.gold_paths(out)
     for name, direct in (("product_sales", metrics.product_sales(clean)), ("kpi", metrics.kpi(clean)),
                          ("revenue_trend", metrics.revenue_trend(clean)),
                          ("orders_per_minute", metrics.orders_per_minute(clean))):
         assert_same_rows(spark.read.parquet(paths[name]).toPandas(), direct.toPandas())
-    assert spark.read.parquet(orders_path).count() == combined.count()
+    assert spark.read.parquet(orders_path).count() == orders.count() + 50 + refresh.parsed_records(msgs).count()

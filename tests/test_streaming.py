@@ -8,10 +8,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from ordertally.operators import metrics
 from ordertally.plans import live, messages, storage
-from ordertally.schemas import BUS_RECORD
+from ordertally.schemas import BUS_RECORD, GOLD_SCHEMAS
 from ordertally.sources.messages import read_message_stream
 from ordertally.streaming import ingest
 from ordertally.streaming import live as live_stream
@@ -109,7 +109,7 @@ def test_watermark_drops_an_order_arriving_after_its_bucket_closed(spark):
     ingest.await_bounded(q)
     watermarked = {r.start_time.strftime("%H:%M"): r.revenue for r in spark.read.parquet(f"{root}/wm").collect()}
     complete = {r.start_time.strftime("%H:%M"): r.revenue
-                for r in live_stream.latest_rows(spark, f"{root}/all", ["start_time"]).collect()}
+                for r in live_stream.latest_rows(spark, f"{root}/all", ["start_time"], GOLD_SCHEMAS["revenue_trend"]).collect()}
     assert watermarked.get("10:00") == 5
     assert complete["10:00"] == 105 and complete["10:31"] == 1
 
@@ -136,3 +136,25 @@ def test_state_partitions_apply_at_start_and_restore_the_session(spark, sf001):
     ingest.await_bounded(q)
     instances = {op["numStateStoreInstances"] for p in q.recentProgress for op in p["stateOperators"]}
     assert instances == {3, 1}  # keyed de-duplication state: 3; the global KPI aggregate: one partition
+
+
+def test_a_copy_in_a_later_run_counts_once(spark, sf001):
+    root = tempfile.mkdtemp(prefix="late-copy-")
+    some = spark.read.schema(BUS_RECORD).parquet(f"{sf001}/order_messages.parquet").limit(300)
+    for arrival in (1, 2):
+        some.write.parquet(f"{root}/landing/arrival={arrival}")
+        with ingest.state_partitions(spark, 4):
+            q = ingest.start_ingest(read_message_stream(spark, f"{root}/landing"), f"{root}/orders", f"{root}/ck",
+                                    trigger=ingest.AVAILABLE_NOW)
+        ingest.await_bounded(q)
+    assert spark.read.parquet(f"{root}/orders").count() == some.select("topic", "partition", "offset").distinct().count()
+
+
+@pytest.mark.parametrize("stream", [
+    live.stream_ingest, live.stream_clean_orders, live.stream_orders_per_minute, live.stream_revenue_trend,
+    live.stream_late_orders, live.stream_product_sales,
+])
+def test_an_empty_export_gives_an_empty_table(spark, stream):
+    root = tempfile.mkdtemp(prefix="empty-export-")
+    spark.createDataFrame([], BUS_RECORD).write.parquet(f"{root}/order_messages.parquet")
+    assert stream(spark, root).count() == 0
