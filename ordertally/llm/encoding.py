@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +17,10 @@ SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 _WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _CUT = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
 _STRETCH = 1 << 20
+# A word of Latin letters that Unicode normalization leaves alone, with at most one space before it, and the
+# punctuation behind it. Apostrophes and the characters of special strings are left to the tokenizer.
+_PLAIN = re.compile("( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([!-&(-/:;=?@\\[-`{}~]*)")
+_PROBES = ("a", " a", "The", " The", "Words", " tokenization", "\u00c9t\u00e9", " stra\u00dfe", " ci\u00f3n", "internationalizing", " end.", "Why?!")
 _REMEMBERED = 600_000
 
 
@@ -38,6 +44,16 @@ def load_tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character by which byte-level tokenizers write each byte: itself if printable, else the next from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + k for k, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class WordEncoder:
     """Encodes texts as the tokenizer would encode each of them whole, without added special tokens.
 
@@ -52,11 +68,40 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
         self.known: dict[str, bytes] = {}
+        self.plain = self._shortcut()
+
+    def _shortcut(self) -> Callable[[str, str], list[int]] | None:
+        """How to hand a plain word straight to the tokenizer's model, which skips the slow tracking of offsets.
+
+        The split patterns always part letters from punctuation. Byte-level models differ in whether they see the space and the case of
+        a word. The way that gives the tokenizer's own ids for all probes is
+        taken; a tokenizer for which none does is always asked in full.
+        """
+        tokenize = self.tokenizer.model.tokenize
+        ids = lambda text: [t.id for t in tokenize(text.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        for way in (lambda space, word: ids(space + word), lambda space, word: ids(word.lower())):
+            parts = [_PLAIN.fullmatch(p).groups() for p in _PROBES]
+            found = [way(space, word) + (way("", tail) if tail else []) for space, word, tail in parts]
+            if found == [self.tokenizer.encode(p, add_special_tokens=False).ids for p in _PROBES]:
+                return way
+        return None
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
+        known, new = self.known, []
+        for word in words:
+            if word in known:
+                continue
+            if not (self.plain and (m := _PLAIN.fullmatch(word))):
+                new.append(word)
+                continue
+            space, letters, tail = m.groups()
+            for part, text in ((("", tail), tail), ((space, letters), space + letters)):
+                if text and text not in known:
+                    known[text] = array("I", self.plain(*part)).tobytes()
+            if tail:
+                known[word] = known[space + letters] + known[tail]
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
             for word, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):

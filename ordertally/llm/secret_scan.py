@@ -11,6 +11,7 @@ Everything is SQL expressions over one text at a time.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -81,20 +82,29 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     """Per pair of ASCII characters, by how much more likely the second follows the first in random strings.
 
     ``samples`` has string and random (its label). Natural logarithms, indexed
-    by 128 * first + second. Transitions start evenly likely in both models, so
-    pairs that no sample shows, and tables without samples, say nothing.
+    by 128 * first + second. Characters start evenly likely in both models, so
+    a table without samples says nothing.
     """
     pairs = samples.where(F.length("string") > 1).select(
         "random", "string", F.explode(F.sequence(F.lit(1), F.length("string") - 1)).alias("i"))
     code = lambda at: F.ascii(F.substring("string", at, F.lit(1)))
     counts = pairs.groupBy("random", code(F.col("i")).alias("a"), code(F.col("i") + 1).alias("b")).count()
     seen: dict[tuple[bool, int, int], int] = {}
-    after: dict[tuple[bool, int], int] = {}
+    after: dict[tuple[bool, int], int] = defaultdict(int)
+    alone: dict[tuple[bool, int], int] = defaultdict(int)
+    every: dict[bool, int] = defaultdict(int)
     for random, a, b, n in counts.where(f"a < {_CODES} and b < {_CODES}").collect():  # at most 128 x 128 rows a model
         seen[random, a, b] = n
-        after[random, a] = after.get((random, a), 0) + n
+        after[random, a] += n
+        alone[random, b] += n
+        every[random] += n
     letters = 66  # characters a candidate can hold
-    chance = lambda random, a, b: (seen.get((random, a, b), 0) + 1) / (after.get((random, a), 0) + letters)
+
+    def chance(random: bool, a: int, b: int) -> float:
+        """Of ``b`` after ``a``; where samples rarely show ``a``, that of ``b`` anywhere."""
+        anywhere = (alone[random, b] + 1) / (every[random] + letters)
+        return (seen.get((random, a, b), 0) + 10 * anywhere) / (after[random, a] + 10)
+
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(_CODES) for b in range(_CODES)]
 
 
