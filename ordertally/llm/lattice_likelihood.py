@@ -2,10 +2,15 @@
 
 A tokenizer's vocabulary can split a word in many ways. The model gives each
 piece of the vocabulary a probability and a word the sum over all its
-segmentations, computed by a forward recursion in log space. The pieces'
-probabilities are learned from training texts: each round counts how often a
-piece is expected over all segmentations of all words (starting from the
-vocabulary's own ranking) and takes the counts as the new probabilities.
+segmentations, computed by a forward recursion in log space. A word of the
+training texts is also known as a whole, so common words need no spelling out.
+
+Every training word gives up a small, equal part of its count (the discount,
+estimated from the words seen once and twice) to being spelled. The pieces'
+probabilities come from that part: each round counts how often a piece is
+expected over all segmentations of all distinct words, starting from the
+vocabulary's own ranking. Unseen words are thus judged by how rare words look,
+not by how often the common ones occur.
 
 Words repeat, so texts are first turned into blocks: per block the distinct
 words, and per document the numbers and counts of its words. Only distinct
@@ -31,6 +36,7 @@ from ordertally.llm.tables import store
 _BLOCK_WORDS = 300_000
 _BLOCK_TOKENS = 8_000_000
 _SMOOTHING = 0.1
+#: Ends a spelled word.
 END = b""
 
 
@@ -158,11 +164,12 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "held_out").mapInArrow(collect, _BLOCKS.format(kind))
 
 
-def learn_pieces(words: DataFrame, texts: int, pieces: dict[bytes, float], rounds: int) -> dict[bytes, float]:
-    """Re-estimate the pieces' probabilities from ``words`` (word, count) and the number of training texts.
+def learn_pieces(words: DataFrame, pieces: dict[bytes, float], rounds: int) -> dict[bytes, float]:
+    """Re-estimate the pieces' log probabilities from the distinct ``words`` (word, count) with a count.
 
-    Every distinct word counts with all its occurrences. One row per piece, a
-    fixed number, returns to the driver each round.
+    A spelled word begins with a piece that carries the leading space; others
+    or the word's end follow. The two choices have a distribution each. One row
+    per piece, a fixed number, returns to the driver each round.
     """
     for _ in range(rounds):
         known = words.sparkSession.sparkContext.broadcast(pieces)
@@ -170,17 +177,18 @@ def learn_pieces(words: DataFrame, texts: int, pieces: dict[bytes, float], round
         def expect(batches: Iterator[pa.RecordBatch], known: Broadcast = known) -> Iterator[pa.RecordBatch]:
             lattice, counts = Lattice(known.value), defaultdict(float)
             for batch in batches:
-                for word, times in zip(batch.column("word").to_pylist(), batch.column("count").to_pylist()):
-                    lattice.expected(word, times, counts)
+                counts[END] += batch.num_rows
+                for word in batch.column("word").to_pylist():
+                    lattice.expected(word, 1.0, counts)
             yield pa.RecordBatch.from_pydict(
                 {"piece": pa.array(list(counts), pa.binary()), "expected": pa.array(counts.values(), pa.float64())})
 
-        summed = words.where("count > 0").select("word", "count").mapInArrow(
+        summed = words.where("count > 0").select("word").mapInArrow(
             expect, "piece binary, expected double").groupBy("piece").agg(F.sum("expected").alias("expected"))
-        counts = {bytes(piece): n for piece, n in summed.collect()}
-        counts[END] = texts
-        total = sum(counts.values()) + _SMOOTHING * len(pieces)
-        pieces = {piece: math.log((counts.get(piece, 0) + _SMOOTHING) / total) for piece in pieces}
+        expected = {bytes(piece): n for piece, n in summed.collect()}
+        counts = {piece: expected.get(piece, 0) + _SMOOTHING for piece in pieces}
+        totals = {first: sum(n for piece, n in counts.items() if piece.startswith(b" ") == first) for first in (True, False)}
+        pieces = {piece: math.log(n / totals[piece.startswith(b" ")]) for piece, n in counts.items()}
     return pieces
 
 
@@ -200,16 +208,23 @@ def lattice_scores(docs: DataFrame, model_file: str, rounds: int = 2) -> DataFra
         "block", "number", F.col("w.words").alias("word"), F.col("w.training").alias("training"))
     words = store(listed.groupBy("word").agg(F.sum("training").alias("count")), "word_counts")
     texts = blocks.agg(F.sum(F.size(F.filter("held_out", lambda h: ~h)))).first()[0] or 0
-    total, distinct = words.agg(F.sum("count"), F.sum((F.col("count") > 0).cast("long"))).first()
-    total, distinct = (total or 0) + texts, (distinct or 0) + (texts > 0)
-    pieces = learn_pieces(words, texts, vocabulary(model_file), rounds)
-    known, end = docs.sparkSession.sparkContext.broadcast(pieces), pieces[END] / math.log(10)
+    total, distinct, once, twice = (n or 0 for n in words.agg(
+        F.sum("count"), F.count_if(F.col("count") > 0), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first())
+    discount = (once + 1) / (once + 2 * twice + 2)
+    pieces = learn_pieces(words, vocabulary(model_file), rounds)
+    # What is shared out among known words, spelled words and ends of texts.
+    mass = total + texts + 2 * _SMOOTHING
+    spelling = math.log((discount * distinct + _SMOOTHING) / mass) + pieces[END]
+    total, distinct = total + texts, distinct + (texts > 0)
+    known, end = docs.sparkSession.sparkContext.broadcast(pieces), math.log10((texts + _SMOOTHING) / mass)
     floor = math.log10(total + 0.1 * (distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(known.value)
         for batch in batches:
-            values = [lattice.log_likelihood(w) / math.log(10) for w in batch.column("word").to_pylist()]
+            spelled = np.array([lattice.log_likelihood(w) for w in batch.column("word").to_pylist()]) + spelling
+            whole = np.maximum(batch.column("count").to_numpy() - discount, 1e-300) / mass
+            values = np.logaddexp(spelled, np.log(whole)) / math.log(10)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("word"), batch.column("count"), pa.array(values, pa.float64())], ["word", "count", "value"])
 
