@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ from ordertally.llm.tables import store
 _BLOCK_WORDS = 300_000
 _BLOCK_TOKENS = 8_000_000
 _SMOOTHING = 0.1
+_SHORT = 48
+_PRIME = 0x9E3779B97F4A7C15
 #: Ends a spelled word.
 END = b""
 
@@ -104,6 +107,80 @@ class Lattice:
                     passing[start] += share
 
 
+class WordLattices:
+    """The lattices of many words at once: words of equal length, up to ``_SHORT`` bytes, share each step."""
+
+    def __init__(self, pieces: dict[bytes, float]):
+        self.single = Lattice(pieces)
+        known = sorted((self._number(piece), piece) for piece in pieces if piece)
+        self.pieces = [piece for _, piece in known]
+        # The last entry stands for strings beyond all numbers.
+        self.numbers = np.array([n for n, _ in known] + [2**64 - 1], np.uint64)
+        self.logs = np.array([pieces[piece] for piece in self.pieces] + [-np.inf])
+
+    @staticmethod
+    def _number(piece: bytes) -> int:
+        number = 0
+        for byte in piece:
+            number = (number * _PRIME + byte + 1) % 2**64
+        return number
+
+    def _forward(self, words: list[bytes]) -> tuple[list[list[tuple[int, np.ndarray, np.ndarray]]], list[np.ndarray]]:
+        """Per end in the words: its arcs (start, pieces, log probabilities), and the log probability of all ways there."""
+        text = np.frombuffer(b"".join([b" " + w for w in words]), np.uint8).reshape(len(words), -1).T.astype(np.uint64)
+        arcs: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in range(len(text) + 1)]
+        for start in range(len(text)):
+            number = np.zeros(len(words), np.uint64)
+            for end in range(start + 1, min(len(text), start + self.single.longest) + 1):
+                number = number * np.uint64(_PRIME) + text[end - 1] + np.uint64(1)
+                piece = np.searchsorted(self.numbers, number)
+                known = self.numbers[piece] == number
+                if known.any():
+                    arcs[end].append((start, piece, np.where(known, self.logs[piece], -np.inf)))
+        before = [np.zeros(len(words))]
+        for ways in arcs[1:]:
+            values = np.array([before[start] + p for start, _, p in ways])
+            most = values.max(axis=0)
+            before.append(most + np.log(np.exp(values - most).sum(axis=0)))
+        return arcs, before
+
+    def _groups(self, words: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+        for length, places in groupby(sorted(range(len(words)), key=lambda k: len(words[k])), lambda k: len(words[k])):
+            if length <= _SHORT:
+                chosen = list(places)
+                yield chosen, [words[k] for k in chosen]
+            else:
+                yield from (([k], [words[k]]) for k in places)
+
+    def log_likelihoods(self, words: list[bytes]) -> np.ndarray:
+        """``Lattice.log_likelihood`` of every word."""
+        out = np.zeros(len(words))
+        for places, group in self._groups(words):
+            out[places] = self._forward(group)[1][-1] if len(group[0]) <= _SHORT else self.single.log_likelihood(group[0])
+        return out
+
+    def expected(self, words: list[bytes], counts: dict[bytes, float]) -> None:
+        """``Lattice.expected`` of every word, each occurring once."""
+        sums = np.zeros(len(self.numbers))
+        for _, group in self._groups(words):
+            if len(group[0]) > _SHORT:
+                self.single.expected(group[0], 1.0, counts)
+                continue
+            arcs, before = self._forward(group)
+            passing = np.zeros((len(before), len(group)))
+            passing[-1] = 1
+            used, shares = [], []
+            for end in range(len(arcs) - 1, 0, -1):
+                for start, piece, p in arcs[end]:
+                    share = passing[end] * np.exp(before[start] + p - before[end])
+                    passing[start] += share
+                    used.append(piece)
+                    shares.append(share)
+            sums += np.bincount(np.concatenate(used), np.concatenate(shares), len(sums))
+        for k in np.flatnonzero(sums):
+            counts[self.pieces[k]] += float(sums[k])
+
+
 def _log_sum(values: list[float]) -> float:
     if len(values) == 1:
         return values[0]
@@ -175,11 +252,10 @@ def learn_pieces(words: DataFrame, pieces: dict[bytes, float], rounds: int) -> d
         known = words.sparkSession.sparkContext.broadcast(pieces)
 
         def expect(batches: Iterator[pa.RecordBatch], known: Broadcast = known) -> Iterator[pa.RecordBatch]:
-            lattice, counts = Lattice(known.value), defaultdict(float)
+            lattices, counts = WordLattices(known.value), defaultdict(float)
             for batch in batches:
                 counts[END] += batch.num_rows
-                for word in batch.column("word").to_pylist():
-                    lattice.expected(word, 1.0, counts)
+                lattices.expected(batch.column("word").to_pylist(), counts)
             yield pa.RecordBatch.from_pydict(
                 {"piece": pa.array(list(counts), pa.binary()), "expected": pa.array(counts.values(), pa.float64())})
 
@@ -220,9 +296,9 @@ def lattice_scores(docs: DataFrame, model_file: str, rounds: int = 2) -> DataFra
     floor = math.log10(total + 0.1 * (distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(known.value)
+        lattices = WordLattices(known.value)
         for batch in batches:
-            spelled = np.array([lattice.log_likelihood(w) for w in batch.column("word").to_pylist()]) + spelling
+            spelled = lattices.log_likelihoods(batch.column("word").to_pylist()) + spelling
             whole = np.maximum(batch.column("count").to_numpy() - discount, 1e-300) / mass
             values = np.logaddexp(spelled, np.log(whole)) / math.log(10)
             yield pa.RecordBatch.from_arrays(
