@@ -50,6 +50,23 @@ class Codes:
             open_, place = open_[goes_on], self._rank(k, place[goes_on])
         return out
 
+    def between(self, first: int, last: int) -> np.ndarray:
+        """The ids from place ``first`` up to ``last``: only the first one's place is looked up on each level."""
+        out = np.zeros(last - first, np.uint32)
+        open_ = np.arange(last - first)
+        for k, level in enumerate(self.levels):
+            out[open_] |= level[first:last].astype(np.uint32) << np.uint32(8 * k)
+            if k == len(self.marks):
+                break
+            word = first >> 6
+            bits = np.unpackbits(self.marks[k][word:(last + 63) >> 6].view(np.uint8), bitorder="little")
+            open_ = open_[bits[first - 64 * word:last - 64 * word].view(bool)]
+            if not len(open_):
+                break
+            first = int(self._rank(k, np.array([first]))[0])
+            last = first + len(open_)
+        return out
+
     def _rank(self, k: int, place: np.ndarray) -> np.ndarray:
         """Marks of level ``k`` before each place."""
         word, marks = place >> 6, self.marks[k]
@@ -149,7 +166,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 for first, length in zip(firsts, lengths):
                     crc = 0
                     for at in range(first, first + length, _READ_IDS):
-                        ids = codes.at(np.arange(at, min(first + length, at + _READ_IDS)))
+                        ids = codes.between(int(at), int(min(first + length, at + _READ_IDS)))
                         crc = zlib.crc32(ids.astype("<u4").tobytes(), crc)
                     sums.append(crc)
                 yield pa.RecordBatch.from_arrays(

@@ -8,7 +8,6 @@ from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -17,11 +16,12 @@ SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 _WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _CUT = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
 _STRETCH = 1 << 20
-# A word of Latin letters that Unicode normalization leaves alone, with at most one space before it, and the
-# punctuation behind it. Apostrophes and the characters of special strings are left to the tokenizer.
-_PLAIN = re.compile("( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([!-&(-/:;=?@\\[-`{}~]*)")
-_PROBES = ("a", " a", "The", " The", "Words", " tokenization", "\u00c9t\u00e9", " stra\u00dfe", " ci\u00f3n", "internationalizing", " end.", "Why?!")
-_REMEMBERED = 600_000
+# A word of Latin letters that Unicode normalization leaves alone, with at most one line feed and one space before it,
+# and the punctuation behind it. Apostrophes and the characters of special strings are left to the tokenizer.
+_PLAIN = re.compile("(\n?)( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+)([!-&(-/:;=?@\\[-`{}~]*)")
+_PROBES = ("a", " a", "The", " The", "\nThe", "\n The", "Words", " tokenization", "\u00c9t\u00e9", " stra\u00dfe", " ci\u00f3n",
+           "internationalizing", " end.", "\nEnd.", "Why?!")
+_REMEMBERED = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,58 +54,61 @@ def _byte_letters() -> dict[int, int]:
 _BYTE_LETTERS = _byte_letters()
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts as the tokenizer would encode each of them whole, without added special tokens.
 
     A text is cut before white space that follows a non-space character. The
     split patterns of the supported tokenizers never join a non-space character
     to white space after it, and special strings hold no white space, so every
     cut is a token boundary and the ids of the parts, joined, are those of the
-    text. Words repeat, so each part is encoded once and then looked up; the
-    memory of known parts is emptied when full.
+    text. Words repeat, so the encoder is a dictionary of the parts it has met:
+    each is encoded when first looked up. It is emptied when full.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = load_tokenizer(definition)
-        self.known: dict[str, bytes] = {}
         self.plain = self._shortcut()
 
-    def _shortcut(self) -> Callable[[str, str], list[int]] | None:
+    def _shortcut(self) -> Callable[[str], bytes] | None:
         """How to hand a plain word straight to the tokenizer's model, which skips the slow tracking of offsets.
 
-        The split patterns always part letters from punctuation. Byte-level models differ in whether they see the space and the case of
-        a word. The way that gives the tokenizer's own ids for all probes is
-        taken; a tokenizer for which none does is always asked in full.
+        The split patterns always part letters from punctuation and from a line
+        feed before them. Byte-level models differ in whether they see the space
+        and the case of a word. The way that gives the tokenizer's own ids for
+        all probes is taken; a tokenizer for which none does is always asked in
+        full.
         """
-        tokenize = self.tokenizer.model.tokenize
-        ids = lambda text: [t.id for t in tokenize(text.encode().decode("latin-1").translate(_BYTE_LETTERS))]
-        for way in (lambda space, word: ids(space + word), lambda space, word: ids(word.lower())):
+        tokenize, space = self.tokenizer.model.tokenize, chr(_BYTE_LETTERS[32])
+
+        def ids(text: str) -> bytes:
+            if text.isascii():
+                text = text.replace(" ", space)
+            else:
+                text = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            return array("I", [t.id for t in tokenize(text)]).tobytes()
+
+        for way in (ids, lambda word: ids(word.lstrip().lower())):
             parts = [_PLAIN.fullmatch(p).groups() for p in _PROBES]
-            found = [way(space, word) + (way("", tail) if tail else []) for space, word, tail in parts]
-            if found == [self.tokenizer.encode(p, add_special_tokens=False).ids for p in _PROBES]:
+            found = [self._asked(line) + way(word) + self._asked(tail) for line, word, tail in parts]
+            if found == [self._asked(p) for p in _PROBES]:
                 return way
         return None
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        known, new = self.known, []
-        for word in words:
-            if word in known:
-                continue
-            if not (self.plain and (m := _PLAIN.fullmatch(word))):
-                new.append(word)
-                continue
-            space, letters, tail = m.groups()
-            for part, text in ((("", tail), tail), ((space, letters), space + letters)):
-                if text and text not in known:
-                    known[text] = array("I", self.plain(*part)).tobytes()
-            if tail:
-                known[word] = known[space + letters] + known[tail]
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for word, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+    def _asked(self, part: str) -> bytes:
+        """The ids that the whole tokenizer gives for a part of a text."""
+        return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        plain = self.plain and _PLAIN.fullmatch(part)
+        if not plain:
+            ids = self._asked(part)
+        elif plain[2] == part:
+            ids = self.plain(part)
+        else:
+            ids = self[plain[1]] + self[plain[2]] + self[plain[3]]
+        self[part] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
@@ -115,14 +118,11 @@ class WordEncoder:
         """Encode a long text stretch by stretch, so that its words are never all in memory as objects."""
         start = 0
         while start < len(text):
+            if len(self) > _REMEMBERED:
+                self.clear()
             cut = _CUT.search(text, start + _STRETCH) if len(text) - start > _STRETCH else None
             end = cut.start() if cut else len(text)
-            words = _WORD.findall(text, start, end)
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                self._learn(set(words))
-                yield b"".join(map(self.known.__getitem__, words))
+            yield b"".join(map(self.__getitem__, _WORD.findall(text, start, end)))
             start = end
 
 
