@@ -255,3 +255,32 @@ def requested_forecasts(forecast: DataFrame, requests: DataFrame) -> DataFrame:
         "request_id", F.explode(F.sequence(F.lit(1), F.col("forecast_steps"))).alias("step"))
     return wanted.join(forecast, "step").select("request_id", F.col("step").cast("int"), "position",
                                                 "predicted_revenue")
+
+
+def backtest(series: DataFrame, key: str, steps: int = DEFAULT_STEPS, value_col: str = "revenue") -> DataFrame:
+    """Mean absolute error of each forecast over every series' last ``steps`` rows, made from the rows before them.
+
+    ``series`` carries positions and no null values. One row per series with a
+    training row: train_minutes, last_value_mae, linear_mae, arima_mae (null where
+    no model can be estimated) and best_model, the smallest error's, ties in that order.
+    """
+    rows = materialize(series)
+    sizes = rows.groupBy(F.col(key).alias("_key")).agg((F.count(F.lit(1)) - steps).alias("train_minutes")).where("train_minutes > 0")
+    split = materialize(rows.join(sizes, rows[key].eqNullSafe(sizes["_key"])).drop("_key"))
+    train = split.where("position < train_minutes").drop("train_minutes")
+    last = train.groupBy(key).agg(F.max_by(F.col(value_col).cast("double"), "position").alias("predicted_revenue"),
+                                  (F.max("position") + 1).alias("_n"))
+    last = last.select(key, F.explode(F.sequence("_n", F.col("_n") + steps - 1)).alias("position"), "predicted_revenue")
+    fitted = forecast_arima(train, [key], steps, value_col=value_col).where(F.col("method") != arima.LAST_VALUE)
+    models = {"last_value": last, "linear": forecast_linear(train, [key], steps, value_col), "arima": fitted}
+    made = None
+    for name, forecast in models.items():
+        part = forecast.select(F.col(key).alias("_key"), F.col("position").alias("_at"), "predicted_revenue", F.lit(name).alias("model"))
+        made = part if made is None else made.unionByName(part)
+    held_out = split.where("position >= train_minutes")
+    off = F.abs(F.col(value_col) - F.col("predicted_revenue"))
+    errors = held_out.join(made, held_out[key].eqNullSafe(made["_key"]) & (F.col("position") == F.col("_at"))).groupBy(
+        key, "train_minutes").agg(*[F.avg(F.when(F.col("model") == m, off)).alias(f"{m}_mae") for m in models])
+    ranked = F.array(*[F.when(F.col(f"{m}_mae").isNotNull(), F.struct(F.col(f"{m}_mae").alias("mae"), F.lit(k).alias("rank"), F.lit(m).alias("model")))
+                       for k, m in enumerate(models)])
+    return errors.withColumn("best_model", F.array_min(ranked)["model"])

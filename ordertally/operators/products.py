@@ -15,8 +15,10 @@ every request with every product:
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,3 +190,25 @@ def default_view(sales: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
         (F.col("rank") == 1).alias("is_best"),
         (F.col("rank") == last).alias("is_lowest"),
     )
+
+
+# The characters with Unicode's White_Space property.
+_BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def merged_names(sales: DataFrame) -> DataFrame:
+    """Per-product sales with spellings that differ in case, outer blanks or Unicode form merged into one product.
+
+    The spelling with the most orders names the product. The null product stays a
+    row of its own, without spellings.
+    """
+
+    def caseless(names: pd.Series) -> pd.Series:
+        decomposed = lambda text: unicodedata.normalize("NFD", text)
+        return names.map(lambda x: None if x is None else decomposed(decomposed(x.strip(_BLANKS)).casefold()))
+
+    matching = F.pandas_udf(caseless, "string")
+    first = F.min(F.struct((-F.col("total_orders")).alias("orders"), "product"))
+    return sales.groupBy(matching("product").alias("name")).agg(
+        first["product"].alias("product"), F.sort_array(F.collect_list("product")).alias("spellings"),
+        F.sum("total_sales").alias("total_sales"), F.sum("total_orders").alias("total_orders")).drop("name")

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertally.functions import orders as fx
+from ordertally.workspace import materialize
+
 PERCENTILES = (0.5, 0.9, 0.99)
 
 
@@ -60,3 +63,25 @@ def order_rate_percentiles(per_minute: DataFrame, qs: tuple[float, ...] = PERCEN
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("value"))
     return approx.select(F.explode(pairs).alias("p")).select(
         F.col("p.q").alias("q"), F.col("p.value").cast("bigint").alias("value"))
+
+
+def unusual_hours(clean: DataFrame) -> DataFrame:
+    """Hours in which a product's orders run far above or below its usual level for that hour of day.
+
+    ``expected`` is the mean count at that UTC hour over all days with an order
+    of any product, days without this product included. An hour is unusual when
+    it differs by more than three times the square root of ``expected``, compared
+    in whole numbers so that a difference of exactly that much never counts.
+    """
+    hourly = materialize(clean.groupBy("product", fx.bucket_start("timestamp", 3600).alias("start_time")).agg(
+        F.count(F.lit(1)).alias("order_count")).withColumn("day", fx.bucket_start("start_time", 86_400)))
+    days = hourly.agg(F.collect_set("day")).scalar()  # one entry per calendar day
+    usual = hourly.groupBy("product", (F.unix_micros("start_time") - F.unix_micros("day")).alias("hour")).agg(
+        F.sum("order_count").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct("day", "order_count"))).alias("counts")).withColumn("days", days)
+    each = usual.select("*", F.size("days").cast("long").alias("n"), F.explode("days").alias("day")).withColumn(
+        "order_count", F.coalesce(F.try_element_at("counts", F.col("day")), F.lit(0)).cast("long"))
+    apart = (F.col("order_count") * F.col("n") - F.col("total")).cast("decimal(18,0)")
+    return each.where(apart * apart > F.col("total") * F.col("n") * 9).select(
+        "product", F.timestamp_micros(F.unix_micros("day") + F.col("hour")).alias("start_time"), "order_count",
+        (F.col("total") / F.col("n")).alias("expected"), F.when(apart > 0, "high").otherwise("low").alias("direction"))

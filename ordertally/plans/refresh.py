@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from ordertally.operators import cleaning, metrics
-from ordertally.schemas import GOLD_SCHEMAS, GOLD_STAGING, ORDER_FIELDS, ORDERS_TABLE
+from ordertally.operators import cleaning, metrics, records
+from ordertally.schemas import GOLD_SCHEMAS, GOLD_STAGING, ORDER_FIELDS, ORDERS_TABLE, RECORD_KEY
 from ordertally.functions import orders as fx
 from ordertally.sources import tables
 from ordertally.workspace import materialize
@@ -209,3 +209,18 @@ def split_silver_rejects(messages: DataFrame, silver_path: str, rejects_path: st
     classified = materialize(cleaning.classify_records(messages).distinct())
     tables.overwrite_table(cleaning.silver_rows(classified), silver_path, fmt)
     tables.overwrite_table(cleaning.reject_rows(classified), rejects_path, fmt)
+
+
+def repair_rejects(spark: SparkSession, silver_path: str, rejects_path: str, fmt: str = "parquet") -> DataFrame:
+    """Move rejects whose order time is readable in another form to the silver table; return the moved rows.
+
+    Records that the silver table already holds are not appended again, so a
+    run that was interrupted between its two writes can simply be repeated.
+    """
+    rejects = materialize(tables.read_table(spark, rejects_path, fmt))
+    repaired = materialize(records.repaired_rows(rejects))
+    known = tables.read_table(spark, silver_path, fmt).select(*RECORD_KEY)
+    new = materialize(repaired.join(known, RECORD_KEY, "left_anti"))
+    tables.append_table(new, silver_path, fmt)
+    tables.overwrite_table(rejects.join(repaired.select(*RECORD_KEY), RECORD_KEY, "left_anti"), rejects_path, fmt)
+    return new

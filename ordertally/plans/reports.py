@@ -309,3 +309,30 @@ def insight_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     trend = metrics.staged_revenue_trend(staging).select("start_time", "revenue")
     growth = series.average_growth(series.pct_change(trend)).select("average_growth_pct")
     return insights.insight_messages(view, growth)
+
+
+ORDER_RATE_ALERTS_SQL = CLEAN_ORDERS_CTE + """,
+hours AS (
+  SELECT p.product, d.day + to_hours(h.hour) AS start_time, h.hour
+  FROM (SELECT DISTINCT product FROM clean) p, (SELECT DISTINCT date_trunc('day', ts) AS day FROM clean) d,
+       (SELECT unnest(range(24)) AS hour) h
+),
+counted AS (
+  SELECT h.product, h.start_time, h.hour, count(c.ts) AS order_count
+  FROM hours h LEFT JOIN clean c ON c.product IS NOT DISTINCT FROM h.product AND date_trunc('hour', c.ts) = h.start_time
+  GROUP BY ALL
+),
+usual AS (SELECT *, avg(order_count) OVER (PARTITION BY product, hour) AS expected FROM counted)
+SELECT product, start_time, order_count, expected, CASE WHEN order_count > expected THEN 'high' ELSE 'low' END AS direction
+FROM usual WHERE abs(order_count - expected) > 3 * sqrt(expected)
+"""
+
+
+def order_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a product's orders run far above or below its usual level for that hour of day."""
+    return rates.unusual_hours(cleaned(spark, data_dir))
+
+
+def merge_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalog, with spellings that differ in case, outer blanks or Unicode form as one product."""
+    return products.merged_names(product_sales(spark, data_dir))

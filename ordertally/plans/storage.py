@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertally.operators import cleaning, metrics
+from ordertally.operators import cleaning, metrics, records
 from ordertally.plans import inputs, refresh, reports
 from ordertally.schemas import CLEAN_ORDER, ORDERS_TABLE, PRODUCT_SALES
 from ordertally.sources import messages as bus
 from ordertally.sources import tables
-from ordertally.workspace import run_folder
+from ordertally.workspace import materialize, run_folder
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +63,29 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, rejects = f"{root}/silver", f"{root}/rejects"
     refresh.split_silver_rejects(inputs.messages(spark, data_dir), silver, rejects)
     return tables.read_table(spark, silver).select(*cleaning.SILVER_COLUMNS)
+
+
+def repair_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the records into silver and rejects tables, then recover rejects with a readable order time."""
+    root = run_folder(spark, "repair_rejects")
+    silver, rejects = f"{root}/silver", f"{root}/rejects"
+    refresh.split_silver_rejects(inputs.messages(spark, data_dir), silver, rejects)
+    return refresh.repair_rejects(spark, silver, rejects)
+
+
+def collapse_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write orders that were sent several times once, and every suppressed copy to a table of its own."""
+    root = run_folder(spark, "collapse_retries")
+    sent = materialize(records.cleaned_with_body(inputs.messages(spark, data_dir)))
+    orders = materialize(records.without_retries(sent))
+    tables.overwrite_table(orders.select(*cleaning.SILVER_COLUMNS, "retries"), f"{root}/orders")
+    tables.overwrite_table(records.suppressed_copies(sent, orders), f"{root}/suppressed")
+    return tables.read_table(spark, f"{root}/orders")
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit each bus partition for lost and repeated records, and write every missing range of offsets to a table."""
+    path = f"{run_folder(spark, 'ingest_audit')}/missing_ranges"
+    blocks = materialize(records.received_blocks(inputs.messages(spark, data_dir)))
+    tables.overwrite_table(records.missing_ranges(blocks), path)
+    return records.audit(blocks, tables.read_table(spark, path))

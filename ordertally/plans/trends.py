@@ -158,3 +158,9 @@ def forecast_timeline(spark: SparkSession, data_dir: str, steps: int = forecast.
     trend = materialize(positioned_trend(spark, data_dir))
     ahead = forecast.forecast_arima(trend, [], steps)
     return forecast.timeline(trend, ahead)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the revenue forecasts on each product's held-out last ten minutes, and the best model for it."""
+    trend = reports.product_revenue_trend(spark, data_dir).where("revenue is not null")
+    return forecast.backtest(series.with_position(trend, ["product"]).select("product", "position", "revenue"), "product")
