@@ -44,14 +44,14 @@ def load_tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The character by which byte-level tokenizers write each byte: itself if printable, else the next from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     return {b: 256 + k for k, b in enumerate(others)}
 
 
-_BYTE_LETTERS = _byte_letters()
+_BYTE_LETTERS = byte_letters()
 
 
 class WordEncoder(dict):

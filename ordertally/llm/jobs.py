@@ -1,8 +1,8 @@
 """Text preparation jobs over a data folder, each ``f(spark, data_dir) -> DataFrame``.
 
 A data folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html) as Parquet
-tables. Tokenizer files come from the folder TOKENIZER_DIR names.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings``
+(vec_id, embedding) as Parquet tables. Tokenizer files come from the folder TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordertally.llm import (
     addressable_codes, containment, lattice_likelihood, main_text, near_duplicates, packing, quality_rules, secret_scan,
-    sharding, token_counts,
+    sharding, token_alignment, token_counts, whitening,
 )
 from ordertally.llm.encoding import tokenizer_file
 from ordertally.llm.samples import sample_of
@@ -92,3 +92,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies by two-word shingles, and whether it is the one to keep."""
     groups = near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"), words=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def aligned_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, with a digest of the groups between common ends."""
+    aligned = token_alignment.aligned_tokens(
+        table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"),
+        digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on the 32 whitened components of largest variance; null where a deviation exceeds 64 bits."""
+    found = whitening.whitened(table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
