@@ -1,19 +1,10 @@
-"""Revenue forecasts: ARIMA(p, 1, q) estimated with Spark aggregates, and a least-squares line.
-
-The ARIMA estimator (Hannan-Rissanen) runs on every series at once without
-ever holding a series in one task or one group:
-
-1. each series is differenced and lagged with block-partitioned windows
-   (``series.with_lags``): a row carries its last ``long_ar + q`` differences;
-2. a long autoregression per series is fitted from *summed* normal equations
-   -- a distributed aggregate of products of lags, one small row per series --
-   and solved in numpy (``mapInPandas`` over those rows);
-3. its residuals estimate the innovations: every row computes its own and its
-   ``q`` previous ones from the differences it carries, with no further shuffle;
-4. the differences are regressed on their own ``p`` lags and ``q`` lagged
-   innovations, again from summed normal equations;
-5. the fitted coefficients, projected to be stationary and invertible, roll
-   the series' last values forward ``steps`` positions.
+"""Revenue forecasts: ARIMA(p, 1, q) by exact likelihood, and a least-squares line.
+
+Every series is read as a sorted stream of rows, all series in parallel. A task
+keeps the first ``HELD`` differences of a series in memory and finds the
+likeliest coefficients there. A longer series streams through the filter, which
+needs the same few numbers however long it is: each pass scores a set of
+candidates, and the next one continues from what the last one learned.
 
 Forecast steps are positions, not timestamps: a step is the next observed
 (non-empty) bucket, as the series itself ignores gaps. ``position`` of step s
@@ -23,16 +14,16 @@ is n - 1 + s for a series of n rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from ordertally.functions import arima
-from ordertally.operators import series as series_ops
 from ordertally.workspace import materialize
 
 # The per-series numpy steps travel with the tasks by value: workers need not have this package installed.
@@ -40,156 +31,124 @@ cloudpickle.register_pickle_by_value(arima)
 
 DEFAULT_STEPS = 10
 DEFAULT_ORDER = (2, 1, 2)
-LONG_AR = 5
+HELD = 1 << 16
 _SERIES = "_series"
 
 
-def _upper_pairs(dim: int) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(dim) for j in range(i, dim)]
-
-
-def _normal_equations(rows: DataFrame, keys: list[str], regressors: list[str], target: str) -> DataFrame:
-    """Per key: sums of products of regressors (upper triangle) and with the target, and the row count."""
-    r = [F.col(c) for c in regressors]
-    return rows.groupBy(*keys).agg(
-        F.array(*[F.sum(r[i] * r[j]) for i, j in _upper_pairs(len(r))]).alias("_xx"),
-        F.array(*[F.sum(x * F.col(target)) for x in r]).alias("_xy"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
-
-
-def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on the series keys, matching null keys too (the null product is a series of its own)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[F.col(c) for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def _key_fields(df: DataFrame, keys: list[str]) -> list[StructField]:
-    return [df.schema[k] for k in keys]
+class _Reader:
+    """Fits one series from its values in order, given in pieces; null values are left out."""
+
+    def __init__(self, order: tuple[int, int], steps: int, held: int, search: list[float] | None, predicted: list[float] | None):
+        self.search = arima.Search.resumed(*order, search, predicted) if search else arima.Search(*order)
+        self.steps, self.limit = steps, held
+        self.rows, self.last, self.pieces, self.count = 0, None, [], 0
+        self.passing: arima.Filter | None = None
+
+    def read(self, values: np.ndarray) -> None:
+        self.rows += len(values)
+        values = values[~np.isnan(values)]
+        if not len(values):
+            return
+        z = np.diff(values) if self.last is None else np.diff(values, prepend=self.last)
+        self.last, self.count = float(values[-1]), self.count + len(z)
+        self.pieces.append(z)
+        if self.passing is None and self.count > self.limit:
+            self.passing = self.search.filter()
+        if self.passing is not None:
+            self.passing.update(np.concatenate(self.pieces))
+            self.pieces = []
+
+    def result(self) -> tuple:
+        """Rows, search state if another pass is needed, coefficients, method and forecasts."""
+        size = self.search.p + self.search.q
+        if self.passing is not None:
+            self.search.learn(self.passing, self.last, self.steps)
+            if not self.search.done:
+                return self.rows, self.search.state(), None, None, "", self.search.predicted.tolist()
+        else:
+            z = np.concatenate([np.zeros(0), *self.pieces])
+            if len(z) <= size or not z.any():  # fewer differences than there are numbers to estimate, or all alike
+                return self.rows, None, None, None, arima.LAST_VALUE, [self.last] * self.steps
+            while not self.search.done:
+                reading = self.search.filter()
+                reading.update(z)
+                self.search.learn(reading, self.last, self.steps)
+        ar, ma = arima.coefficients(self.search.best, self.search.p)
+        label = f"arima({self.search.p},1,{self.search.q})"
+        return self.rows, None, ar.tolist(), ma.tolist(), label, self.search.predicted.tolist()
 
 
 def fit_arima(series: DataFrame, keys: list[str] | None = None, steps: int = DEFAULT_STEPS,
-              order: tuple[int, int, int] = DEFAULT_ORDER, value_col: str = "revenue",
-              long_ar: int = LONG_AR) -> DataFrame:
-    """Fitted ARIMA(p, 1, q) per series and its ``steps`` point forecasts.
+              order: tuple[int, int, int] = DEFAULT_ORDER, value_col: str = "revenue", held: int = HELD) -> DataFrame:
+    """The likeliest ARIMA(p, 1, q) of every series and its ``steps`` point forecasts.
 
     ``series`` has the keys, ``position`` and the value; null values are left
     out of the fit. Returns per key: ``n`` (rows), ``ar``, ``ma``, ``method``
-    and ``predicted`` (an array of ``steps`` forecasts). A series too short or
-    too flat to fit repeats its last value, with ``method = last_value``.
+    and ``predicted`` (an array of ``steps`` forecasts). A constant series, and
+    one with no more differences than p + q, repeats its last value, with
+    ``method = last_value``. A series without values gives no row.
     """
     p, d, q = order
     if d != 1:
         raise ValueError("only first differences (d = 1) are supported")
     keys = list(keys or [])
     group = keys or [_SERIES]
-    m = max(int(long_ar), p + q)
-    steps = int(steps)
-
     base = series if keys else series.withColumn(_SERIES, F.lit(0))
-    base = materialize(base.select(*group, "position", F.col(value_col).cast("double").alias("_y")))
-    sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    values = base.where(F.col("_y").isNotNull()).select(*group, F.col("position").alias("_t"), "_y")
-
-    # Differences z and enough of their lags that every row also yields its own innovations:
-    # the innovation j rows back needs the differences j .. j + m rows back.
-    depth = m + q
-    lagged = series_ops.with_lags(values, group, "_t", "_y", depth + 1, series_ops.position_blocks("_t"),
-                                  prefix="_yl", store=False)
-    diffs = [F.when(F.col("has__yl1"), F.col("_y") - F.col("_yl1")).alias("_z0")]
-    diffs += [F.when(F.col(f"has__yl{k + 1}"), F.col(f"_yl{k}") - F.col(f"_yl{k + 1}")).alias(f"_z{k}")
-              for k in range(1, depth + 1)]
-    rows = materialize(lagged.select(*group, "_t", "_y", *diffs))
-
-    # 1. Long autoregression on the differences; its residuals estimate the innovations.
-    long_cols = [f"_z{k}" for k in range(1, m + 1)]
-    complete = rows.where(F.col("_z0").isNotNull() & F.col(f"_z{m}").isNotNull())
-    eq1 = _normal_equations(complete, group, long_cols, "_z0")
-    coef_schema = StructType(_key_fields(eq1, group) + [StructField("_a", ArrayType(DoubleType()), True)])
-
-    def solve_long(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for xx, xy, n_rows in zip(pdf["_xx"], pdf["_xy"], pdf["_rows"]):
-                a = None
-                if n_rows > m:
-                    a = arima.solve(np.asarray(xx, float), np.asarray(xy, float), m)
-                out.append(None if a is None else [float(v) for v in a])
-            yield pdf[group].assign(_a=out)
-
-    long_fit = eq1.select(*group, "_xx", "_xy", "_rows").mapInPandas(solve_long, coef_schema)
-
-    def innovation(j: int) -> Column:
-        fitted = F.lit(0.0)
-        for i in range(1, m + 1):
-            fitted = fitted + F.col("_a")[i - 1] * F.col(f"_z{j + i}")
-        return (F.col(f"_z{j}") - fitted).alias(f"_e{j}")
-
-    with_e = _join_keys(rows, long_fit, group, "left").select(
-        *group, "_t", "_y", *[f"_z{k}" for k in range(0, p + 1)], *[innovation(j) for j in range(0, q + 1)])
-
-    # 2. ARMA regression: differences on their p lags and the q lagged innovations.
-    arma_cols = [f"_z{k}" for k in range(1, p + 1)] + [f"_e{k}" for k in range(1, q + 1)]
-    usable = with_e.where(F.col("_z0").isNotNull())
-    for c in arma_cols:
-        usable = usable.where(F.col(c).isNotNull())
-    eq2 = _normal_equations(usable, group, arma_cols, "_z0")
-    tail_cols = {"y_last": "_y"}
-    tail_cols.update({f"z{k}": f"_z{k}" for k in range(0, p)})
-    tail_cols.update({f"e{k}": f"_e{k}" for k in range(0, q)})
-    last = with_e.groupBy(*group).agg(
-        F.max_by(F.struct(*[F.col(src).alias(dst) for dst, src in tail_cols.items()]), "_t").alias("_last"))
-    last = last.select(*group, *[F.col(f"_last.{dst}").alias(dst) for dst in tail_cols])
-    table = _join_keys(_join_keys(last, eq2, group, "left"), sizes, group)
-
-    fit_schema = StructType(_key_fields(table, group) + [
-        StructField("n", LongType(), False),
-        StructField("ar", ArrayType(DoubleType()), True),
-        StructField("ma", ArrayType(DoubleType()), True),
-        StructField("method", StringType(), False),
-        StructField("predicted", ArrayType(DoubleType()), False),
-    ])
-    label = f"arima({p},1,{q})"
-    dim = p + q
-
-    def solve_arma(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            ars, mas, methods, paths = [], [], [], []
-            for _, row in pdf.iterrows():
-                y_last = float(row["y_last"])
-                rows_used = row["rows"]
-                beta = None
-                if dim and pd.notna(rows_used) and rows_used > dim:
-                    beta = arima.solve(np.asarray(row["xx"], float), np.asarray(row["xy"], float), dim)
-                z_tail = [row["z0"]] + [row[f"z{k}"] for k in range(1, p)]
-                e_tail = [row["e0"]] + [row[f"e{k}"] for k in range(1, q)]
-                usable_tail = all(pd.notna(v) and np.isfinite(v) for v in z_tail[:p] + e_tail[:q])
-                if beta is not None and usable_tail:
-                    ar = arima.stationary(beta[:p])
-                    ma = arima.invertible(beta[p:])
-                    path = arima.forecast_path(y_last, [float(v) for v in z_tail[:p]],
-                                               [float(v) for v in e_tail[:q]], ar, ma, steps)
-                    if np.isfinite(path).all():
-                        ars.append([float(v) for v in ar])
-                        mas.append([float(v) for v in ma])
-                        methods.append(label)
-                        paths.append([float(v) for v in path])
-                        continue
-                ars.append(None)
-                mas.append(None)
-                methods.append(arima.LAST_VALUE)
-                paths.append([y_last] * steps)
-            yield pdf[group + ["n"]].assign(ar=ars, ma=mas, method=methods, predicted=paths)
-
-    per_series = table.select(*group, "n", *tail_cols, F.col("_xx").alias("xx"), F.col("_xy").alias("xy"),
-                              F.col("_rows").alias("rows"))
-    fitted = per_series.mapInPandas(solve_arma, fit_schema)
-    return fitted.drop(_SERIES) if not keys else fitted
+    values = base.select(*group, F.col("position").alias("_t"), F.col(value_col).cast("double").alias("_y"))
+    empty = [F.lit(None).cast("array<double>").alias(name) for name in ("_search", "_predicted")]
+    fields = [(k, values.schema[k].dataType.simpleString()) for k in group]
+    schema = ", ".join(f"`{k}` {kind}" for k, kind in fields) + (
+        ", n long, _search array<double>, ar array<double>, ma array<double>, method string, predicted array<double>")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, reader, types = None, None, None
+        finished: list[tuple] = []
+
+        def table() -> pa.RecordBatch:
+            numbers = pa.list_(pa.float64())
+            columns = list(zip(*finished)) or [()] * (len(group) + 6)
+            kinds = [*types, pa.int64(), numbers, numbers, numbers, pa.string(), numbers]
+            finished.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, kinds)], [*group, "n", "_search", "ar", "ma", "method", "predicted"])
+
+        for batch in batches:
+            types = [batch.schema.field(k).type for k in group]
+            found = batch.column("_y").to_numpy(zero_copy_only=False).astype(float)
+            at = 0
+            for key, rows in groupby(zip(*(batch.column(k).to_pylist() for k in group))):
+                end = at + sum(1 for _ in rows)
+                start = at
+                if reader is None or key != current:
+                    if reader is not None and reader.last is not None:
+                        finished.append((*current, *reader.result()))
+                    state = batch.column("_search")[at].as_py()  # a resumed series begins with what is known of it
+                    reader = _Reader((p, q), steps, held, state, batch.column("_predicted")[at].as_py())
+                    current, start = key, at + bool(state)
+                reader.read(found[start:end])
+                at = end
+            if len(finished) > 1000:
+                yield table()
+        if reader is not None and reader.last is not None:
+            finished.append((*current, *reader.result()))
+        if finished:
+            yield table()
+
+    # Fitting takes far longer than its few bytes suggest, so the tasks are not merged by size.
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    done, waiting = [], values.select("*", *empty)
+    while True:
+        ordered = waiting.repartition(tasks, *group).sortWithinPartitions(*group, "_t")
+        fitted = materialize(ordered.mapInArrow(fit, schema))
+        done.append(fitted.where(F.col("_search").isNull()))
+        longer = fitted.where(F.col("_search").isNotNull())
+        if longer.isEmpty():
+            break
+        states = longer.select(*group, F.lit(-1).cast("long").alias("_t"), F.lit(None).cast("double").alias("_y"), "_search",
+                               F.col("predicted").alias("_predicted"))
+        same = reduce(lambda x, y: x & y, [values[k].eqNullSafe(longer[k]) for k in group])
+        waiting = states.unionByName(values.join(longer, same, "left_semi").select("*", *empty))
+    return reduce(DataFrame.unionByName, done).drop("_search", *([] if keys else [_SERIES]))
 
 
 def forecast_arima(series: DataFrame, keys: list[str] | None = None, steps: int = DEFAULT_STEPS,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.operators import forecast, insights, metrics, products, series
+from ordertally.operators import forecast, insights, metrics, products, ranges, series
 from ordertally.plans import inputs, reports, trends
 from ordertally.workspace import materialize
 
@@ -63,6 +63,20 @@ SELECT request_id,
 FROM selection GROUP BY request_id
 """
 
+REQUEST_MOVING_AVERAGE_SQL = reports.CLEAN_ORDERS_CTE + """
+, asked AS (SELECT request_id, any_value(products) AS products FROM view_requests GROUP BY request_id),
+spans AS (SELECT DISTINCT request_id, range_start, range_end FROM view_ranges),
+trend AS (
+  SELECT a.request_id, date_trunc('minute', c.ts) AS start_time, CAST(SUM(c.revenue) AS BIGINT) AS revenue
+  FROM asked a LEFT JOIN spans s ON s.request_id = a.request_id
+  JOIN clean c ON (a.products IS NULL OR len(a.products) = 0 OR list_contains(a.products, c.product))
+    AND (s.range_start IS NULL OR date_trunc('minute', c.ts) >= s.range_start)
+    AND (s.range_end IS NULL OR date_trunc('minute', c.ts) < s.range_end)
+  GROUP BY 1, 2)
+SELECT request_id, start_time, revenue, CASE WHEN COUNT(revenue) OVER w = 3 THEN AVG(revenue) OVER w END AS moving_avg
+FROM trend WINDOW w AS (PARTITION BY request_id ORDER BY start_time ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct requests, stored once: every branch of a job reads them instead of re-reading and de-duplicating."""
@@ -124,3 +138,10 @@ def request_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         ahead = forecast.forecast_arima(trends.positioned_trend(spark, data_dir), [], int(horizon))
     return forecast.requested_forecasts(ahead, requests)
+
+
+def request_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: the revenue trend of its products over its time range, with a three-row moving average."""
+    minutes = metrics.gold_staging(reports.cleaned(spark, data_dir))
+    wanted = ranges.ranged_requests(inputs.requests(spark, data_dir), inputs.ranges(spark, data_dir))
+    return ranges.request_trends(minutes, wanted)

@@ -1,19 +1,20 @@
 """The input tables of a data folder, read with their declared schemas.
 
 A data folder holds ``order_messages`` (a message-bus export), ``silver_orders``
-(the orders table an ingest appended) and ``view_requests`` (dashboard
-requests), one Parquet table each.
+(the orders table an ingest appended), ``view_requests`` (dashboard requests)
+and ``view_ranges`` (the time ranges they look at), one Parquet table each.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertally.schemas import BUS_RECORD, ORDERS_TABLE, VIEW_REQUEST
+from ordertally.schemas import BUS_RECORD, ORDERS_TABLE, VIEW_RANGE, VIEW_REQUEST
 
 MESSAGES = "order_messages"
 ORDERS = "silver_orders"
 REQUESTS = "view_requests"
+RANGES = "view_ranges"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,3 +35,8 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard requests: product filter, sort, top-N and forecast horizon per request."""
     return spark.read.schema(VIEW_REQUEST).parquet(table_path(data_dir, REQUESTS))
+
+
+def ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time range each dashboard request looks at; an open side is null."""
+    return spark.read.schema(VIEW_RANGE).parquet(table_path(data_dir, RANGES))

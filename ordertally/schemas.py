@@ -75,6 +75,14 @@ VIEW_REQUEST = StructType(
     ]
 )
 
+VIEW_RANGE = StructType(
+    [
+        StructField("request_id", LongType(), True),
+        StructField("range_start", TimestampType(), True),
+        StructField("range_end", TimestampType(), True),
+    ]
+)
+
 # Gold tables: the schemas the serving layer reads.
 TOTAL_REVENUE = StructType([StructField("total_revenue", LongType(), True)])
 PRODUCT_SALES = StructType(

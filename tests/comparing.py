@@ -13,7 +13,7 @@ def duck(data_dir: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("silver_orders", "order_messages", "view_requests"):
+    for t in ("silver_orders", "order_messages", "view_requests", "view_ranges"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
 
