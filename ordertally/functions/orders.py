@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from ordertally.schemas import ORDER_BODY
 
+_MARK = "_end_of_body"
+
 # The only order-time text accepted: date, a blank, time, and an optional dot with one to six digits.
 ORDER_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
 # Wire format of the order time: zone-less text, always six fraction digits when we write it.
@@ -34,17 +37,26 @@ def decoded_body(value: str | Column = "value") -> Column:
 
 def is_json_object(text: str | Column) -> Column:
     """True when the text is one JSON object; false for null, empty, broken or non-object JSON."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    return parsed_body(text).isNotNull()
 
 
 def parsed_body(text: str | Column) -> Column:
-    """The five order fields parsed with the fixed schema.
+    """The five order fields parsed with the fixed schema; null unless the text is one JSON object and nothing else.
+
+    Permissive within the object: a field of the wrong JSON type (a decimal or
+    quoted price, a price beyond 32 bits) is null and the other fields are kept.
+    String fields take a JSON number's digits. Unknown fields are ignored.
 
-    Permissive: a field of the wrong JSON type (a decimal or quoted price, a
-    price beyond 32 bits) is null and the other fields are kept. String fields
-    take a JSON number's digits. Unknown fields are ignored.
+    The parser stops after the first value and would overlook what follows. So
+    the text is read as the first of two elements of an array, and counts only
+    if the mark in the second one is found too.
     """
-    return F.from_json(_col(text), ORDER_BODY)
+    marked = StructType([*ORDER_BODY.fields, StructField(_MARK, IntegerType())])
+    pair = F.from_json(
+        F.concat(F.lit("["), _col(text), F.lit(f',{{"{_MARK}":1}}]')), ArrayType(marked),
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    alone = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (p[1][_MARK] == 1))  # keeps the parse a single one
+    return F.get(F.get(alone, 0), 0).dropFields(_MARK)
 
 
 def order_time(text: str | Column = "timestamp") -> Column:

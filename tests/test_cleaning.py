@@ -150,3 +150,23 @@ def test_encoded_body_round_trips(spark, dirty_clean):
     left = sorted(tuple(r) for r in dirty_clean.select(*fields).collect())
     right = sorted(tuple(r) for r in reparsed.select(*fields).collect())
     assert left == right
+
+
+# Made-up bodies: what stands around or inside an order decides whether it is one.
+BODY = '{"order_id": 7, "product": "mug", "price": 5, "quantity": 2, "timestamp": "2026-03-02 10:00:00.5"}'
+NOT_ORDERS = [
+    BODY + " xyz", BODY + BODY, f"{BODY}, {BODY}", BODY + "]", BODY + "] xyz", BODY + "}", BODY.replace('"', "'"), f"[{BODY}]", "[]", "null", "7",
+    '"text"', "", " ", BODY[:-1], BODY.replace("5,", "NaN,"), "{", "}",
+]
+
+
+def test_only_a_single_json_object_is_an_order(spark):
+    texts = [BODY, f"\n {BODY} ", "{}", BODY.replace("5,", "9.5,"), *NOT_ORDERS, None]
+    rows = spark.createDataFrame([("t", 0, k, None if t is None else bytearray(t, "utf-8")) for k, t in enumerate(texts)],
+                                 "topic string, partition int, offset bigint, value binary")
+    parsed = {r.offset: (r.order_id, r["product"], r.price, r.quantity) for r in cleaning.parse_messages(rows).collect()}
+    assert [parsed[k] for k in range(4)] == [("7", "mug", 5, 2), ("7", "mug", 5, 2), (None,) * 4, ("7", "mug", None, 2)]
+    assert {texts[k] for k in range(4, len(texts)) if parsed[k] != (None,) * 4} == set()
+    outcomes = {r.offset: r.outcome for r in cleaning.record_outcomes(rows).collect()}
+    assert [outcomes[k] for k in range(4)] == ["ok", "ok", "missing_timestamp", "ok"]
+    assert {texts[k] for k in range(4, len(texts)) if outcomes[k] != "bad_body"} == set()
