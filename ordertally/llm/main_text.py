@@ -6,6 +6,10 @@ children's densities and is highest where long, link-poor paragraphs stand
 side by side: around the article. The lowest density on the way from there to
 the page's body is the threshold above which neighbouring parts belong to the
 article too.
+
+Class names such as "sidebar" or "comments" hint at other parts of a page, but
+also occur on the wrappers of articles. They remove an element only where the
+densest text lies outside it.
 """
 
 from __future__ import annotations
@@ -13,13 +17,15 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# A quote without its partner counts as any other character of a tag, and no tag reaches over the next one's start.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*'|[\"'])*+)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?=[\s=/]|$)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title xmp iframe noembed noframes".split())
@@ -33,53 +39,55 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _ASIDE = set("head nav aside footer form script style noscript template svg button select textarea title iframe dialog menu "
              "object canvas math audio video xmp noembed noframes".split())
 #: Words in an element's class, id or role that name other parts of a page.
-_ASIDE_WORDS = set(
+_OTHER_WORDS = set(
     "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "gdpr notice notices alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs pagination pager "
-    "sidebar aside widget footer masthead header topbar toolbar comment comments disqus respond replies reply discussion "
-    "share sharing social related recommended newsletter subscribe subscription signup login search contentinfo "
-    "complementary".split())
+    "sidebar aside widget footer masthead header topbar toolbar share sharing social related recommended newsletter "
+    "subscribe subscription signup login search contentinfo complementary".split())
+_COMMENT_WORDS = set("comment comments disqus respond replies reply discussion".split())
 _REGION = {"article", "main"}
+_OTHER, _COMMENTS = 1, 2
 
 
 class Element:
     """An element of the page with its children (elements and texts) and its density."""
 
-    __slots__ = ("tag", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "aside", "named", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Element | None, aside: bool = False, named: int = 0):
+        self.tag, self.parent, self.aside, self.named = tag, parent, aside, named
         self.parts: list[Element | str] = []
         self.density = self.sum = 0.0
 
 
-def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in _ASIDE:
-        return True
-    if tag == "header":  # a page's header, unless it opens the article itself
-        at: Element | None = parent
-        while at and at.tag not in _REGION:
-            at = at.parent
-        if at is None:
-            return True
-    if tag in ("html", "body") or not attributes:
-        return False
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name == "style":
-            if re.search(r"display\s*:\s*none", value):
-                return True
-        elif _ASIDE_WORDS.intersection(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+def _is_hidden(attributes: list[tuple[str, str]]) -> bool:
+    return any(
+        name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value)
+        for name, value in attributes)
+
+
+def _named(attributes: list[tuple[str, str]], in_region: bool) -> int:
+    """Which other part of a page an element's names hint at; a header inside an article is the article's own."""
+    words = {word for name, value in attributes if name in ("class", "id", "role") for word in re.split(r"[^a-z]+", value)}
+    if _COMMENT_WORDS & words:
+        return _COMMENTS
+    return _OTHER if (_OTHER_WORDS - {"header"} if in_region else _OTHER_WORDS) & words else 0
 
 
 def parse(page: str) -> Element:
-    """The page's elements as a tree; unclosed and stray tags are tolerated."""
+    """The page's elements as a tree; unclosed and stray tags are tolerated, in time that grows with the page only."""
     root = at = Element("html", None)
+    open_: Counter = Counter()  # tags of the elements around the current place
     place = 0
+
+    def leave(to: Element) -> Element:
+        """Close all elements up to and including ``to``."""
+        inner = at
+        while inner is not to.parent:
+            open_[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     while True:
         token = _TOKEN.search(page, place)
         if text := page[place:token.start() if token else len(page)]:
@@ -91,27 +99,32 @@ def parse(page: str) -> Element:
             continue
         tag = token[2].lower()
         if token[1]:
-            to: Element | None = at
-            while to and to.tag != tag:
-                to = to.parent
-            if to and to.parent:
-                at = to.parent
+            if open_[tag]:
+                to = at
+                while to.tag != tag:
+                    to = to.parent
+                at = leave(to)
             continue
         if tag == "html":
             continue
         closed = _ENDS.get(tag) or (set() if tag in _INLINE else {"p"})
-        to = at
-        while to.parent and (to.tag in _INLINE or to.tag in closed):
-            if to.tag in closed:
-                at = to.parent
-            to = to.parent
-        element = Element(tag, at, _is_aside(tag, token[3], at))
+        if any(open_[other] for other in closed):
+            to, last = at, None
+            while to.parent and (to.tag in _INLINE or to.tag in closed):
+                last = to if to.tag in closed else last
+                to = to.parent
+            at = leave(last) if last else at
+        attributes = [(name.lower(), value.strip("\"'").lower()) for name, value in _ATTRIBUTE.findall(token[3])]
+        in_region = any(open_[region] for region in _REGION)
+        aside = tag in _ASIDE or tag == "header" and not in_region or tag != "body" and _is_hidden(attributes)
+        element = Element(tag, at, aside, 0 if tag == "body" else _named(attributes, in_region))
         at.parts.append(element)
         if tag in _RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(page, place)
             place = end.start() if end else len(page)
         if tag not in _VOID:
             at = element
+            open_[tag] += 1
 
 
 def in_order(root: Element) -> list[Element]:
@@ -149,17 +162,45 @@ def measure(root: Element) -> list[Element]:
     return elements
 
 
+def path_to(element: Element | None) -> list[Element]:
+    """An element and all that it lies in, innermost first."""
+    path = []
+    while element:
+        path.append(element)
+        element = element.parent
+    return path
+
+
+def densest(elements: list[Element]) -> Element:
+    return max(elements, key=lambda e: (e.sum, e.density))
+
+
+def set_aside(root: Element) -> None:
+    """Leave out elements that are named like another part of a page, unless the article lies in them.
+
+    Comments can be longer than what they are about. They are known from where
+    the page's first heading, main or article element is not; every other part
+    from where the densest text is not.
+    """
+    elements = in_order(root)
+    opening = {e.tag: e for e in reversed(elements) if e.tag == "h1" or e.tag in _REGION}
+    around = {id(e) for first in opening.values() for e in path_to(first)}
+    for e in elements:
+        e.aside = e.named == _COMMENTS and id(e) not in around
+    around = {id(e) for e in path_to(densest(measure(root)))}
+    for e in in_order(root):
+        e.aside = e.named == _OTHER and id(e) not in around
+
+
 def article(root: Element) -> Element:
     """The element that holds the article.
 
     Starts at the highest density sum, moves up to an enclosing article or main
     element, and else as long as a neighbour is as dense as the threshold.
     """
-    elements = measure(root)
-    best = max(elements, key=lambda e: (e.sum, e.density))
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    set_aside(root)
+    best = densest(measure(root))
+    path = path_to(best)
     named = [e for e in path if e.tag in _REGION]
     if named:
         return named[-1]
@@ -208,7 +249,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """The main text of every page.
 
     ``pages`` has page_id, url and html. Returns page_id, url, text and n_chars
-    (its code points), one row per row of ``pages``.
+    (its code points), one row per row of ``pages``, repeated rows included.
+    Null, empty and textless pages have an empty text; an empty table gives no
+    rows, and other columns are left out.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

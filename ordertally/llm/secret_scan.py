@@ -66,16 +66,22 @@ def pattern_spans(text: Column) -> Column:
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """Labelled samples for the models: the secrets that the patterns find (random), and the words of texts without any."""
-    text = F.coalesce("text", F.lit(""))
-    seen = docs.select(text.alias("text")).withColumn("spans", pattern_spans(F.col("text")))
-    secret = seen.where(F.size("spans") > 0).select(
-        F.explode(F.concat(
-            F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)))
-        ).alias("string"), F.lit(True).alias("random"))
-    plain = seen.where(F.size("spans") == 0).select(
+    """Labelled samples for the models: words of texts without secrets, and ten random strings per text.
+
+    The random ones are digests written in base 64: every character is as likely
+    as any other, and the same texts give the same samples.
+    """
+    seen = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    plain = seen.where(F.size(pattern_spans(F.col("text"))) == 0).select(
         F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("string"), F.lit(False).alias("random"))
-    return secret.where(F.length("string") >= 6).unionAll(plain)
+    digest = lambda k: F.rtrim(F.base64(F.unhex(F.sha2(F.concat(k.cast("string"), F.sha2("text", 256)), 256))), F.lit("="))
+    random = seen.select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(10)), digest)).alias("string"), F.lit(True).alias("random"))
+    return random.unionAll(plain)
+
+
+def codes_of(string: Column) -> Column:
+    """The character codes of an ASCII string, which is taken apart only once."""
+    return F.transform(F.split(string, ""), F.ascii)
 
 
 def likelihood_ratios(samples: DataFrame) -> list[float]:
@@ -85,10 +91,10 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     by 128 * first + second. Characters start evenly likely in both models, so
     a table without samples says nothing.
     """
-    pairs = samples.where(F.length("string") > 1).select(
-        "random", "string", F.explode(F.sequence(F.lit(1), F.length("string") - 1)).alias("i"))
-    code = lambda at: F.ascii(F.substring("string", at, F.lit(1)))
-    counts = pairs.groupBy("random", code(F.col("i")).alias("a"), code(F.col("i") + 1).alias("b")).count()
+    codes = samples.where(F.length("string") > 1).select("random", codes_of(F.col("string")).alias("codes"))
+    pairs = codes.select("random", F.explode(F.transform("codes", lambda a, i: F.struct(
+        a.alias("a"), F.get("codes", i + 1).alias("b")))).alias("pair")).where("pair.b is not null")
+    counts = pairs.groupBy("random", F.col("pair.a").alias("a"), F.col("pair.b").alias("b")).count()
     seen: dict[tuple[bool, int, int], int] = {}
     after: dict[tuple[bool, int], int] = defaultdict(int)
     alone: dict[tuple[bool, int], int] = defaultdict(int)
@@ -111,10 +117,9 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
 def random_spans(text: Column, ratios: list[float], margin: float) -> Column:
     """Strings of 20 or more characters whose transitions favour the random model by more than ``margin``."""
     table = F.expr("cast(split('" + ",".join(f"{x:.3f}" for x in ratios) + "', ',') as array<double>)")
-    code = lambda s, at: F.ascii(F.substring(s, at, F.lit(1)))
-    ratio = lambda s: F.aggregate(
-        F.sequence(F.lit(1), F.length(s) - 1), F.lit(0.0),
-        lambda total, i: total + F.get(table, code(s, i) * _CODES + code(s, i + 1)))
+    ratio = lambda s: bound(codes_of(s), lambda codes: F.aggregate(
+        F.sequence(F.lit(1), F.size(codes) - 1), F.lit(0.0),
+        lambda total, i: total + F.get(table, F.get(codes, i - 1) * _CODES + F.get(codes, i))))
     keep = lambda found: F.transform(found, lambda s: ratio(s) > margin)
     return _if_any(text.rlike(STRING), spans(text, STRING, 3, keep))
 
@@ -123,7 +128,8 @@ def secret_spans(docs: DataFrame, ratios: list[float], margin: float = 12.0) ->
     """Add ``base_spans`` (the patterns' matches) and ``spans`` (with the random strings outside them) to ``docs``.
 
     Spans are (start, kind, end) by start, then kind; kind numbers ``KINDS``.
-    Null and empty texts have none; other columns stay as they are.
+    Null and empty texts have none. Columns that already have these names are
+    replaced; all others stay as they are.
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn("base_spans", pattern_spans(text)).withColumn("_random", random_spans(text, ratios, margin))
@@ -138,8 +144,21 @@ def spans_text(found: Column) -> Column:
 
 
 def masked(text: Column, found: Column) -> Column:
-    """The text with every span's characters replaced by asterisks; its length stays."""
-    hide = lambda out, s: F.concat(
-        F.substring(out, F.lit(1), s["start"]), F.repeat(F.lit("*"), s["end"] - s["start"]),
-        F.substring(out, s["end"] + 1, F.length(out)))
-    return F.aggregate(found, text, hide)
+    """The text with every span's characters replaced by asterisks; its length stays.
+
+    Characters of equal width give direct access to any stretch, so the text is
+    read once however many spans there are. Spans may overlap.
+    """
+    def hidden(wide: Column) -> Column:
+        stretch = lambda start, end: F.decode(F.substring(wide, start * 4 + 1, F.greatest(end - start, F.lit(0)) * 4), "UTF-32")
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+
+        def step(state: Column, s: Column) -> Column:
+            stars = F.repeat(F.lit("*"), F.greatest(s["end"] - F.greatest(s["start"], state["at"]), F.lit(0)))
+            return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+                            F.concat(state["out"], F.array(stretch(state["at"], s["start"]), stars)).alias("out"))
+
+        end = lambda state: F.array_join(F.concat(state["out"], F.array(stretch(state["at"], F.shiftright(F.length(wide), 2)))), "")
+        return F.aggregate(found, begin, step, end)
+
+    return F.when(F.size(found) > 0, bound(F.encode(text, "UTF-32"), hidden)).otherwise(text)
