@@ -1,12 +1,12 @@
-"""Jobs that write tables: the gold refresh, ingest into the orders table, and the silver/rejects split.
+"""Jobs that write tables: the gold refresh, appends to the orders table, and the silver/rejects split.
 
 The gold refresh reads one snapshot of the orders table and aggregates it once
-into a staging table of (product, minute) totals, written to storage and
-partitioned by day; later ingests fold new orders into it day by day. One
-grouping-sets pass rolls the staging table up per product, per minute and in
-total, and all seven gold tables are cut from that roll-up, so they agree with
-each other even while ingest keeps appending, and a lost executor only
-recomputes from stored tables, never from a newer orders table.
+into a stored table of (product, minute) totals. One grouping-sets pass rolls
+these up per product, per minute and in total, and all seven gold tables are
+cut from that roll-up, so they agree with each other even while ingest keeps
+appending, and a lost executor only recomputes from stored tables, never from a
+newer orders table. ``plans.increments`` keeps the totals up to date from one
+refresh to the next.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from ordertally.operators import cleaning, metrics, records
-from ordertally.schemas import GOLD_SCHEMAS, GOLD_STAGING, ORDER_FIELDS, ORDERS_TABLE, RECORD_KEY
+from ordertally.schemas import GOLD_SCHEMAS, GOLD_STAGING, ORDER_FIELDS, RECORD_KEY
 from ordertally.functions import orders as fx
 from ordertally.sources import tables
 from ordertally.workspace import materialize
@@ -109,23 +108,8 @@ def extract_paths(root: str) -> dict[str, str]:
     return {name: f"{root}/csv/{name}" for name in GOLD_TABLES}
 
 
-# The stored staging table: the (product, minute) totals and their UTC day, its partition column.
-STORED_STAGING = StructType(GOLD_STAGING.fields + [StructField("day", DateType(), True)])
-
-
-def _dated(staging: DataFrame) -> DataFrame:
-    """The staging rows with their UTC ``day``, the partition column of the stored staging table."""
-    return staging.withColumn("day", fx.bucket_start("start_time", 86_400).cast("date"))
-
-
-def build_staging(orders: DataFrame, staging_path: str, fmt: str = "parquet") -> None:
-    """Aggregate cleaned orders into the (product, minute) staging table, partitioned by UTC day."""
-    tables.overwrite_table(_dated(metrics.gold_staging(cleaning.clean_orders(orders))), staging_path, fmt, ["day"])
-
-
-def publish_gold(spark: SparkSession, staging_path: str, root: str, fmt: str = "parquet") -> DataFrame:
-    """Overwrite and export the seven gold tables from the stored staging table; report each table."""
-    staging = tables.read_table(spark, staging_path, fmt, STORED_STAGING).select(*GOLD_STAGING.fieldNames())
+def publish_gold(spark: SparkSession, staging: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
+    """Overwrite and export the seven gold tables from stored (product, minute) totals; report each table."""
     rolled = materialize(_roll_up(staging))
 
     written = gold_paths(root)
@@ -146,15 +130,14 @@ def publish_gold(spark: SparkSession, staging_path: str, root: str, fmt: str = "
 def refresh_gold(spark: SparkSession, orders: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     """Recompute, overwrite and export the seven gold tables from one snapshot of ``orders``.
 
-    Writes ``root/staging`` (partitioned by day), ``root/gold/<table>``
-    (``fmt``) and one headed CSV file per table under ``root/csv/<table>``.
-    Returns one row per table: ``table_name``, ``row_count``, and the sums of
-    its revenue and order-count columns (null where it has none), read back
-    from the written tables.
+    Writes ``root/staging``, ``root/gold/<table>`` (``fmt``) and one headed CSV
+    file per table under ``root/csv/<table>``. Returns one row per table:
+    ``table_name``, ``row_count``, and the sums of its revenue and order-count
+    columns (null where it has none), read back from the written tables.
     """
     staging_path = f"{root}/staging"
-    build_staging(orders, staging_path, fmt)
-    return publish_gold(spark, staging_path, root, fmt)
+    tables.overwrite_table(metrics.gold_staging(cleaning.clean_orders(orders)), staging_path, fmt)
+    return publish_gold(spark, tables.read_table(spark, staging_path, fmt, GOLD_STAGING), root, fmt)
 
 
 def refresh_report(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
@@ -186,19 +169,6 @@ def append_messages(messages: DataFrame, orders_path: str, fmt: str = "parquet")
     tables.append_table(parsed_records(messages), orders_path, fmt)
 
 
-def ingest_and_refresh(spark: SparkSession, new_messages: DataFrame, orders_path: str, root: str,
-                       fmt: str = "parquet") -> DataFrame:
-    """Append newly arrived messages to the orders table, then refresh gold over the whole table.
-
-    Gold is rebuilt from the orders table itself in one scan, so it also holds
-    what other writers appended and what an earlier, interrupted run left there.
-    Returns the refreshed ``product_sales`` gold table.
-    """
-    append_messages(new_messages, orders_path, fmt)
-    refresh_gold(spark, tables.read_table(spark, orders_path, fmt, ORDERS_TABLE), root, fmt)
-    return tables.read_table(spark, gold_paths(root)["product_sales"], fmt, GOLD_SCHEMAS["product_sales"])
-
-
 def split_silver_rejects(messages: DataFrame, silver_path: str, rejects_path: str, fmt: str = "parquet") -> None:
     """Write each distinct record to exactly one of two tables: cleaned silver orders or rejects with a reason.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comparing import assert_same_rows
 from ordertally.operators import cleaning, metrics
-from ordertally.plans import inputs, messages, refresh, reports, storage
+from ordertally.plans import increments, inputs, messages, refresh, reports, storage
 from ordertally.schemas import PRODUCT_SALES, REVENUE_TREND
 from ordertally.sources import tables
 
@@ -147,7 +147,7 @@ def test_refresh_after_ingest_covers_every_writer(spark, sf001):
     refresh.refresh_gold(spark, spark.read.parquet(orders_path), out)
     orders.limit(50).write.mode("append").parquet(orders_path)  # another writer, between two refreshes
     msgs = spark.read.parquet(f"{sf001}/order_messages.parquet")
-    refresh.ingest_and_refresh(spark, msgs, orders_path, out)
+    increments.ingest_and_refresh(spark, msgs, orders_path, out)
 
     clean = cleaning.clean_orders(spark.read.parquet(orders_path))
     paths = refresh.gold_paths(out)
