@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions import orders as fx
-from ordertally.operators import cleaning, metrics
+from ordertally.operators import cleaning, metrics, plausibility
 from ordertally.plans import inputs
 from ordertally.schemas import RECORD_KEY
 
@@ -78,3 +78,9 @@ def daily_late_share(spark: SparkSession, data_dir: str, late_after_seconds: int
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(lag > F.lit(late_after_seconds * 1_000_000), True)).alias("late"),
     ).withColumn("late_share", F.col("late") / F.col("records"))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the revenue of the stored orders to that of the newly arrived ones: what units and prices did, per product."""
+    later = cleaned_records(inputs.messages(spark, data_dir), ["product", "quantity", "revenue"])
+    return plausibility.revenue_bridge(cleaning.clean_orders(inputs.orders(spark, data_dir)), later)

@@ -7,8 +7,9 @@ Each job writes into a fresh run folder under the shared job root (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordertally.operators import cleaning, metrics, records
+from ordertally.operators import cleaning, metrics, plausibility, records
 from ordertally.plans import inputs, refresh, reports
 from ordertally.schemas import CLEAN_ORDER, ORDERS_TABLE, PRODUCT_SALES
 from ordertally.sources import messages as bus
@@ -89,3 +90,21 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = materialize(records.received_blocks(inputs.messages(spark, data_dir)))
     tables.overwrite_table(records.missing_ranges(blocks), path)
     return records.audit(blocks, tables.read_table(spark, path))
+
+
+def suspect_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set orders with an implausible price or quantity apart; return the quarantined ones.
+
+    Writes them and all trusted orders to a table each, and the total revenue
+    with and without them to a third.
+    """
+    root = run_folder(spark, "suspect_orders")
+    orders = cleaning.silver_rows(cleaning.classify_records(inputs.messages(spark, data_dir)).distinct())
+    judged = materialize(plausibility.with_suspicion(materialize(orders)))
+    suspect = judged.where("reason is not null").select(
+        "topic", "partition", "offset", "product", "price", "quantity", "revenue", "typical_price", "typical_quantity", "reason")
+    tables.overwrite_table(suspect, f"{root}/quarantine")
+    tables.overwrite_table(judged.where("reason is null").select(*cleaning.SILVER_COLUMNS), f"{root}/trusted")
+    trusted = F.sum(F.when(F.col("reason").isNull(), F.col("revenue")))
+    tables.overwrite_table(judged.agg(F.sum("revenue").alias("all_revenue"), trusted.alias("trusted_revenue")), f"{root}/revenue")
+    return tables.read_table(spark, f"{root}/quarantine")
