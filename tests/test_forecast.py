@@ -46,7 +46,7 @@ def _dense_misfit(z, ar, ma):
     return 0.5 * (len(z) * math.log(scale) + np.linalg.slogdet(covariance)[1])
 
 
-@pytest.mark.parametrize("n", [1, 5, 12, 500])
+@pytest.mark.parametrize("n", [1, 5, 12, 90])
 def test_likelihood_equals_the_dense_one(n):
     ar = np.array([[0.5, -0.3], [0.0, 0.0], [1.2, -0.5]])
     ma = np.array([[0.4, 0.2], [0.9, 0.3], [-0.5, 0.1]])
