@@ -214,3 +214,46 @@ class Search:
         centre, best, *accepted = np.split(np.array(points), range(p + q, len(points), p + q))
         return cls(p, q, int(round_), misfit, accepted_misfit, accepted[0] if accepted else np.zeros(0), centre, best,
                    np.array(predicted))
+
+
+class Reader:
+    """Fits one series from its values in order, given in pieces; null values are left out."""
+
+    def __init__(self, order: tuple[int, int], steps: int, held: int, search: list[float] | None, predicted: list[float] | None):
+        self.search = Search.resumed(*order, search, predicted) if search else Search(*order)
+        self.steps, self.limit = steps, held
+        self.rows, self.last, self.pieces, self.count = 0, None, [], 0
+        self.passing: Filter | None = None
+
+    def read(self, values: np.ndarray) -> None:
+        self.rows += len(values)
+        values = values[~np.isnan(values)]
+        if not len(values):
+            return
+        z = np.diff(values) if self.last is None else np.diff(values, prepend=self.last)
+        self.last, self.count = float(values[-1]), self.count + len(z)
+        self.pieces.append(z)
+        if self.passing is None and self.count > self.limit:
+            self.passing = self.search.filter()
+        if self.passing is not None:
+            self.passing.update(np.concatenate(self.pieces))
+            self.pieces = []
+
+    def result(self) -> tuple:
+        """Rows, search state if another pass is needed, coefficients, method and forecasts."""
+        size = self.search.p + self.search.q
+        if self.passing is not None:
+            self.search.learn(self.passing, self.last, self.steps)
+            if not self.search.done:
+                return self.rows, self.search.state(), None, None, "", self.search.predicted.tolist()
+        else:
+            z = np.concatenate([np.zeros(0), *self.pieces])
+            if len(z) <= size or not z.any():  # fewer differences than there are numbers to estimate, or all alike
+                return self.rows, None, None, None, LAST_VALUE, [self.last] * self.steps
+            while not self.search.done:
+                reading = self.search.filter()
+                reading.update(z)
+                self.search.learn(reading, self.last, self.steps)
+        ar, ma = coefficients(self.search.best, self.search.p)
+        label = f"arima({self.search.p},1,{self.search.q})"
+        return self.rows, None, ar.tolist(), ma.tolist(), label, self.search.predicted.tolist()

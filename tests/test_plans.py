@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ordertally.functions import arima
 from ordertally.operators import metrics, products
-from ordertally.operators import forecast
 from ordertally.plans import dashboard, messages, reports, trends
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -64,7 +64,7 @@ def test_forecast_never_holds_a_series_in_one_group(spark, sf001):
     plan = plan_of(trends.forecast_arima_by_product(spark, sf001))
     assert "FlatMapGroups" not in plan
     # The fit itself streams through a series: whatever its length, no more than the given number of values is held.
-    reader = forecast._Reader((2, 2), 10, 500, None, None)
+    reader = arima.Reader((2, 2), 10, 500, None, None)
     for start in range(0, 20_000, 100):
         reader.read(np.sin(np.arange(start, start + 100)))
         assert sum(map(len, reader.pieces)) <= 500
