@@ -1,6 +1,6 @@
 """Streaming ingest: message stream to bronze, orders, and silver/rejects tables.
 
-Each query de-duplicates records with bounded, watermarked state, parses the
+Each query passes every record on once (see ``streaming.received``), parses the
 body with the fixed order schema and appends to a table. Progress lives in the
 query's checkpoint folder, so a restart resumes after the last committed
 micro-batch: nothing is lost and nothing is written twice.
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordertally.operators import cleaning
 from ordertally.schemas import ORDER_FIELDS
 from ordertally.sources.messages import distinct_record_stream
+from ordertally.streaming.received import first_receipts
 from ordertally.workspace import materialize
 
 AVAILABLE_NOW = "available_now"
@@ -73,25 +74,22 @@ def parsed_stream(messages: DataFrame, salt_buckets: int | None = None) -> DataF
 
 
 def start_ingest(messages: DataFrame, table_path: str, checkpoint: str, fmt: str = "parquet",
-                 trigger: str | None = None,
-                 salt_buckets: int | None = None) -> StreamingQuery:
+                 trigger: str | None = None) -> StreamingQuery:
     """Append every distinct record, parsed with the fixed schema, to the orders table.
 
     Nothing is cleaned or dropped: a body that is not an order becomes an
     all-null row, and a body re-sent at another offset is another row.
-    ``salt_buckets`` spreads a heavily copied record before de-duplication
-    (see ``distinct_record_stream``).
     """
-    parsed = parsed_stream(messages, salt_buckets).select(*ORDER_FIELDS)
+    parsed = first_receipts(cleaning.parse_messages(messages)).select(*ORDER_FIELDS)
     writer = parsed.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start(table_path)
 
 
 def start_bronze(messages: DataFrame, table_path: str, checkpoint: str, fmt: str = "parquet",
-                 trigger: str | None = None, salt_buckets: int | None = None) -> StreamingQuery:
+                 trigger: str | None = None) -> StreamingQuery:
     """Append every distinct raw record, unparsed, with its bus metadata."""
-    raw = distinct_record_stream(messages.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("bus_time"), "value"), salt_buckets)
+    raw = first_receipts(messages.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("bus_time"), "value"))
     writer = raw.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start(table_path)
 
@@ -107,9 +105,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str) -> None:
 
 
 def start_clean_split(messages: DataFrame, silver_path: str, rejects_path: str, checkpoint: str,
-                      fmt: str = "parquet", trigger: str | None = None, salt_buckets: int | None = None) -> StreamingQuery:
+                      fmt: str = "parquet", trigger: str | None = None) -> StreamingQuery:
     """Clean records as they arrive: valid orders to the silver table, all others to rejects with a reason."""
-    classified = distinct_record_stream(cleaning.classify_records(messages), salt_buckets)
+    classified = first_receipts(cleaning.classify_records(messages))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stored = materialize(batch)

@@ -114,16 +114,19 @@ def test_watermark_drops_an_order_arriving_after_its_bucket_closed(spark):
     assert complete["10:00"] == 105 and complete["10:31"] == 1
 
 
-def test_salted_de_duplication_keeps_one_row_per_record(spark, sf001):
-    root = tempfile.mkdtemp(prefix="salted-")
+def test_a_flood_of_copies_gives_one_row_per_record(spark, sf001):
+    root = tempfile.mkdtemp(prefix="flood-")
     msgs = spark.read.parquet(f"{sf001}/order_messages.parquet")
     # Made-up flood: one record copied 2,000 times into the export.
     hot = msgs.limit(1).select("*", F.explode(F.sequence(F.lit(1), F.lit(2000))).alias("_copy")).drop("_copy")
     msgs.unionByName(hot).write.parquet(f"{root}/landing/part=1")
     stream = read_message_stream(spark, f"{root}/landing")
-    q = ingest.start_ingest(stream, f"{root}/orders", f"{root}/ck", trigger=ingest.AVAILABLE_NOW, salt_buckets=8)
+    q = ingest.start_ingest(stream, f"{root}/orders", f"{root}/ck", trigger=ingest.AVAILABLE_NOW)
     ingest.await_bounded(q)
     assert_same_rows(spark.read.parquet(f"{root}/orders").toPandas(), storage.batch_ingest(spark, sf001).toPandas())
+    q = live_stream.start_kpi(stream, f"{root}/kpi", f"{root}/kpi_ck", trigger=ingest.AVAILABLE_NOW, salt_buckets=8)
+    ingest.await_bounded(q)
+    assert_same_rows(spark.read.parquet(f"{root}/kpi").toPandas(), messages.kpi_from_messages(spark, sf001).toPandas())
 
 
 def test_state_partitions_apply_at_start_and_restore_the_session(spark, sf001):
