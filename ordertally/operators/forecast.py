@@ -19,7 +19,7 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.functions import arima
@@ -153,6 +153,36 @@ def forecast_linear(series: DataFrame, keys: list[str] | None = None, steps: int
     )
 
 
+def linear_ranges(series: DataFrame, key: str, steps: int = DEFAULT_STEPS, value_col: str = "revenue", least: int = 10) -> DataFrame:
+    """Linear forecasts with a range that should hold the real value four times in five.
+
+    Every stretch from a series' start that has ``least`` values is forecast as if
+    nothing were known beyond it. The range at a step is as wide as the smallest
+    past error there that covers four fifths of one more than all of them; it is
+    null where there are too few. ``series`` has the key, ``position`` and the value.
+    """
+    rows = materialize(series)
+    y, x = F.col(value_col).cast("double"), F.col("position").cast("double")
+    order = Window.partitionBy(key).orderBy("position")
+    known = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = F.array(*[F.lead(y, s).over(order) for s in range(1, steps + 1)])
+    lines = rows.select(key, x.alias("_x"), F.count(y).over(known).alias("_m"), F.regr_slope(y, x).over(known).alias("_b"),
+                        F.regr_intercept(y, x).over(known).alias("_a"), ahead.alias("_ahead")).where(F.col("_m") >= least)
+    errors = lines.select(key, "_a", "_b", "_x", F.posexplode("_ahead").alias("_i", "_real")).where("_real is not null").select(
+        F.col(key).alias("_key"), (F.col("_i") + 1).alias("_step"),
+        F.abs(F.col("_a") + F.col("_b") * (F.col("_x") + F.col("_i") + 1) - F.col("_real")).alias("_error"))
+    same_step = Window.partitionBy("_key", "_step")
+    ranked = errors.select("*", F.row_number().over(same_step.orderBy("_error")).alias("_rank"), F.count(F.lit(1)).over(same_step).alias("_n"))
+    wanted = F.floor((4 * (F.col("_n") + 1) + 4) / 5)
+    widths = ranked.groupBy("_key", "_step").agg(
+        F.max("_n").alias("_n"), F.max(F.when(F.col("_rank") == wanted, F.col("_error"))).alias("_width"))
+    made = forecast_linear(rows, [key], steps, value_col)
+    value = F.col("predicted_revenue")
+    return made.join(widths, made[key].eqNullSafe(widths["_key"]) & (made["step"] == widths["_step"]), "left").select(
+        *made.columns, (value - F.col("_width")).alias("lower"), (value + F.col("_width")).alias("upper"),
+        F.coalesce("_n", F.lit(0)).cast("long").alias("past_errors"))
+
+
 def timeline(series: DataFrame, forecast: DataFrame, keys: list[str] | None = None,
              value_col: str = "revenue") -> DataFrame:
     """Actual values at positions 0..n-1 followed by the forecast at n onward, in one frame."""

@@ -193,7 +193,7 @@ def default_view(sales: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 # The characters with Unicode's White_Space property.
-_BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def merged_names(sales: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ def merged_names(sales: DataFrame) -> DataFrame:
 
     def caseless(names: pd.Series) -> pd.Series:
         decomposed = lambda text: unicodedata.normalize("NFD", text)
-        return names.map(lambda x: None if x is None else decomposed(decomposed(x.strip(_BLANKS)).casefold()))
+        return names.map(lambda x: None if x is None else decomposed(decomposed(x.strip(BLANKS)).casefold()))
 
     matching = F.pandas_udf(caseless, "string")
     first = F.min(F.struct((-F.col("total_orders")).alias("orders"), "product"))

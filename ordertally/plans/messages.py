@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions import orders as fx
-from ordertally.operators import cleaning, metrics, plausibility
+from ordertally.operators import cleaning, lateness, metrics, plausibility
 from ordertally.plans import inputs
 from ordertally.schemas import RECORD_KEY
 
@@ -84,3 +84,10 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the revenue of the stored orders to that of the newly arrived ones: what units and prices did, per product."""
     later = cleaned_records(inputs.messages(spark, data_dir), ["product", "quantity", "revenue"])
     return plausibility.revenue_bridge(cleaning.clean_orders(inputs.orders(spark, data_dir)), later)
+
+
+def open_hour_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's orders as received by its end, as estimated then, and as known after late ones arrived."""
+    renamed = inputs.messages(spark, data_dir).withColumnRenamed("timestamp", "bus_time")
+    orders = cleaning.clean_orders(cleaning.parse_records(renamed, [*RECORD_KEY, "bus_time"]))
+    return lateness.open_hour_estimates(orders.select(*RECORD_KEY, "bus_time", "timestamp").distinct())

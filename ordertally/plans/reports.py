@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertally.operators import cleaning, insights, metrics, products, rates, series
+from ordertally.operators import cleaning, insights, metrics, products, rates, series, spelling
 from ordertally.plans import inputs
 from ordertally.workspace import materialize
 
@@ -336,3 +336,8 @@ def order_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalog, with spellings that differ in case, outer blanks or Unicode form as one product."""
     return products.merged_names(product_sales(spark, data_dir))
+
+
+def misspelt_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of catalog names so alike that the rarer one may be a misspelling, for review before they are merged."""
+    return spelling.similar_names(merge_product_names(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertally.operators import forecast, metrics, series
+from ordertally.operators import forecast, hours, metrics, series
 from ordertally.plans import reports
 from ordertally.workspace import materialize
 
@@ -71,6 +71,30 @@ SELECT product, CAST(s.step AS INTEGER) AS step, n - 1 + s.step AS position,
 FROM fit CROSS JOIN range(1, 11) AS s(step)
 """
 
+FORECAST_RANGES_SQL = reports.CLEAN_ORDERS_CTE + _PRODUCT_TREND_CTE + """
+, positioned AS (
+  SELECT product, revenue, row_number() OVER (PARTITION BY product ORDER BY start_time) - 1 AS position FROM trend),
+lines AS (
+  SELECT product, position, COUNT(*) OVER (PARTITION BY product) AS n, COUNT(revenue) OVER w AS m, AVG(revenue) OVER w AS mean,
+         regr_slope(revenue, position) OVER w AS b, regr_intercept(revenue, position) OVER w AS a
+  FROM positioned WINDOW w AS (PARTITION BY product ORDER BY position)),
+forecasts AS (
+  SELECT product, n, m, position AS last, s.step, position + s.step AS position,
+         CASE WHEN m < 2 THEN mean ELSE a + b * (position + s.step) END AS predicted
+  FROM lines CROSS JOIN range(1, 11) AS s(step) WHERE m > 0),
+errors AS (
+  SELECT f.product, f.step, abs(f.predicted - p.revenue) AS error
+  FROM forecasts f JOIN positioned p ON p.product IS NOT DISTINCT FROM f.product AND p.position = f.position
+  WHERE f.m >= 10 AND p.revenue IS NOT NULL),
+widths AS (
+  SELECT product, step, COUNT(*) AS past_errors, list_sort(list(error))[CAST(ceil(4 * (COUNT(*) + 1) / 5) AS BIGINT)] AS width
+  FROM errors GROUP BY product, step)
+SELECT f.product, CAST(f.step AS INTEGER) AS step, f.position, f.predicted AS predicted_revenue, f.predicted - width AS lower,
+       f.predicted + width AS upper, COALESCE(past_errors, 0) AS past_errors
+FROM forecasts f LEFT JOIN widths w ON w.product IS NOT DISTINCT FROM f.product AND w.step = f.step
+WHERE f.last = f.n - 1
+"""
+
 FORECAST_LINEAR_TOTAL_SQL = reports.CLEAN_ORDERS_CTE + _TREND_CTE + """
 , positioned AS (SELECT revenue, row_number() OVER (ORDER BY start_time) - 1 AS position FROM trend),
 fit AS (
@@ -164,3 +188,19 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the revenue forecasts on each product's held-out last ten minutes, and the best model for it."""
     trend = reports.product_revenue_trend(spark, data_dir).where("revenue is not null")
     return forecast.backtest(series.with_position(trend, ["product"]).select("product", "position", "revenue"), "product")
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's linear revenue forecast with a range as wide as earlier forecasts missed."""
+    positioned = series.with_position(_product_trend(spark, data_dir), ["product"])
+    return forecast.linear_ranges(positioned.select("product", "position", "revenue"), "product")
+
+
+def reconciled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next ten hours' revenue of the store and every product, the products adding up to the store."""
+    return hours.reconciled_forecasts(reports.cleaned(spark, data_dir))
+
+
+def revenue_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product's hourly revenue moved to a lasting new level, apart from its daily rhythm."""
+    return hours.revenue_shifts(reports.cleaned(spark, data_dir))
