@@ -7,7 +7,8 @@ are partitioned by powers of two of their shingle count, and a partition keeps
 one hash more than its largest item may miss. A document that holds enough of
 an item therefore holds at least one of the kept hashes, however long the
 document is, and no contained item is overlooked. Candidates are then verified
-on the full shingle sets.
+on the full shingle sets. An item too short for one shingle is matched as the
+run of all its words.
 
 Documents are never moved: the items travel to them, in blocks of bounded size.
 """
@@ -19,17 +20,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertally.llm.tables import bound
+from ordertally.llm.tables import bound, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 _BLOCK_BYTES = 32 << 20
 
 
-def shingles(text: Column, words: int) -> Column:
-    """The distinct hashes of all runs of ``words`` words of a text, in lower case; null where there are none."""
+def shingles(text: Column, lengths: list[int]) -> Column:
+    """The distinct hashes of all runs of so many words of a text, in lower case; null where there are none."""
     def runs(w: Column) -> Column:
-        one = lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(words)])
-        return F.when(F.size(w) >= words, F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(w) - words), one)))
+        def of(length: int) -> Column:
+            one = lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(length)])
+            return F.when(F.size(w) >= length, F.transform(F.sequence(F.lit(0), F.size(w) - length), one))
+
+        if len(lengths) == 1:
+            return F.array_distinct(of(lengths[0]))
+        every = F.array_distinct(F.concat(*[F.coalesce(of(n), F.array().cast("array<long>")) for n in lengths]))
+        return F.when(F.size(every) > 0, every)
 
     return bound(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), runs)
 
@@ -45,16 +52,22 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8, words
 
     ``docs`` has doc_id and text, ``items`` item_id and text. Returns doc_id,
     item_id, item_shingles, found_shingles and containment, one row per pair.
-    Null texts and texts of fewer than ``words`` words have no shingles and
-    match nothing; repeated items count once; empty tables give no pairs.
+    An item of fewer than ``words`` words is one shingle, found where its words
+    follow each other. Null and wordless texts match nothing; repeated items
+    count once; empty tables give no pairs.
     """
-    known = items.select("item_id", F.array_sort(shingles(F.col("text"), words)).alias("item_set")).distinct()
+    counted = items.select("item_id", "text", F.least(F.regexp_count("text", F.lit(WORD)), F.lit(words)).alias("length")).where("length > 0")
+    lengths = sorted({words, *(r.length for r in counted.select("length").distinct().collect())})  # ``words`` numbers at most
+    item_set = reduce(lambda rest, n: F.when(F.col("length") == n, shingles(F.col("text"), [n])).otherwise(rest), lengths, F.lit(None))
+    known = counted.select("item_id", F.array_sort(item_set).alias("item_set")).distinct()
     known = known.where("item_set is not null").select(
         F.xxhash64("item_id", "item_set").alias("item"), "item_id", "item_set",
         F.slice("item_set", 1, minima(F.size("item_set"), share)).alias("smallest"))
     size = known.agg(F.sum(F.size("item_set") * 8 + F.size("smallest") * 16 + 64)).first()[0] or 0
     blocks = 1 + size // _BLOCK_BYTES
-    texts = docs.select("doc_id", shingles(F.col("text"), words).alias("shingles"))
+    texts = docs.select("doc_id", shingles(F.col("text"), lengths).alias("shingles"))
+    if blocks > 1:
+        texts = store(texts, "document_shingles")  # made once, read for every block of items
     found = []
     for block in range(blocks):
         part = known.where(F.pmod("item", F.lit(blocks)) == block)
@@ -69,7 +82,12 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8, words
         "containment", F.col("found_shingles") / F.col("item_shingles"))
 
 
-def without_items(docs: DataFrame, items: DataFrame, share: float = 0.8, words: int = 5) -> DataFrame:
-    """The documents that contain none of the items, with all their columns."""
+def without_items(docs: DataFrame, items: DataFrame, share: float = 0.8, words: int = 5, fewest: int = 3) -> DataFrame:
+    """The documents that contain none of the items, with all their columns.
+
+    Items of fewer than ``fewest`` words are left out: an answer like "yes" would
+    remove most of a corpus.
+    """
+    items = items.where(F.regexp_count("text", F.lit(WORD)) >= fewest)
     hit = contained_items(docs, items, share, words).select("doc_id").distinct()
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")

@@ -188,18 +188,38 @@ def links_across(component: np.ndarray, sets: list[bytes], percent: int) -> list
     return [(int(a[k]), int(b[k])) for k in first]
 
 
-def remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs (a, b) between texts that share a bucket but no component yet.
-
-    ``members`` has bucket, doc_id and component. A bucket's texts are dealt into
-    blocks of about 1,000, and each two blocks meet in a group of their own.
+def meetings(members: DataFrame, block: int = 1000) -> DataFrame:
+    """Deal texts that share a bucket into groups (bucket, i, j) in which all texts not yet in one component meet.
+
+    ``members`` has bucket, doc_id and component. In each bucket the largest
+    component's texts needn't meet each other. The others, the outsiders, are
+    dealt into blocks; each two of these meet in a group. The large component's
+    first block joins every group of an outsider block with itself, and its
+    further blocks meet every outsider block. A text of the large component is
+    thus sent once per outsider block, however large its bucket is.
     """
-    split = members.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("texts")
-    ).where("low < high").select("bucket", F.expr("cast(1 + texts div 1000 as int)").alias("blocks"))
-    dealt = members.join(split, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    meeting = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "component")
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("texts"))
+    split = parts.groupBy("bucket").agg(
+        F.max(F.struct("texts", "component")).alias("main"), F.sum("texts").alias("all"), F.count("*").alias("parts")
+    ).where("parts > 1").select(
+        "bucket", F.col("main.component").alias("main"), F.expr(f"cast(1 + (all - main.texts) div {block} as int)").alias("outside"),
+        F.expr(f"cast(1 + main.texts div {block} as int)").alias("inside"))
+    is_main = F.col("component") == F.col("main")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(is_main, F.col("inside")).otherwise(F.col("outside"))).cast("int")
+    dealt = members.join(split, "bucket").withColumn("is_main", is_main).withColumn("own", own)
+    first = F.when(F.col("is_main"), F.lit(0)).otherwise(1 - F.col("inside"))
+    met = dealt.withColumn("other", F.explode(F.sequence(first, F.col("outside") - 1)))
+    # Blocks of the large component beyond the first have negative numbers.
+    with_main = F.struct(F.col("other").alias("i"), F.when(F.col("own") == 0, F.col("other")).otherwise(-F.col("own")).alias("j"))
+    with_others = F.struct(
+        F.when(F.col("other") < 0, F.col("own")).otherwise(F.least("own", "other")).alias("i"),
+        F.when(F.col("other") < 0, F.col("other")).otherwise(F.greatest("own", "other")).alias("j"))
+    return met.select("bucket", F.when(F.col("is_main"), with_main).otherwise(with_others).alias("at"), "doc_id", "component").select(
+        "bucket", "at.i", "at.j", "doc_id", "component")
+
+
+def remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs (a, b) between texts that share a bucket but no component yet, found in groups of bounded size."""
     kind = members.schema["doc_id"].dataType.simpleString()
 
     def compare(block: pa.Table) -> pa.Table:
@@ -208,7 +228,7 @@ def remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         kind_of = block.schema.field("doc_id").type
         return pa.table({name: pa.array([ids[pair[k]] for pair in found], kind_of) for k, name in enumerate("ab")})
 
-    return meeting.join(sets.select("doc_id", "short"), "doc_id").groupBy("bucket", "i", "j").applyInArrow(
+    return meetings(members).join(sets.select("doc_id", "short"), "doc_id").groupBy("bucket", "i", "j").applyInArrow(
         compare, f"a {kind}, b {kind}").distinct()
 
 
