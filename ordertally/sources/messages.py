@@ -96,7 +96,8 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 def distinct_record_stream(messages: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """One row per record of a message stream, however late a copy arrives.
 
-    The state keeps the key of every record seen, three small values each, for
+    For streams that aggregate afterwards; ingests use ``streaming.received``. The
+    state keeps the key of every record seen, three small values each, for
     as long as the stream lives; keep it in RocksDB on long-running streams. Other
     columns cross the shuffle with the keys, so parse and select before this.
 
