@@ -42,3 +42,16 @@ def test_no_orders_give_no_trend(spark):
     requests = spark.createDataFrame([(1, None)], "request_id bigint, products array<string>")
     spans = spark.createDataFrame([], "request_id bigint, range_start timestamp, range_end timestamp")
     assert ranges.request_trends(minutes, ranges.ranged_requests(requests, spans)).count() == 0
+
+
+def test_trends_are_made_in_place_whatever_the_size_of_a_group(spark):
+    minutes = spark.createDataFrame(
+        [(p, _at(m), m) for p in "ab" for m in range(0, 1500, 7)], "product string, start_time timestamp, revenue bigint")
+    requests = spark.createDataFrame([(k, ["a", "b"][: k % 3]) for k in range(40)], "request_id bigint, products array<string>")
+    spans = spark.createDataFrame(
+        [(k, _at(20 * k), _at(20 * k + k * k)) for k in range(1, 40)], "request_id bigint, range_start timestamp, range_end timestamp")
+    wanted = ranges.ranged_requests(requests, spans)
+    small, large = (ranges.request_trends(minutes, wanted, group_hours=h) for h in (1, 1_000_000))
+    assert small.count() > 1000 and small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()
+    # No step after the one that makes the trends: they are neither sent on nor stored.
+    assert large._jdf.queryExecution().optimizedPlan().toString().startswith("FlatMapCoGroupsInArrow")
