@@ -49,14 +49,16 @@ def parsed_body(text: str | Column) -> Column:
 
     The parser stops after the first value and would overlook what follows. So
     the text is read as the first of two elements of an array, and counts only
-    if the mark in the second one is found too.
+    if the mark in the second one is found too. The mark stays as a last field of
+    the result: taking it out would name every other field, and with it parse the
+    text, once more.
     """
     marked = StructType([*ORDER_BODY.fields, StructField(_MARK, IntegerType())])
     pair = F.from_json(
         F.concat(F.lit("["), _col(text), F.lit(f',{{"{_MARK}":1}}]')), ArrayType(marked),
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     alone = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (p[1][_MARK] == 1))  # keeps the parse a single one
-    return F.get(F.get(alone, 0), 0).dropFields(_MARK)
+    return F.get(F.get(alone, 0), 0)
 
 
 def order_time(text: str | Column = "timestamp") -> Column:

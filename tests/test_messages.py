@@ -9,6 +9,7 @@ import re
 import pandas as pd
 import pytest
 
+from ordertally.operators import cleaning
 from ordertally.plans import messages
 
 TIME_SHAPE = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?")
@@ -140,3 +141,9 @@ def test_export_reader_and_record_de_duplication(spark, folder):
     keys = ["topic", "partition", "offset"]
     assert distinct.count() == export.select(*keys).distinct().count()
     assert distinct.groupBy(*keys).count().where("count > 1").count() == 0
+
+
+def test_each_body_is_parsed_once(spark):
+    records = spark.createDataFrame([("t", 0, 0, b"{}")], "topic string, partition int, offset bigint, value binary")
+    plan = cleaning.parse_messages(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
