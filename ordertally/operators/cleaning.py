@@ -68,9 +68,12 @@ def _outcome(time_text: str, text: str) -> Column:
     without one.
     """
     t = F.col(time_text)
-    return (F.when(t.isNotNull(), fx.time_outcome(t))
-            .when(fx.is_json_object(F.col(text)), F.lit(fx.MISSING_TIMESTAMP))
-            .otherwise(F.lit(fx.BAD_BODY)))
+    return F.when(t.isNotNull(), fx.time_outcome(t)).otherwise(_untimed_outcome(text))
+
+
+def _untimed_outcome(text: str) -> Column:
+    """Parse outcome of a body without an order time."""
+    return F.when(fx.is_json_object(F.col(text)), F.lit(fx.MISSING_TIMESTAMP)).otherwise(F.lit(fx.BAD_BODY))
 
 
 def classify_records(records: DataFrame) -> DataFrame:
@@ -84,13 +87,15 @@ def classify_records(records: DataFrame) -> DataFrame:
     if "timestamp" in records.columns:
         source = records.withColumnRenamed("timestamp", "bus_time")
         keep.append("bus_time")
-    parsed = _parsed(source, keep, with_text=True)
-    return parsed.select(
-        *keep, "order_id", "product", "price", "quantity",
-        F.col("timestamp").alias("timestamp_text"),
-        _outcome("timestamp", "_text").alias("outcome"),
-        fx.order_time("timestamp").alias("timestamp"),
-        fx.revenue().alias("revenue"),
+    parsed = _parsed(source, keep, with_text=True).withColumnRenamed("timestamp", "timestamp_text")
+    # The order time is read in a step of its own: the outcome then only looks whether there is one.
+    timed = parsed.withColumn("timestamp", fx.order_time("timestamp_text"))
+    return timed.select(
+        *keep, "order_id", "product", "price", "quantity", "timestamp_text",
+        F.when(F.col("timestamp").isNotNull(), F.lit(fx.OK)).when(
+            F.col("timestamp_text").isNotNull(), F.lit(fx.BAD_TIMESTAMP)).otherwise(
+            _untimed_outcome("_text")).alias("outcome"),
+        "timestamp", fx.revenue().alias("revenue"),
     )
 
 
