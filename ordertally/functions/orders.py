@@ -15,7 +15,7 @@ from ordertally.schemas import ORDER_BODY
 _MARK = "_end_of_body"
 
 # The only order-time text accepted: date, a blank, time, and an optional dot with one to six digits.
-ORDER_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+ORDER_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z"
 # Wire format of the order time: zone-less text, always six fraction digits when we write it.
 ORDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -67,10 +67,11 @@ def order_time(text: str | Column = "timestamp") -> Column:
     Accepted only when the text is exactly ``yyyy-MM-dd HH:mm:ss`` with an optional
     dot and one to six fraction digits, and names a real date and time. The zone
     is fixed to UTC by the appended offset, so the session time zone never matters.
+    Once the shape is known, a cast reads the same instants as a format pattern
+    would, in a fraction of the time.
     """
     t = _col(text)
-    parsed = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] XX"))
-    return F.when(t.rlike(ORDER_TIME_SHAPE), parsed)
+    return F.when(t.rlike(ORDER_TIME_SHAPE), F.concat(t, F.lit("+00:00")).try_cast("timestamp"))
 
 
 def revenue(price: str | Column = "price", quantity: str | Column = "quantity") -> Column:
