@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordertally.operators import cleaning
-from ordertally.schemas import ORDER_FIELDS
+from ordertally.schemas import RECORD_KEY
 from ordertally.sources.messages import distinct_record_stream
 from ordertally.streaming.received import first_receipts
 from ordertally.workspace import materialize
@@ -78,9 +78,11 @@ def start_ingest(messages: DataFrame, table_path: str, checkpoint: str, fmt: str
     """Append every distinct record, parsed with the fixed schema, to the orders table.
 
     Nothing is cleaned or dropped: a body that is not an order becomes an
-    all-null row, and a body re-sent at another offset is another row.
+    all-null row, and a body re-sent at another offset is another row. Bodies are
+    parsed after copies are removed: one column of bytes passes that step faster
+    than five parsed fields.
     """
-    parsed = first_receipts(cleaning.parse_messages(messages)).select(*ORDER_FIELDS)
+    parsed = cleaning.parse_records(first_receipts(messages.select(*RECORD_KEY, "value")))
     writer = parsed.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start(table_path)
 

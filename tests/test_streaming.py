@@ -21,6 +21,15 @@ def test_stream_ingest_equals_batch_ingest(spark, sf001):
     assert_same_rows(live.stream_ingest(spark, sf001).toPandas(), storage.batch_ingest(spark, sf001).toPandas())
 
 
+def test_bodies_are_parsed_after_copies_are_removed(spark, sf001):
+    root = tempfile.mkdtemp(prefix="parse-late-")
+    stream = read_message_stream(spark, f"{sf001}/order_messages.parquet")
+    q = ingest.start_ingest(stream, f"{root}/orders", f"{root}/ck", trigger=ingest.AVAILABLE_NOW)
+    ingest.await_bounded(q)
+    plan = q._jsq.explainInternal(False)  # the last step comes first
+    assert 0 <= plan.index("from_json(") < plan.index("InPandasWithState")
+
+
 def test_bronze_keeps_every_distinct_record_unparsed(spark, sf001):
     bronze = live.bronze_ingest(spark, sf001)
     msgs = spark.read.parquet(f"{sf001}/order_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
