@@ -46,9 +46,13 @@ def parse_messages(records: DataFrame) -> DataFrame:
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
-    """Orders with a parsed UTC order time and revenue; rows whose time does not parse are dropped."""
+    """Orders with a parsed UTC order time and revenue; rows whose time does not parse are dropped.
+
+    The time comes out of a one-element ``explode``: the optimizer would read it
+    once more for the filter otherwise.
+    """
     timed = orders.select(*[F.col(c) for c in orders.columns if c != "timestamp"],
-                          fx.order_time("timestamp").alias("timestamp"))
+                          F.explode(F.array(fx.order_time("timestamp"))).alias("timestamp"))
     return timed.where(F.col("timestamp").isNotNull()).withColumn("revenue", fx.revenue())
 
 

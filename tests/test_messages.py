@@ -153,3 +153,9 @@ def test_each_order_time_is_read_once_for_silver_and_rejects(spark):
     records = spark.createDataFrame([("t", 0, 0, b"{}")], "topic string, partition int, offset bigint, value binary")
     plan = cleaning.classify_records(records)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("yyyy-MM-dd HH:mm:ss[.SSSSSS] XX") == 1
+
+
+def test_each_order_time_is_read_once_when_cleaning(spark):
+    records = spark.createDataFrame([("t", 0, 0, b"{}")], "topic string, partition int, offset bigint, value binary")
+    plan = cleaning.clean_orders(cleaning.parse_messages(records))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("yyyy-MM-dd HH:mm:ss[.SSSSSS] XX") == 1
