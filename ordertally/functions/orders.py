@@ -47,18 +47,29 @@ def parsed_body(text: str | Column) -> Column:
     quoted price, a price beyond 32 bits) is null and the other fields are kept.
     String fields take a JSON number's digits. Unknown fields are ignored.
 
+    Reads the text once, at the price of an interpreted lambda function. Where
+    every record is parsed, ``marked_body`` and ``only_body`` in two steps are faster.
+    """
+    return F.get(F.transform(F.array(marked_body(text)), only_body), 0)
+
+
+def marked_body(text: str | Column) -> Column:
+    """The order fields of a text and of a mark set behind it, as an array for ``only_body``.
+
     The parser stops after the first value and would overlook what follows. So
     the text is read as the first of two elements of an array, and counts only
-    if the mark in the second one is found too. The mark stays as a last field of
-    the result: taking it out would name every other field, and with it parse the
-    text, once more.
+    if the mark in the second one is found too.
     """
     marked = StructType([*ORDER_BODY.fields, StructField(_MARK, IntegerType())])
-    pair = F.from_json(
+    return F.from_json(
         F.concat(F.lit("["), _col(text), F.lit(f',{{"{_MARK}":1}}]')), ArrayType(marked),
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    alone = F.filter(F.array(pair), lambda p: (F.size(p) == 2) & (p[1][_MARK] == 1))  # keeps the parse a single one
-    return F.get(F.get(alone, 0), 0)
+
+
+def only_body(pair: str | Column) -> Column:
+    """The order in a ``marked_body``, or null if the text was anything but one JSON object."""
+    p = _col(pair)
+    return F.when((F.size(p) == 2) & (F.get(p, F.lit(1))[_MARK] == 1), F.get(p, F.lit(0)))
 
 
 def order_time(text: str | Column = "timestamp") -> Column:

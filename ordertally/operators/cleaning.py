@@ -17,18 +17,17 @@ from ordertally.schemas import ORDER_FIELDS, RECORD_KEY
 def _parsed(records: DataFrame, keep: list[str], with_text: bool = False) -> DataFrame:
     """Parse each body exactly once.
 
-    The parsed struct is produced by a one-element ``inline`` (a Generate
-    node): the optimizer cannot split it into one ``from_json`` per field or
-    copy it into pushed-down filters, so every body is decoded and parsed a
-    single time whatever the plan above needs.
+    The parsed body comes out of a one-element ``explode`` (a Generate node): the
+    optimizer cannot split it into one ``from_json`` per field or copy it into
+    pushed-down filters, so every body is decoded and parsed a single time
+    whatever the plan above needs. Spark interprets what stands inside a Generate
+    node, so decoding and picking the fields are steps of their own, which it compiles.
     """
-    text = fx.decoded_body("value")
-    parts = [fx.parsed_body(text).alias("_body")]
-    if with_text:
-        parts.append(text.alias("_text"))
-    generated = records.select(*keep, F.inline(F.array(F.struct(*parts))))
-    extra = [F.col("_text")] if with_text else []
-    return generated.select(*keep, *[F.col(f"_body.{n}").alias(n) for n in ORDER_FIELDS], *extra)
+    decoded = records.select(*keep, fx.decoded_body("value").alias("_text"))
+    text = ["_text"] if with_text else []
+    generated = decoded.select(*keep, *text, F.explode(F.array(fx.marked_body("_text"))).alias("_pair"))
+    body = fx.only_body("_pair")
+    return generated.select(*keep, *[body[n].alias(n) for n in ORDER_FIELDS], *text)
 
 
 def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -48,11 +47,12 @@ def parse_messages(records: DataFrame) -> DataFrame:
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Orders with a parsed UTC order time and revenue; rows whose time does not parse are dropped.
 
-    The time comes out of a one-element ``explode``: the optimizer would read it
-    once more for the filter otherwise.
+    The time passes through a one-element ``explode``: the optimizer would read it
+    once more for the filter otherwise. It is read in the step before, which Spark compiles.
     """
-    timed = orders.select(*[F.col(c) for c in orders.columns if c != "timestamp"],
-                          F.explode(F.array(fx.order_time("timestamp"))).alias("timestamp"))
+    others = [c for c in orders.columns if c != "timestamp"]
+    read = orders.select(*others, fx.order_time("timestamp").alias("_time"))
+    timed = read.select(*others, F.explode(F.array("_time")).alias("timestamp"))
     return timed.where(F.col("timestamp").isNotNull()).withColumn("revenue", fx.revenue())
 
 

@@ -159,3 +159,11 @@ def test_each_order_time_is_read_once_when_cleaning(spark):
     records = spark.createDataFrame([("t", 0, 0, b"{}")], "topic string, partition int, offset bigint, value binary")
     plan = cleaning.clean_orders(cleaning.parse_messages(records))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("yyyy-MM-dd HH:mm:ss[.SSSSSS] XX") == 1
+
+
+def test_texts_are_decoded_and_order_times_read_in_compiled_steps(spark):
+    records = spark.createDataFrame([("t", 0, 0, b"{}")], "topic string, partition int, offset bigint, value binary")
+    plan = cleaning.clean_orders(cleaning.parse_messages(records))._jdf.queryExecution().optimizedPlan().toString()
+    interpreted = [line for line in plan.splitlines() if "Generate " in line]
+    assert len(interpreted) == 2 and "makeValid" in plan
+    assert not any("makeValid" in line or "yyyy-MM-dd" in line or "lambda" in line for line in interpreted)
