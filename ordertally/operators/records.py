@@ -53,29 +53,40 @@ def audit(blocks: DataFrame, missing: DataFrame) -> DataFrame:
         F.coalesce("runs", F.lit(0)).cast("long").alias("missing_ranges"))
 
 
-def cleaned_with_body(messages: DataFrame) -> DataFrame:
-    """Cleaned orders of the distinct records, with each record's bus time and message body (``value``)."""
-    renamed = messages.withColumnRenamed("timestamp", "bus_time")
-    parsed = cleaning.parse_records(renamed, [*RECORD_KEY, "bus_time", "value"])
-    return cleaning.clean_orders(parsed).distinct()
+def distinct_records(messages: DataFrame) -> DataFrame:
+    """Each record once, as received: its position, bus time (``timestamp``) and message body (``value``)."""
+    return messages.select(*RECORD_KEY, "timestamp", "value").distinct()
+
+
+def without_retries(received: DataFrame) -> DataFrame:
+    """One row per message of ``distinct_records``: its earliest record, and the number of other records in ``retries``.
+
+    Records of a topic with the same body, byte for byte, are one message sent repeatedly.
+    """
+    record = F.struct("timestamp", "partition", "offset")
+    sent = received.groupBy("topic", "value").agg(F.min(record).alias("first"), (F.count(F.lit(1)) - 1).alias("retries"))
+    return sent.select("topic", "first.*", "value", "retries")
 
 
-def without_retries(sent: DataFrame) -> DataFrame:
-    """One row per order of ``cleaned_with_body``: its earliest record, and the number of other records in ``retries``.
+def cleaned_with_body(messages: DataFrame) -> DataFrame:
+    """Cleaned orders of the distinct records, with each record's bus time and message body (``value``).
 
-    Records of a topic with the same body, byte for byte, are one order sent repeatedly.
+    Copies are removed before bodies are parsed, so what a body holds is not sent
+    along with it. Rows of ``without_retries`` are distinct already and keep their ``retries``.
     """
-    record = F.struct("bus_time", "partition", "offset", "order_id", "product", "price", "quantity", "timestamp", "revenue")
-    orders = sent.groupBy("topic", "value").agg(F.min(record).alias("first"), (F.count(F.lit(1)) - 1).alias("retries"))
-    return orders.select("topic", "first.*", "retries", "value")
+    distinct = messages if "retries" in messages.columns else distinct_records(messages)
+    renamed = distinct.withColumnRenamed("timestamp", "bus_time")
+    return cleaning.clean_orders(cleaning.parse_records(renamed, renamed.columns))
 
 
-def suppressed_copies(sent: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every record that ``without_retries`` left out, with the position of the record kept for it."""
-    kept = orders.where("retries > 0").select(
-        "topic", "value", F.col("partition").alias("kept_partition"), F.col("offset").alias("kept_offset"))
+def suppressed_copies(received: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every record of an order but the one kept in ``orders``, with the position of the kept one.
+
+    Copies hold the same order, so its fields come from the few orders that were sent again.
+    """
+    kept = orders.where("retries > 0").withColumnsRenamed({"partition": "kept_partition", "offset": "kept_offset"})
     same = (F.col("partition") == F.col("kept_partition")) & (F.col("offset") == F.col("kept_offset"))
-    return sent.join(kept, ["topic", "value"]).where(~same).select(
+    return received.select(*RECORD_KEY, "value").join(kept, ["topic", "value"]).where(~same).select(
         *cleaning.SILVER_COLUMNS, "kept_partition", "kept_offset")
 
 

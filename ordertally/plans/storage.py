@@ -77,10 +77,10 @@ def repair_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write orders that were sent several times once, and every suppressed copy to a table of its own."""
     root = run_folder(spark, "collapse_retries")
-    sent = materialize(records.cleaned_with_body(inputs.messages(spark, data_dir)))
-    orders = materialize(records.without_retries(sent))
+    received = materialize(records.distinct_records(inputs.messages(spark, data_dir)))
+    orders = materialize(records.cleaned_with_body(records.without_retries(received)))
     tables.overwrite_table(orders.select(*cleaning.SILVER_COLUMNS, "retries"), f"{root}/orders")
-    tables.overwrite_table(records.suppressed_copies(sent, orders), f"{root}/suppressed")
+    tables.overwrite_table(records.suppressed_copies(received, orders), f"{root}/suppressed")
     return tables.read_table(spark, f"{root}/orders")
 
 

@@ -50,6 +50,33 @@ def test_retries_add_up_to_the_silver_table(spark, data_root, folder):
     assert sum(1 + e[-1] for e in expected) == storage.silver_rejects(spark, data).count()
 
 
+def test_copies_are_removed_and_counted_before_bodies_are_parsed(spark, sf001):
+    received = records.distinct_records(inputs.messages(spark, sf001))
+    for orders in (records.cleaned_with_body(inputs.messages(spark, sf001)),
+                   records.cleaned_with_body(records.without_retries(received))):
+        plan = orders._jdf.queryExecution().optimizedPlan().toString()  # the last step comes first
+        assert plan.count("Aggregate") in (1, 2) and plan.rindex("Generate") < plan.index("Aggregate")
+
+
+def test_suppressed_copies_name_the_kept_record(spark):
+    # Message bodies made up for the test; the last two hold no order.
+    a, b, bad, empty = (bytearray(t, "utf-8") for t in (
+        '{"order_id": "1", "product": null, "price": 3, "quantity": 2, "timestamp": "2026-03-02 10:00:00"}',
+        '{"order_id": "1", "product": null, "price": 3, "quantity": 2,  "timestamp": "2026-03-02 10:00:00"}', "{}", ""))
+    rows = [("t", 1, 5, 20, a), ("t", 0, 9, 10, a), ("t", 0, 9, 10, a), ("t", 2, 1, 10, a), ("t", 0, 10, 5, b), ("u", 0, 9, 1, a),
+            (None, 0, 1, 1, a), (None, 0, 2, 2, a), ("t", 0, 11, 1, bad), ("t", 0, 12, 2, bad), ("t", 0, 13, 1, empty),
+            ("t", 0, 14, 1, None), ("t", 0, 15, 2, None)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, second int, value binary").withColumn(
+        "timestamp", F.timestamp_seconds("second"))
+    received = records.distinct_records(messages)
+    orders = records.cleaned_with_body(records.without_retries(received))
+    assert {(r.topic, r.partition, r.offset, r.revenue, r.retries) for r in orders.collect()} == {
+        ("t", 0, 9, 6, 2), ("t", 0, 10, 6, 0), ("u", 0, 9, 6, 0), (None, 0, 1, 6, 1)}
+    copies = records.suppressed_copies(received, orders).collect()
+    assert sorted((r.topic, r.partition, r.offset, r.order_id, r["product"], r.revenue, r.kept_partition, r.kept_offset) for r in copies) == [
+        ("t", 1, 5, "1", None, 6, 0, 9), ("t", 2, 1, "1", None, 6, 0, 9)]
+
+
 TIMES = {
     "2026-03-02T10:00:00": "2026-03-02 10:00:00",
     "2026-03-02 10:00:00.1234569+02:30": "2026-03-02 07:30:00.123456",
