suspect_orders: join orders to stored medians and compare narrower rows for copies

Symptom: suspect_orders moved every order between tasks twice, once to drop copies and once to bring it to its product's medians.
Evidence: on 2.2 million records the profiler shows 283 MB shuffled: 174 MB of rows that also hold the time as text and the revenue, then 100 MB to join under two thousand products.
Fix: The medians are written to a table before the join, so Spark knows their size and leaves orders in place while that is under its broadcast limit; a larger catalog is joined by product as before. Time text and revenue are left out where copies are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 854 s, shuffle 2.72 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 45 -> 37 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 3878 -> 3415 s, shuffle 16.25 -> 7.94 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.97 GB, longest task 62 -> 52 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 888 -> 790 s, shuffle 2.72 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -14,17 +14,25 @@ def _far_off(value: str, typical: str) -> Column:
     return F.coalesce(far, F.lit(False))
 
 
-def with_suspicion(orders: DataFrame) -> DataFrame:
-    """Add each product's median price and quantity, and ``reason``: price, quantity, both, or null for a plausible order.
+def typical_values(orders: DataFrame) -> DataFrame:
+    """Each product's median price and quantity; the null product is one product.
 
-    The null product is one product. Medians are exact; a task sums up how often
-    each value occurs before anything is shuffled, so a much sold product is no
-    burden.
+    Medians are exact; a task sums up how often each value occurs before anything
+    is shuffled, so a much sold product is no burden.
     """
-    typical = orders.groupBy(F.col("product").alias("_product")).agg(
+    return orders.groupBy("product").agg(
         F.percentile("price", F.lit(0.5)).alias("typical_price"), F.percentile("quantity", F.lit(0.5)).alias("typical_quantity"))
+
+
+def with_suspicion(orders: DataFrame, typical: DataFrame | None = None) -> DataFrame:
+    """Add the product's ``typical_values`` and ``reason``: price, quantity, both, or null for a plausible order.
+
+    ``typical`` may be a stored table of them: Spark then knows its size before
+    it moves any order, and moves none while that is below its broadcast limit.
+    """
+    known = (typical_values(orders) if typical is None else typical).withColumnRenamed("product", "_product")
     price, quantity = _far_off("price", "typical_price"), _far_off("quantity", "typical_quantity")
-    return orders.join(typical, F.col("product").eqNullSafe(F.col("_product"))).drop("_product").withColumn(
+    return orders.join(known, F.col("product").eqNullSafe(F.col("_product"))).drop("_product").withColumn(
         "reason", F.when(price & quantity, "both").when(price, "price").when(quantity, "quantity"))
 
 

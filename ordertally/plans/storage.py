@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.functions import orders as fx
 from ordertally.operators import cleaning, metrics, plausibility, records
 from ordertally.plans import inputs, refresh, reports
 from ordertally.schemas import CLEAN_ORDER, ORDERS_TABLE, PRODUCT_SALES
@@ -95,12 +96,15 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set orders with an implausible price or quantity apart; return the quarantined ones.
 
-    Writes them and all trusted orders to a table each, and the total revenue
-    with and without them to a third.
+    Writes them and all trusted orders to a table each, the total revenue with
+    and without them to a third, and what is typical of each product to a fourth.
     """
     root = run_folder(spark, "suspect_orders")
-    orders = cleaning.silver_rows(cleaning.classify_records(inputs.messages(spark, data_dir)).distinct())
-    judged = materialize(plausibility.with_suspicion(materialize(orders)))
+    # Time text and revenue would only make the rows wider that are compared to find copies.
+    records_once = cleaning.classify_records(inputs.messages(spark, data_dir)).drop("timestamp_text", "revenue").distinct()
+    orders = materialize(cleaning.silver_rows(records_once.withColumn("revenue", fx.revenue())))
+    tables.overwrite_table(plausibility.typical_values(orders), f"{root}/typical")
+    judged = materialize(plausibility.with_suspicion(orders, tables.read_table(spark, f"{root}/typical")))
     suspect = judged.where("reason is not null").select(
         "topic", "partition", "offset", "product", "price", "quantity", "revenue", "typical_price", "typical_quantity", "reason")
     tables.overwrite_table(suspect, f"{root}/quarantine")
