@@ -102,6 +102,23 @@ def _trends(requests: pa.Table, hours: pa.Table) -> pa.Table:
         "moving_avg": pa.array(three / 3, mask=~complete)})
 
 
+def _block(hour: str, level: str) -> Column:
+    """Which block of 8^level hours an hour lies in."""
+    return F.floor(F.col(hour) / F.pow(F.lit(8.0), F.col(level)))
+
+
+def _wanted_in_blocks(wanted: DataFrame) -> DataFrame:
+    """What groups want, once for each block (``at``) that it lies in: two at most, as ``wide`` is their level or the next."""
+    return wanted.withColumn("wide", F.col("level") + 1 - F.pmod("level", F.lit(2))).withColumn(
+        "at", F.explode(F.sequence(_block("begin", "wide"), _block("end", "wide"))))
+
+
+def _hours_in_blocks(hours: DataFrame, highest: int) -> DataFrame:
+    """The packed hours, once for every second level up to ``highest``: they are many, so few copies are made of them."""
+    wide = F.explode(F.array(*[F.lit(k) for k in range(1, highest + 2, 2)]))
+    return hours.withColumn("wide", wide).withColumn("at", _block("hour", "wide"))
+
+
 def request_trends(minutes: DataFrame, requests: DataFrame, group_hours: int = GROUP_HOURS) -> DataFrame:
     """Each request's per-minute revenue and its moving average over three rows, gaps ignored.
 
@@ -118,7 +135,6 @@ def request_trends(minutes: DataFrame, requests: DataFrame, group_hours: int = G
     if first is None:
         first, last = 0, -1
     widths = [8 ** k for k in range(22) if 8 ** k <= last - first + 1]
-    level_width = F.pow(F.lit(8.0), F.col("level"))
 
     from_minute = lambda c: _whole(F.unix_micros(c) + (MINUTE - 1), MINUTE)  # the first minute that begins at or after c
     inside = requests.select(
@@ -128,17 +144,14 @@ def request_trends(minutes: DataFrame, requests: DataFrame, group_hours: int = G
     begin, end = _whole(F.col("first_minute"), 60), _whole(F.col("end_minute") - 1, 60)
     placed = inside.withColumn("begin", begin).withColumn("end", end).withColumn("length", F.col("end") - F.col("begin") + 1).withColumn(
         "level", sum((F.when(F.col("length") > w, 1).otherwise(0) for w in widths), F.lit(0))).withColumn(
-        "block", F.floor(F.col("begin") / level_width))
+        "block", _block("begin", "level"))
     parts = placed.groupBy("level", "block").agg(F.ceil(F.sum("length") / group_hours).alias("parts"))
     grouped = materialize(placed.join(parts, ["level", "block"]).withColumn("part", F.pmod(F.xxhash64("request_id"), "parts")))
 
     name = F.explode(F.when(F.size("choice") > 0, F.col("choice")).otherwise(F.array(F.lit(None).cast("string"))))
     wanted = grouped.select(*_GROUP, "begin", "end", name.alias("name")).groupBy(*_GROUP, "name").agg(
         F.min("begin").alias("begin"), F.max("end").alias("end"))
-    levels = F.explode(F.array(*[F.lit(k) for k in range(len(widths) + 1)]))
-    served = hours.withColumn("level", levels).withColumn("own", F.floor(F.col("hour") / level_width)).withColumn(
-        "block", F.explode(F.array(F.col("own"), F.col("own") - 1)))
-    sent = wanted.join(served, ["level", "block"]).where(
+    sent = _wanted_in_blocks(wanted).join(_hours_in_blocks(hours, len(widths)), ["wide", "at"]).where(
         F.col("name").eqNullSafe(F.col("product")) & F.col("hour").between(F.col("begin"), F.col("end")))
     return grouped.select(*_GROUP, "request_id", "choice", "first_minute", "end_minute").groupBy(*_GROUP).cogroup(
         sent.select(*[F.col(c).alias(f"to_{c}") for c in _GROUP], "product", "hour", "minutes", "revenues").groupBy(

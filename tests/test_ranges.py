@@ -55,3 +55,28 @@ def test_trends_are_made_in_place_whatever_the_size_of_a_group(spark):
     assert small.count() > 1000 and small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()
     # No step after the one that makes the trends: they are neither sent on nor stored.
     assert large._jdf.queryExecution().optimizedPlan().toString().startswith("FlatMapCoGroupsInArrow")
+
+
+def test_ranges_of_every_length_find_their_hours(spark):
+    orders = [(p, 60 * h + h % 60, h) for k, p in enumerate(("a", "b", None)) for h in range(-700 + k, 700, 3)]
+    minutes = spark.createDataFrame([(p, _at(m), v) for p, m, v in orders], "product string, start_time timestamp, revenue bigint")
+    asked = {k: (60 * (37 * k % 1300 - 650), 60 * [1, 8, 9, 64, 65, 512, 513, 1400][k % 8], [["a"], ["b", "a"], None][k % 3]) for k in range(48)}
+    requests = spark.createDataFrame([(k, names) for k, (_, _, names) in asked.items()], "request_id bigint, products array<string>")
+    spans = spark.createDataFrame(
+        [(k, _at(start), _at(start + length)) for k, (start, length, _) in asked.items()],
+        "request_id bigint, range_start timestamp, range_end timestamp")
+    found = ranges.request_trends(minutes, ranges.ranged_requests(requests, spans)).collect()
+    expected = {}
+    for k, (start, length, names) in asked.items():
+        for p, m, v in orders:
+            if start <= m < start + length and (names is None or p in names):
+                expected[k, _at(m)] = expected.get((k, _at(m)), 0) + v
+    assert {(r.request_id, r.start_time.astimezone(dt.timezone.utc)): r.revenue for r in found} == expected and len(found) == len(expected)
+
+
+def test_hours_are_copied_for_every_second_level_only(spark):
+    hours = spark.range(-100, 100).withColumnRenamed("id", "hour")
+    copies = ranges._hours_in_blocks(hours, 5)
+    assert copies.count() == 3 * 200
+    wanted = spark.createDataFrame([(k, 8 ** k - 1, 2 * 8 ** k - 2) for k in range(6)], "level int, begin bigint, end bigint")
+    assert ranges._wanted_in_blocks(wanted).groupBy("level").count().where("count > 2").isEmpty()
